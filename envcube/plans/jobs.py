@@ -12,12 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from envcube.operators import combine
 from envcube.plans import request as rq
+from envcube.sources import farm, hydrometry, rasters, reanalysis
 from envcube.sources import station_readings as sr
 from envcube.sources import stations as st
+from envcube.sources import water_quality as wq
 from envcube.sources.tables import Tables
 
 #: Level used by the cell-geometry jobs over the station table.
 STATION_CELL_LEVEL = 10
+#: Level of the whole-layer zone map.
+ZONE_LEVEL = 8
+#: Degree-gridded layer served by the generic raster job.
+RASTER_LAYER = "depth_grid"
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
@@ -106,3 +112,126 @@ def validity_join_readings(spark: SparkSession, base: str) -> DataFrame:
 def normalize_meteo_cz(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return sr.normalize_meteo_cz(t.readings, t.station_periods, rq.STATIONS)
+
+
+# --- water quality ------------------------------------------------------------------
+
+
+def parse_lab_results(spark: SparkSession, base: str) -> DataFrame:
+    return wq.parse_lab_results(_t(spark, base).water_samples)
+
+
+def substance_pivot(spark: SparkSession, base: str) -> DataFrame:
+    return wq.substance_pivot(_t(spark, base).water_samples)
+
+
+def point_first_coordinates(spark: SparkSession, base: str) -> DataFrame:
+    return wq.point_first_coordinates(_t(spark, base).water_samples)
+
+
+def points_per_cell(spark: SparkSession, base: str) -> DataFrame:
+    return wq.points_per_cell(_t(spark, base).water_samples, rq.WATER)
+
+
+def normalize_fr_gw_quality(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return wq.normalize_fr_gw_quality(t.water_samples, t.code_map, rq.WATER)
+
+
+def normalize_fr_sw_quality(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return wq.normalize_fr_sw_quality(t.water_samples, t.code_map, rq.WATER)
+
+
+def normalize_pl_gw_quality(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return wq.normalize_pl_gw_quality(t.water_samples, t.code_map, rq.WATER)
+
+
+def normalize_ua_sw_quality(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return wq.normalize_ua_sw_quality(t.water_samples, t.code_map, rq.WATER)
+
+
+# --- river gauges -------------------------------------------------------------------
+
+
+def realtime_to_daily(spark: SparkSession, base: str) -> DataFrame:
+    return hydrometry.realtime_to_daily(_t(spark, base).hydro_readings)
+
+
+def prefer_consolidated(spark: SparkSession, base: str) -> DataFrame:
+    return hydrometry.prefer_consolidated(_t(spark, base).hydro_readings)
+
+
+def merge_realtime_hydro(spark: SparkSession, base: str) -> DataFrame:
+    return hydrometry.merge_realtime_hydro(_t(spark, base).hydro_readings, rq.HYDRO.as_of)
+
+
+def normalize_hydrometry(spark: SparkSession, base: str) -> DataFrame:
+    return hydrometry.normalize_hydrometry(_t(spark, base).hydro_readings, rq.HYDRO)
+
+
+# --- reanalysis ---------------------------------------------------------------------
+
+
+def reanalysis_daily_grid(spark: SparkSession, base: str) -> DataFrame:
+    return reanalysis.reanalysis_daily_grid(_t(spark, base).reanalysis)
+
+
+def normalize_reanalysis(spark: SparkSession, base: str) -> DataFrame:
+    return reanalysis.normalize_reanalysis(_t(spark, base).reanalysis, rq.REANALYSIS)
+
+
+# --- rasters ------------------------------------------------------------------------
+
+
+def raster_pixel_centres(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    c = rasters.raster_pixel_centres(t.tiles, t.pixels)
+    return c.select("tile_id", "band", "pixel_row", "pixel_col", "x", "y", "value")
+
+
+def reproject_pixel_centres(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rasters.reproject_pixel_centres(t.tiles, t.pixels)
+
+
+def expand_census_to_days(spark: SparkSession, base: str) -> DataFrame:
+    return rasters.expand_census_to_days(_t(spark, base).tiles, rq.RASTER)
+
+
+def normalize_land_cover(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rasters.normalize_land_cover(t.tiles, t.pixels, rq.RASTER)
+
+
+def normalize_raster_layer(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rasters.normalize_raster_layer(t.tiles, t.pixels, rq.RASTER, RASTER_LAYER)
+
+
+def normalize_env_zones(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rasters.normalize_env_zones(t.tiles, t.pixels, rq.RASTER)
+
+
+def env_zone_mode_per_cell(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rasters.env_zone_mode_per_cell(t.tiles, t.pixels, ZONE_LEVEL)
+
+
+# --- farm polygons ------------------------------------------------------------------
+
+
+def polygon_centroids(spark: SparkSession, base: str) -> DataFrame:
+    return farm.polygon_centroids(_t(spark, base).farm_plots)
+
+
+def plots_in_box(spark: SparkSession, base: str) -> DataFrame:
+    return farm.plots_in_box(_t(spark, base).farm_plots, rq.FARM_BOX_REQUEST)
+
+
+def normalize_farm_indicators(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return farm.normalize_farm_indicators(t.farm_plots, t.code_map, rq.FARM)

@@ -148,6 +148,9 @@ FARM = Request(
     factors=("livestock pressure", "agricultural structure"),
 )
 
+#: Central-European box for selecting farm plots (a part of the farm polygons' extent).
+FARM_BOX_REQUEST = FARM.with_(box=Box(52.0, 45.0, 20.0, 5.0))
+
 #: Countries of a whole-area request.
 AREA_COUNTRIES = ("DE", "PL", "CZ", "AT", "FR", "IE", "XK")
 
