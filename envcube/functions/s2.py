@@ -43,80 +43,104 @@ def _tmp(name: str) -> str:
     return f"__s2_{name}"
 
 
-def with_cell_id(df: DataFrame, lat: str, lon: str, level: int, out: str = "cell_id") -> DataFrame:
-    """Add the level-``level`` S2 cell id of the point (``lat``, ``lon``) in degrees.
+def _barrier(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns through a one-row ``inline`` generator.
 
-    Null coordinates give a null id. Callers that must match float32 inputs cast the
-    coordinates to float before calling.
+    Filters and projections on the new columns cannot be pushed below a generator,
+    so the optimizer never inlines (and copies) the cell arithmetic into them; the
+    generator stays inside the same stage and whole-stage code generation.
     """
-    level = _check_level(level)
-    t = _tmp
-    df = df.withColumns(
-        {
-            t("phi"): F.radians(F.col(lat).cast("double")),
-            t("theta"): F.radians(F.col(lon).cast("double")),
-        }
-    )
-    df = df.withColumns(
-        {
-            t("x"): F.cos(F.col(t("theta"))) * F.cos(F.col(t("phi"))),
-            t("y"): F.sin(F.col(t("theta"))) * F.cos(F.col(t("phi"))),
-            t("z"): F.sin(F.col(t("phi"))),
-        }
-    )
-    x, y, z = F.col(t("x")), F.col(t("y")), F.col(t("z"))
-    ax, ay, az = F.abs(x), F.abs(y), F.abs(z)
-    axis = F.when(ax > ay, F.when(ax > az, 0).otherwise(2)).otherwise(F.when(ay > az, 1).otherwise(2))
-    df = df.withColumn(t("axis"), axis)
-    a = F.col(t("axis"))
-    negative = F.when(a == 0, x < 0).when(a == 1, y < 0).otherwise(z < 0)
-    df = df.withColumn(t("face"), (a + F.when(negative, 3).otherwise(0)).cast("long"))
-    f = F.col(t("face"))
-    u = (
-        F.when(f == 0, y / x)
-        .when(f == 1, -x / y)
-        .when(f == 2, -x / z)
-        .when(f == 3, z / x)
-        .when(f == 4, z / y)
-        .otherwise(-y / z)
-    )
-    v = (
-        F.when(f == 0, z / x)
-        .when(f == 1, z / y)
-        .when(f == 2, -y / z)
-        .when(f == 3, y / x)
-        .when(f == 4, -x / y)
-        .otherwise(-x / z)
-    )
-    df = df.withColumns({t("u"): u, t("v"): v})
+    row = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
+def _let(value: Column, body) -> Column:
+    """Bind ``value`` to a lambda variable and evaluate ``body`` on it.
+
+    Expressions built this way reference each intermediate once, so the optimizer can
+    inline them into filters and projections without copying large subtrees.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _face_ij(lat: Column, lon: Column) -> Column:
+    """``struct<f, i, j>``: cube face and 30-bit leaf (i, j) of a point in degrees."""
+    angles = F.struct(F.radians(lat.cast("double")).alias("phi"), F.radians(lon.cast("double")).alias("theta"))
+
+    def xyz(a):
+        return F.struct(
+            (F.cos(a["theta"]) * F.cos(a["phi"])).alias("x"),
+            (F.sin(a["theta"]) * F.cos(a["phi"])).alias("y"),
+            F.sin(a["phi"]).alias("z"),
+        )
+
+    def face_uv(p):
+        x, y, z = p["x"], p["y"], p["z"]
+        ax, ay, az = F.abs(x), F.abs(y), F.abs(z)
+        axis = F.when(ax > ay, F.when(ax > az, 0).otherwise(2)).otherwise(F.when(ay > az, 1).otherwise(2))
+
+        def with_face(f):
+            u = F.when(f == 0, y / x).when(f == 1, -x / y).when(f == 2, -x / z).when(f == 3, z / x).when(f == 4, z / y).otherwise(-y / z)
+            v = F.when(f == 0, z / x).when(f == 1, z / y).when(f == 2, -y / z).when(f == 3, y / x).when(f == 4, -x / y).otherwise(-x / z)
+            return F.struct(f.alias("f"), u.alias("u"), v.alias("v"))
+
+        negative = F.when(axis == 0, x < 0).when(axis == 1, y < 0).otherwise(z < 0)
+        return _let(axis + F.when(negative, 3).otherwise(0), with_face)
 
     def to_ij(c: Column) -> Column:
         st = F.when(c >= 0, F.sqrt(1 + 3 * c) * 0.5).otherwise(1 - F.sqrt(1 - 3 * c) * 0.5)
-        raw = F.floor(st * float(1 << 30))
-        return F.least(F.greatest(raw, F.lit(0)), F.lit((1 << 30) - 1)).cast("long")
+        return F.least(F.greatest(F.floor(st * float(1 << 30)), F.lit(0)), F.lit((1 << 30) - 1)).cast("long")
+
+    def fij(w):
+        return F.struct(w["f"].cast("long").alias("f"), to_ij(w["u"]).alias("i"), to_ij(w["v"]).alias("j"))
 
-    df = df.withColumns({t("i"): to_ij(F.col(t("u"))), t("j"): to_ij(F.col(t("v")))})
+    return _let(_let(_let(angles, xyz), face_uv), fij)
+
+
+def _walk_sql(face: str, i: str, j: str, top_bit: int, level: int) -> str:
+    """SQL for the Hilbert position of the first ``level`` bit pairs of (i, j) from bit ``top_bit`` down."""
+    step = (
+        f"element_at({_sql_array(IJ_TO_POS)}, acc.o * 4 "
+        f"+ cast((shiftright({i}, k) & 1) * 2 + (shiftright({j}, k) & 1) as int) + 1)"
+    )
+    return (
+        f"aggregate(sequence({top_bit}, {top_bit - level + 1}, -1), "
+        f"named_struct('p', 0L, 'o', cast({face} & 1 as int)), "
+        f"(acc, k) -> named_struct('p', acc.p * 4 + {step}, "
+        f"'o', acc.o ^ element_at({_sql_array(POS_TO_ORIENTATION)}, {step} + 1))).p"
+    )
+
+
+def _assemble(face: Column, pos: Column, level: int) -> Column:
     shift = 2 * (MAX_LEVEL - level)
-    if level == 0:
-        pos = F.lit(0).cast("long")
-    else:
-        step = (
-            f"element_at({_sql_array(IJ_TO_POS)}, acc.o * 4 "
-            f"+ cast((shiftright({t('i')}, k) & 1) * 2 + (shiftright({t('j')}, k) & 1) as int) + 1)"
-        )
-        pos = F.expr(
-            f"aggregate(sequence(29, {30 - level}, -1), "
-            f"named_struct('p', 0L, 'o', cast({t('face')} & 1 as int)), "
-            f"(acc, k) -> named_struct('p', acc.p * 4 + {step}, "
-            f"'o', acc.o ^ element_at({_sql_array(POS_TO_ORIENTATION)}, {step} + 1))).p"
-        )
-    cell = (
-        F.shiftleft(f, 61)
+    return (
+        F.shiftleft(face.cast("long"), 61)
         .bitwiseOR(F.shiftleft(pos, shift + 1))
         .bitwiseOR(F.lit(1 << shift).cast("long"))
     )
-    df = df.withColumn(out, F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), cell))
-    return df.drop(*[t(n) for n in ("phi", "theta", "x", "y", "z", "axis", "face", "u", "v", "i", "j")])
+
+
+def with_cell_id(df: DataFrame, lat: str, lon: str, level: int, out: str = "cell_id") -> DataFrame:
+    """Add the level-``level`` S2 cell id of the point (``lat``, ``lon``) in degrees.
+
+    Null coordinates give a null id. Callers that must match float32 inputs cast the
+    coordinates to float before calling.
+    """
+    level = _check_level(level)
+    t = _tmp
+    df = df.withColumn(t("fij"), _face_ij(F.col(lat), F.col(lon)))
+    f, i, j = t("fij") + ".f", t("fij") + ".i", t("fij") + ".j"
+    pos = F.lit(0).cast("long") if level == 0 else F.expr(_walk_sql(f, i, j, 29, level))
+    cell = _assemble(F.col(f), pos, level)
+    df = _barrier(df, {out: F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), cell)})
+    return df.drop(t("fij"))
+
+
+def with_cell_id_from_ij(df: DataFrame, face: str, i: str, j: str, level: int, out: str = "cell_id") -> DataFrame:
+    """Add the id of the level-``level`` cell at integer face coordinates (i, j) of that level."""
+    level = _check_level(level)
+    pos = F.lit(0).cast("long") if level == 0 else F.expr(_walk_sql(face, i, j, level - 1, level))
+    return df.withColumn(out, _assemble(F.col(face), pos, level))
 
 
 def token(cell: Column | str) -> Column:
@@ -136,90 +160,83 @@ def from_token(tok: Column | str) -> Column:
     return F.shiftleft(hi, 32).bitwiseOR(lo)
 
 
-def _with_ij(df: DataFrame, cell: str, level: int) -> DataFrame:
-    """Decode a level-``level`` cell id into face, i, j (at that level's resolution)."""
-    t = _tmp
-    df = df.withColumn(t("face"), F.shiftrightunsigned(F.col(cell), 61).cast("int"))
+def _walk_back(cell: str, level: int) -> Column:
+    """``struct<f, i, j>`` of a level-``level`` cell id: face and (i, j) at that level."""
+    face = f"cast(shiftrightunsigned({cell}, 61) as int)"
     if level == 0:
-        return df.withColumns({t("ci"): F.lit(0).cast("long"), t("cj"): F.lit(0).cast("long")})
-    q = f"(shiftright({cell}, 61 - 2 * k) & 3)"
-    ij = f"element_at({_sql_array(POS_TO_IJ)}, acc.o * 4 + cast({q} as int) + 1)"
-    walk = F.expr(
+        return F.expr(f"named_struct('f', {face}, 'i', 0L, 'j', 0L)")
+    q = f"cast(shiftright({cell}, 61 - 2 * k) & 3 as int)"
+    ij = f"element_at({_sql_array(POS_TO_IJ)}, acc.o * 4 + {q} + 1)"
+    walk = (
         f"aggregate(sequence(1, {level}), "
-        f"named_struct('i', 0L, 'j', 0L, 'o', {t('face')} & 1), "
+        f"named_struct('i', 0L, 'j', 0L, 'o', {face} & 1), "
         f"(acc, k) -> named_struct("
         f"'i', acc.i * 2 + shiftright({ij}, 1), "
         f"'j', acc.j * 2 + ({ij} & 1), "
-        f"'o', acc.o ^ element_at({_sql_array(POS_TO_ORIENTATION)}, cast({q} as int) + 1)))"
+        f"'o', acc.o ^ element_at({_sql_array(POS_TO_ORIENTATION)}, {q} + 1)))"
     )
-    df = df.withColumn(t("walk"), walk)
-    return df.withColumns({t("ci"): F.col(t("walk.i")), t("cj"): F.col(t("walk.j"))}).drop(t("walk"))
+    return _let(F.expr(walk), lambda w: F.struct(F.expr(face).alias("f"), w["i"].alias("i"), w["j"].alias("j")))
 
 
 def _st_to_uv(s: Column) -> Column:
     return F.when(s >= 0.5, (4 * s * s - 1) / 3.0).otherwise((1 - 4 * (1 - s) * (1 - s)) / 3.0)
 
 
-def _with_latlon(df: DataFrame, face: str, u: str, v: str, lat: str, lon: str) -> DataFrame:
-    """Add lat/lon (degrees) of face coordinates (u, v), staging x, y, z as columns."""
-    t = _tmp
-    f, uu, vv = F.col(face), F.col(u), F.col(v)
+def face_uv_to_latlon(face: Column, u: Column, v: Column) -> Column:
+    """``struct<lat, lon>`` in degrees of face coordinates (u, v) (u, v should be bound values)."""
     one = F.lit(1.0)
-    x = F.when(f == 0, one).when(f.isin(1, 2), -uu).when(f == 3, -one).otherwise(vv)
-    y = F.when(f.isin(0, 5), uu).when(f == 1, one).when(f.isin(2, 3), -vv).otherwise(-one)
-    z = F.when(f.isin(0, 1), vv).when(f == 2, one).when(f.isin(3, 4), -uu).otherwise(-one)
-    df = df.withColumns({t("x"): x, t("y"): y, t("z"): z})
-    xc, yc, zc = F.col(t("x")), F.col(t("y")), F.col(t("z"))
-    df = df.withColumns(
-        {
-            lat: F.degrees(F.atan2(zc, F.sqrt(xc * xc + yc * yc))),
-            lon: F.degrees(F.atan2(yc, xc)),
-        }
-    )
-    return df.drop(t("x"), t("y"), t("z"))
+    x = F.when(face == 0, one).when(face.isin(1, 2), -u).when(face == 3, -one).otherwise(v)
+    y = F.when(face.isin(0, 5), u).when(face == 1, one).when(face.isin(2, 3), -v).otherwise(-one)
+    z = F.when(face.isin(0, 1), v).when(face == 2, one).when(face.isin(3, 4), -u).otherwise(-one)
+
+    def latlon(p):
+        return F.struct(
+            F.degrees(F.atan2(p["z"], F.sqrt(p["x"] * p["x"] + p["y"] * p["y"]))).alias("lat"),
+            F.degrees(F.atan2(p["y"], p["x"])).alias("lon"),
+        )
+
+    return _let(F.struct(x.alias("x"), y.alias("y"), z.alias("z")), latlon)
+
+
+def ij_point(face: Column, si: Column, ti: Column, size: float) -> Column:
+    """``struct<lat, lon>`` of the point at fractional face grid position (si, ti) / size."""
+
+    def at(uv):
+        return face_uv_to_latlon(face, uv["u"], uv["v"])
+
+    return _let(F.struct(_st_to_uv(si / size).alias("u"), _st_to_uv(ti / size).alias("v")), at)
 
 
 def with_cell_center(df: DataFrame, cell: str, level: int, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Add the centre (degrees) of each level-``level`` cell: the centre of its (i, j) square."""
     level = _check_level(level)
     t = _tmp
-    df = _with_ij(df, cell, level)
     size = float(1 << level)
-    df = df.withColumns(
-        {
-            t("u"): _st_to_uv((F.col(t("ci")) + 0.5) / size),
-            t("v"): _st_to_uv((F.col(t("cj")) + 0.5) / size),
-        }
-    )
-    df = _with_latlon(df, t("face"), t("u"), t("v"), lat, lon)
-    return df.drop(t("face"), t("ci"), t("cj"), t("u"), t("v"))
+    df = _barrier(df, {t("fij"): _walk_back(cell, level)})
+    c = _let(F.col(t("fij")), lambda w: ij_point(w["f"], w["i"] + 0.5, w["j"] + 0.5, size))
+    df = _barrier(df, {t("c"): c})
+    df = df.withColumns({lat: F.col(t("c") + ".lat"), lon: F.col(t("c") + ".lon")})
+    return df.drop(t("fij"), t("c"))
 
 
 def with_cell_vertex_rows(df: DataFrame, cell: str, level: int) -> DataFrame:
     """One row per cell corner: adds ``k, lon, lat`` in S2 vertex order.
 
     Vertex k sits at (u_lo, v_lo), (u_hi, v_lo), (u_hi, v_hi), (u_lo, v_hi): counter-clockwise
-    from the lower-left (i, j) corner. Corners are exploded to rows first so each row
-    evaluates one projection chain.
+    from the lower-left (i, j) corner.
     """
     level = _check_level(level)
     t = _tmp
-    df = _with_ij(df, cell, level)
+    size = float(1 << level)
     offsets = F.array(
         *[F.struct(F.lit(k).alias("k"), F.lit(di).alias("di"), F.lit(dj).alias("dj"))
           for k, (di, dj) in enumerate([(0, 0), (1, 0), (1, 1), (0, 1)])]
     )
-    df = df.withColumn(t("corner"), F.explode(offsets))
-    size = float(1 << level)
-    df = df.withColumns(
-        {
-            "k": F.col(t("corner.k")),
-            t("u"): _st_to_uv((F.col(t("ci")) + F.col(t("corner.di"))) / size),
-            t("v"): _st_to_uv((F.col(t("cj")) + F.col(t("corner.dj"))) / size),
-        }
-    )
-    df = _with_latlon(df, t("face"), t("u"), t("v"), "lat", "lon")
-    return df.drop(t("face"), t("ci"), t("cj"), t("corner"), t("u"), t("v"))
+    df = _barrier(df, {t("fij"): _walk_back(cell, level)}).withColumn(t("corner"), F.explode(offsets))
+    w, o = F.col(t("fij")), F.col(t("corner"))
+    df = df.withColumn(t("c"), ij_point(w["f"], w["i"] + o["di"], w["j"] + o["dj"], size))
+    df = df.withColumns({"k": o["k"], "lat": F.col(t("c") + ".lat"), "lon": F.col(t("c") + ".lon")})
+    return df.drop(t("fij"), t("corner"), t("c"))
 
 
 def vertices_wkt(vertices: Column | str) -> Column:

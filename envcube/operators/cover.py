@@ -24,78 +24,68 @@ _BOUND_EPS_DEG = math.degrees(2.0**-51)
 _SPREAD_LEVEL = 5
 
 
-def _corner_arrays(face: Column, ci: Column, cj: Column, size: float) -> Column:
-    """Array of the four corner (lat, lon) structs of cells given by face and (i, j) at a level."""
+def _bound_meets(face: Column, ci: Column, cj: Column, size: float) -> Column:
+    """Whether the lat/lon bound of cell (face, i, j) of a ``size`` x ``size`` face grid meets
+    the row's box ``n, s, e, w``. Corners are bound once, then tested."""
     offsets = F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj")) for di, dj in [(0, 0), (1, 0), (1, 1), (0, 1)]])
-
-    def corner(o):
-        s = (ci + o["di"]) / size
-        t = (cj + o["dj"]) / size
-        u = F.when(s >= 0.5, (4 * s * s - 1) / 3.0).otherwise((1 - 4 * (1 - s) * (1 - s)) / 3.0)
-        v = F.when(t >= 0.5, (4 * t * t - 1) / 3.0).otherwise((1 - 4 * (1 - t) * (1 - t)) / 3.0)
-        one = F.lit(1.0)
-        x = F.when(face == 0, one).when(face.isin(1, 2), -u).when(face == 3, -one).otherwise(v)
-        y = F.when(face.isin(0, 5), u).when(face == 1, one).when(face.isin(2, 3), -v).otherwise(-one)
-        z = F.when(face.isin(0, 1), v).when(face == 2, one).when(face.isin(3, 4), -u).otherwise(-one)
-        return F.struct(
-            F.degrees(F.atan2(z, F.sqrt(x * x + y * y))).alias("lat"), F.degrees(F.atan2(y, x)).alias("lon")
+    corners = F.transform(offsets, lambda o: s2.ij_point(face, ci + o["di"], cj + o["dj"], size))
+    half = size / 2
+    centre = (ci <= half) & (ci + 1 >= half) & (cj <= half) & (cj + 1 >= half)
+
+    def test(cs):
+        lats = F.transform(cs, lambda c: c["lat"])
+        lons = F.transform(cs, lambda c: c["lon"])
+        north_pole = (face == 2) & centre
+        south_pole = (face == 5) & centre
+        lat_lo = F.when(south_pole, -90.0).otherwise(F.array_min(lats) - _BOUND_EPS_DEG)
+        lat_hi = F.when(north_pole, 90.0).otherwise(F.array_max(lats) + _BOUND_EPS_DEG)
+        lon_lo, lon_hi = F.array_min(lons) - _BOUND_EPS_DEG, F.array_max(lons) + _BOUND_EPS_DEG
+        wraps = (lon_hi - lon_lo) > 180
+        pos_lo = F.array_min(F.filter(lons, lambda x: x >= 0))
+        neg_hi = F.array_max(F.filter(lons, lambda x: x < 0))
+        lon_ok = (
+            F.when(north_pole | south_pole, True)
+            .when(wraps, (F.col("e") >= pos_lo) | (F.col("w") <= neg_hi))
+            .otherwise((lon_lo <= F.col("e")) & (lon_hi >= F.col("w")))
         )
+        return ((lat_lo <= F.col("n")) & (lat_hi >= F.col("s"))) & lon_ok
 
-    return F.transform(offsets, corner)
+    return s2._let(corners, test)
 
 
-def _with_bound_test(df: DataFrame, level: int) -> DataFrame:
-    size = float(1 << level)
-    df = s2._with_ij(df, "cell_id", level)
-    face, ci, cj = F.col("__s2_face"), F.col("__s2_ci"), F.col("__s2_cj")
-    df = df.withColumn("__corners", _corner_arrays(face, ci, cj, size))
-    lats = F.transform("__corners", lambda c: c["lat"])
-    lons = F.transform("__corners", lambda c: c["lon"])
-    half = size / 2
-    north_pole = (face == 2) & (ci <= half) & (ci + 1 >= half) & (cj <= half) & (cj + 1 >= half)
-    south_pole = (face == 5) & (ci <= half) & (ci + 1 >= half) & (cj <= half) & (cj + 1 >= half)
-    lat_lo = F.when(south_pole, -90.0).otherwise(F.array_min(lats) - _BOUND_EPS_DEG)
-    lat_hi = F.when(north_pole, 90.0).otherwise(F.array_max(lats) + _BOUND_EPS_DEG)
-    lon_lo, lon_hi = F.array_min(lons) - _BOUND_EPS_DEG, F.array_max(lons) + _BOUND_EPS_DEG
-    wraps = (lon_hi - lon_lo) > 180
-    pos_lo = F.array_min(F.filter(lons, lambda x: x >= 0))
-    neg_hi = F.array_max(F.filter(lons, lambda x: x < 0))
-    lon_ok = F.when(north_pole | south_pole, True).when(
-        wraps, (F.col("e") >= pos_lo) | (F.col("w") <= neg_hi)
-    ).otherwise((lon_lo <= F.col("e")) & (lon_hi >= F.col("w")))
-    lat_ok = (lat_lo <= F.col("n")) & (lat_hi >= F.col("s"))
-    df = df.withColumn("__meets", lat_ok & lon_ok)
-    return df.drop("__s2_face", "__s2_ci", "__s2_cj", "__corners")
-
-
-def _signed(v: int) -> int:
-    """Unsigned 64-bit id as the signed long Spark stores."""
-    return v - (1 << 64) if v >= 1 << 63 else v
-
-
-def _children(cell: Column, level: int) -> Column:
-    """The four child ids of level-``level`` cells."""
-    lsb = 1 << (2 * (30 - level))
-    child_lsb = lsb >> 2
-    return F.array(*[(cell - F.lit(lsb) + F.lit(child_lsb * (2 * k + 1))) for k in range(4)])
+_QUADRANTS = [(0, 0), (0, 1), (1, 0), (1, 1)]
 
 
 def cover_boxes(boxes: DataFrame, level: int, partitions: int | None = None) -> DataFrame:
     """All level-``level`` cells whose lat/lon bound meets each row's closed box.
 
     ``boxes`` has a key column ``key`` and box columns ``n, s, e, w``; the result has
-    ``key, cell_id``. There is no cap on the number of cells.
+    ``key, cell_id``. There is no cap on the number of cells. Cells travel as integer
+    (face, i, j) through the levels (children are (2i+di, 2j+dj)); the Hilbert id is
+    computed once, for the final cells.
     """
     spark = boxes.sparkSession
     parts = partitions or max(8, spark.sparkContext.defaultParallelism * 4)
-    faces = F.array(*[F.lit(_signed((f << 61) | (1 << 60))) for f in range(6)])
-    cur = boxes.select("key", "n", "s", "e", "w", F.explode(faces).alias("cell_id"))
+    keep = ["key", "n", "s", "e", "w"]
+    cur = boxes.select(
+        *keep,
+        F.explode(F.sequence(F.lit(0), F.lit(5))).alias("face"),
+        F.lit(0).cast("long").alias("i"),
+        F.lit(0).cast("long").alias("j"),
+    )
+    quads = F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj")) for di, dj in _QUADRANTS])
     for lvl in range(1, level + 1):
-        cur = cur.withColumn("cell_id", F.explode(_children(F.col("cell_id"), lvl - 1)))
-        cur = _with_bound_test(cur, lvl).where("__meets").drop("__meets")
+        cur = cur.select(*keep, "face", "i", "j", F.explode(quads).alias("q"))
+        cur = cur.select(
+            *keep, "face",
+            (F.col("i") * 2 + F.col("q.di")).alias("i"),
+            (F.col("j") * 2 + F.col("q.dj")).alias("j"),
+        )
+        cur = cur.where(_bound_meets(F.col("face"), F.col("i"), F.col("j"), float(1 << lvl)))
         if lvl == min(level, _SPREAD_LEVEL):
             cur = cur.repartition(parts)
-    return cur.select("key", "cell_id")
+    out = s2.with_cell_id_from_ij(cur, "face", "i", "j", level)
+    return out.select("key", "cell_id")
 
 
 def cover_box(spark, north: float, south: float, east: float, west: float, level: int) -> DataFrame:

@@ -101,3 +101,15 @@ def source_metadata(per_source: DataFrame, kept: DataFrame, level: int) -> DataF
         "west",
         F.when(delivered, "ok").otherwise("empty").alias("status"),
     )
+
+
+def resolve_factor_codes(code_map: DataFrame, factors) -> DataFrame:
+    """``source, raw_code, factors``: trimmed raw codes serving any requested factor.
+
+    Factor names are lower-cased and trimmed; unknown names match nothing.
+    """
+    wanted = sorted({f.strip().lower() for f in factors})
+    m = code_map.where(F.col("factor").isin(wanted))
+    return m.groupBy("source", F.trim("raw_code").alias("raw_code")).agg(
+        F.array_sort(F.collect_set("factor")).alias("factors")
+    )

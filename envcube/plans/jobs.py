@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from envcube.operators import combine
+from envcube.operators import combine, cover, fill, ingest, interpolate, mapdata, quality
+from envcube.plans import area, catalog, storage
 from envcube.plans import request as rq
-from envcube.sources import farm, hydrometry, rasters, reanalysis
+from envcube.sources import farm, html, hydrometry, rasters, reanalysis
 from envcube.sources import station_readings as sr
 from envcube.sources import stations as st
 from envcube.sources import water_quality as wq
-from envcube.sources.tables import Tables
+from envcube.sources.tables import Tables, table_path
+from envcube.streaming import hydro as hydro_stream
+from envcube.streaming import readings as readings_stream
 
 #: Level used by the cell-geometry jobs over the station table.
 STATION_CELL_LEVEL = 10
@@ -235,3 +238,202 @@ def plots_in_box(spark: SparkSession, base: str) -> DataFrame:
 def normalize_farm_indicators(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return farm.normalize_farm_indicators(t.farm_plots, t.code_map, rq.FARM)
+
+
+# --- catalog, request area and coverings --------------------------------------------
+
+#: Level of the per-source box coverings.
+COVER_LEVEL = 8
+#: Column limit of the wide export.
+WIDE_MAX_COLUMNS = 100_000
+#: Link suffix of the link inventory job (every link; pass '.zip' for archives only).
+LINK_SUFFIX = ""
+
+
+def prune_sources(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.prune_sources(_t(spark, base).catalog, rq.STATIONS)
+
+
+def country_request_box(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.country_request_box(_t(spark, base).countries, rq.AREA_COUNTRIES)
+
+
+def resolve_factor_codes(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.resolve_factor_codes(_t(spark, base).code_map, rq.FACTOR_QUERY)
+
+
+def s2_cover_box(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.s2_cover_sources(_t(spark, base).catalog, rq.STATIONS.box, COVER_LEVEL)
+
+
+def target_grid_cells(spark: SparkSession, base: str) -> DataFrame:
+    box = catalog.country_request_box(_t(spark, base).countries, rq.INTERP.countries)
+    return cover.target_grid(box, rq.INTERP.level)
+
+
+def source_metadata(spark: SparkSession, base: str) -> DataFrame:
+    kept = catalog.prune_sources(_t(spark, base).catalog, rq.STATIONS)
+    out = catalog.source_metadata(station_cell_day_mean(spark, base), kept, rq.STATIONS.level)
+    out.write.mode("overwrite").json(storage.run_dir(spark, "source_metadata"))
+    return out
+
+
+# --- gap filling and interpolation --------------------------------------------------
+
+
+def resample_daily_spine(spark: SparkSession, base: str) -> DataFrame:
+    return fill.resample_daily_spine(combine_sources(spark, base))
+
+
+def ordered_fill_per_cell(spark: SparkSession, base: str) -> DataFrame:
+    return fill.ordered_fill_per_cell(combine_sources(spark, base))
+
+
+def ordered_fill_global(spark: SparkSession, base: str) -> DataFrame:
+    return fill.ordered_fill_global(combine_sources(spark, base))
+
+
+def _interp_inputs(spark: SparkSession, base: str):
+    t = _t(spark, base)
+    box = area.request_box(spark, t.countries, rq.INTERP)
+    req = rq.INTERP.with_(box=box)
+    cube = combine.combine_sources(sr.station_cell_day_mean(t.readings, t.stations, t.code_map, req))
+    targets = cover.target_grid(catalog.country_request_box(t.countries, req.countries), req.level)
+    return cube, targets, req
+
+
+def interpolate_nearest(spark: SparkSession, base: str) -> DataFrame:
+    storage.shared_dir(spark)
+    cube, targets, req = _interp_inputs(spark, base)
+    return interpolate.interpolate_nearest(cube, targets, req.level)
+
+
+def interpolate_linear(spark: SparkSession, base: str) -> DataFrame:
+    cube, targets, req = _interp_inputs(spark, base)
+    return interpolate.interpolate_linear(cube, targets, req.level)
+
+
+# --- quality report -----------------------------------------------------------------
+
+
+def _quality_inputs(spark: SparkSession, base: str):
+    t = _t(spark, base)
+    kept = catalog.prune_sources(t.catalog, rq.STATIONS).select("source")
+    per_source = station_cell_day_mean(spark, base)
+    cat_rows = t.catalog.join(kept, "source", "left_semi")
+    return per_source, cat_rows, kept
+
+
+def quality_cell_completeness(spark: SparkSession, base: str) -> DataFrame:
+    per_source, cat_rows, _ = _quality_inputs(spark, base)
+    return quality.cell_completeness(per_source, cat_rows, rq.STATIONS)
+
+
+def quality_missing_shares(spark: SparkSession, base: str) -> DataFrame:
+    per_source, _, _ = _quality_inputs(spark, base)
+    return quality.missing_shares(per_source)
+
+
+def quality_delay_cutshort(spark: SparkSession, base: str) -> DataFrame:
+    per_source, cat_rows, _ = _quality_inputs(spark, base)
+    return quality.delay_cutshort(per_source, cat_rows, rq.STATIONS)
+
+
+def quality_factor_completeness(spark: SparkSession, base: str) -> DataFrame:
+    per_source, cat_rows, _ = _quality_inputs(spark, base)
+    return quality.factor_completeness(per_source, cat_rows, rq.STATIONS)
+
+
+def quality_error_values(spark: SparkSession, base: str) -> DataFrame:
+    per_source, cat_rows, _ = _quality_inputs(spark, base)
+    return quality.error_values(per_source, cat_rows)
+
+
+def source_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    per_source, cat_rows, kept = _quality_inputs(spark, base)
+    return quality.source_quality_report(per_source, cat_rows, kept, rq.STATIONS)
+
+
+# --- map data -----------------------------------------------------------------------
+
+
+def parameter_ranges(spark: SparkSession, base: str) -> DataFrame:
+    return mapdata.parameter_ranges(combine_sources(spark, base))
+
+
+def color_index(spark: SparkSession, base: str) -> DataFrame:
+    cube = combine_sources(spark, base)
+    return mapdata.color_index(cube, mapdata.parameter_ranges(cube))
+
+
+def map_extent(spark: SparkSession, base: str) -> DataFrame:
+    return mapdata.map_extent(combine_sources(spark, base), rq.STATIONS.level)
+
+
+def rasterize_cells(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    cube = combine.combine_sources(sr.station_cell_day_mean(t.readings, t.stations, t.code_map, rq.MAP))
+    return mapdata.rasterize_cells(cube, rq.MAP.level)
+
+
+def wide_cube_export(spark: SparkSession, base: str) -> DataFrame:
+    path = storage.run_dir(spark, "wide_cube_export")
+    return area.wide_cube_export(combine_sources(spark, base), path, WIDE_MAX_COLUMNS)
+
+
+# --- landing web pages --------------------------------------------------------------
+
+
+def extract_download_links(spark: SparkSession, base: str) -> DataFrame:
+    return html.extract_download_links(_t(spark, base).pages, LINK_SUFFIX)
+
+
+def extract_link_ids(spark: SparkSession, base: str) -> DataFrame:
+    return html.extract_link_ids(_t(spark, base).pages)
+
+
+def extract_span_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return html.extract_span_pairs(_t(spark, base).pages)
+
+
+def extract_html_table(spark: SparkSession, base: str) -> DataFrame:
+    return html.extract_html_table(_t(spark, base).pages)
+
+
+# --- loading readings ---------------------------------------------------------------
+
+
+def ingest_readings(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    run = storage.run_dir(spark, "ingest_readings")
+    counts = ingest.ingest_readings(t.readings, t.stations, t.code_map, f"{run}/observations", f"{run}/quarantine")
+    spark.createDataFrame([counts]).write.mode("overwrite").json(f"{run}/counts")
+    return ingest.read_table(spark, f"{run}/observations")
+
+
+def stream_readings_to_obs(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    run = storage.run_dir(spark, "stream_readings_to_obs")
+    return readings_stream.load_readings_stream(
+        spark, table_path(base, "readings"), t.stations, t.code_map,
+        f"{run}/observations", f"{run}/quarantine", f"{run}/checkpoint",
+    )
+
+
+def stream_hydro_daily(spark: SparkSession, base: str) -> DataFrame:
+    run = storage.run_dir(spark, "stream_hydro_daily")
+    out = hydro_stream.run(
+        spark, table_path(base, "hydro_readings"), _t(spark, base).hydro_readings, f"{run}/daily", f"{run}/checkpoint"
+    )
+    return out
+
+
+# --- whole requests -----------------------------------------------------------------
+
+
+def area_request_cube(spark: SparkSession, base: str) -> DataFrame:
+    return area.area_request_cube(spark, base, rq.AREA, storage.run_dir(spark, "area_request_cube"))
+
+
+def area_request_interpolated(spark: SparkSession, base: str) -> DataFrame:
+    return area.area_request_interpolated(spark, base, rq.INTERP, storage.run_dir(spark, "area_request_interpolated"))

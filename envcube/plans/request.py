@@ -163,3 +163,19 @@ AREA = Request(
     factors=FACTORS,
     countries=AREA_COUNTRIES,
 )
+
+#: Interpolation request: the area countries at a coarse level over one month.
+INTERP = Request(
+    box=AREA.box,
+    date_from="2023-01-01",
+    date_to="2023-01-31",
+    level=6,
+    factors=("temperature", "precipitation"),
+    countries=AREA_COUNTRIES,
+)
+
+#: Map-layer request: station networks over three days at a fine level.
+MAP = STATIONS.with_(date_from="2023-01-01", date_to="2023-01-03", level=10)
+
+#: Factor names as a user might type them, for resolving raw codes.
+FACTOR_QUERY = (" Temperature", "precipitation ", "GROUNDWATER QUANTITY", "no such factor")
