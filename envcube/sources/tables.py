@@ -191,3 +191,18 @@ class Tables:
         if name in SCHEMAS:
             return load(self.spark, self.base, name)
         raise AttributeError(name)
+
+
+def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream the files of landing table ``name`` at ``path`` with its declared schema.
+
+    A table stored as one file is streamed from its folder with a file-name filter;
+    a table stored as a folder of part files is streamed from that folder.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envcube.sources.hydrometry import ACCEPTED_QUALIFICATIONS, realtime_to_daily
-from envcube.sources.tables import SCHEMAS
+from envcube.sources.tables import SCHEMAS, read_stream
 
 WATERMARK = "2 days"
 
@@ -37,9 +37,7 @@ def daily_windows(stream: DataFrame) -> DataFrame:
 
 def start(spark: SparkSession, hydro_path: str, sink_path: str, checkpoint_path: str, files_per_batch: int = 1):
     """Start the append-mode query over the gauge files available now."""
-    stream = (
-        spark.readStream.schema(SCHEMAS["hydro_readings"]).option("maxFilesPerTrigger", files_per_batch).parquet(hydro_path)
-    )
+    stream = read_stream(spark, hydro_path, "hydro_readings", files_per_batch)
     return (
         daily_windows(stream)
         .writeStream.outputMode("append")

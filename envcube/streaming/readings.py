@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from envcube.operators.ingest import merge_batch, read_table
-from envcube.sources.tables import SCHEMAS
+from envcube.sources.tables import read_stream
 
 
 def start_readings_stream(
@@ -27,11 +27,7 @@ def start_readings_stream(
     available_now: bool = True,
 ):
     """Start the loader; returns the StreamingQuery."""
-    stream = (
-        spark.readStream.schema(SCHEMAS["readings"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(readings_path)
-    )
+    stream = read_stream(spark, readings_path, "readings", files_per_batch)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         merge_batch(batch, stations, code_map, table_path, quarantine_path, checkpoint_path + "_staging", f"epoch-{epoch}")
