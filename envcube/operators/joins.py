@@ -1,22 +1,39 @@
-"""Join helpers: broadcast a dimension only behind a measured size bound."""
+"""Join helpers: broadcast a dimension only behind a proven size bound."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension (rows) shipped whole to every task. Dimension rows here are a
-#: handful of columns, so 2M rows stays well under the default broadcast memory cap.
+#: Largest dimension (bytes, as Catalyst estimates it) shipped whole to every task.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+#: Largest dimension (rows, counted) shipped whole when the estimate is inconclusive.
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (no job runs).
 
-    The count is one cheap job over the (already filtered) dimension. Above the
-    bound the plain DataFrame is returned and Spark plans a shuffle join, which AQE
-    may still turn into a broadcast from runtime statistics.
+    For file scans and the filters, projections and aggregates over them the estimate
+    is the scanned size, an upper bound of the real one.
     """
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) if isinstance(size, int) else int(size.toString())
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``dim`` for broadcast when its size is provably small.
+
+    First the optimizer's size estimate is checked (free); when it exceeds
+    ``max_bytes`` the rows are counted (one job over the already filtered dimension).
+    Above both bounds the plain DataFrame is returned and Spark plans a shuffle join,
+    which adaptive execution may still turn into a broadcast from runtime sizes.
+    """
+    try:
+        if estimated_bytes(dim) <= max_bytes:
+            return F.broadcast(dim)
+    except Exception:
+        pass
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
 

@@ -319,7 +319,9 @@ def interpolate_linear(spark: SparkSession, base: str) -> DataFrame:
 def _quality_inputs(spark: SparkSession, base: str):
     t = _t(spark, base)
     kept = catalog.prune_sources(t.catalog, rq.STATIONS).select("source")
-    per_source = station_cell_day_mean(spark, base)
+    storage.shared_dir(spark)
+    # Every figure reads the per-source cube: compute it once and cut the lineage.
+    per_source = station_cell_day_mean(spark, base).checkpoint()
     cat_rows = t.catalog.join(kept, "source", "left_semi")
     return per_source, cat_rows, kept
 
