@@ -18,8 +18,11 @@ pairing the (parameter, day) groups with the bounded target grid.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -187,4 +190,7 @@ def interpolate_linear(cube: DataFrame, targets: DataFrame, level: int) -> DataF
         F.lit(False).alias("is_known"),
     )
     rows = known.select("parameter", "cell_id", "day", "value", "lat", "lon", "is_known").unionByName(grid)
+    # The group function and its helpers travel with the task, so Python workers
+    # need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return rows.groupBy("parameter", "day").applyInPandas(_interpolate_group, _OUT)
