@@ -24,7 +24,7 @@ _BOUND_EPS_DEG = math.degrees(2.0**-51)
 _SPREAD_LEVEL = 5
 
 
-def _bound_meets(face: Column, ci: Column, cj: Column, size: float) -> Column:
+def _bound_meets(face: Column, ci: Column, cj: Column, size: Column) -> Column:
     """Whether the lat/lon bound of cell (face, i, j) of a ``size`` x ``size`` face grid meets
     the row's box ``n, s, e, w``. Corners are bound once, then tested."""
     offsets = F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj")) for di, dj in [(0, 0), (1, 0), (1, 1), (0, 1)]])
@@ -74,14 +74,15 @@ def cover_boxes(boxes: DataFrame, level: int, partitions: int | None = None) ->
         F.lit(0).cast("long").alias("j"),
     )
     quads = F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj")) for di, dj in _QUADRANTS])
+    # The level step is built once as column objects and reused at every level (the
+    # face grid size is a column), so planning cost does not grow with the bound test.
+    split = F.explode(quads).alias("q")
+    children = [(F.col("i") * 2 + F.col("q.di")).alias("i"), (F.col("j") * 2 + F.col("q.dj")).alias("j")]
+    meets = _bound_meets(F.col("face"), F.col("i"), F.col("j"), F.col("size"))
     for lvl in range(1, level + 1):
-        cur = cur.select(*keep, "face", "i", "j", F.explode(quads).alias("q"))
-        cur = cur.select(
-            *keep, "face",
-            (F.col("i") * 2 + F.col("q.di")).alias("i"),
-            (F.col("j") * 2 + F.col("q.dj")).alias("j"),
-        )
-        cur = cur.where(_bound_meets(F.col("face"), F.col("i"), F.col("j"), float(1 << lvl)))
+        cur = cur.select(*keep, "face", "i", "j", split)
+        cur = cur.select(*keep, "face", *children, F.lit(float(1 << lvl)).alias("size"))
+        cur = cur.where(meets).drop("size")
         if lvl == min(level, _SPREAD_LEVEL):
             cur = cur.repartition(parts)
     out = s2.with_cell_id_from_ij(cur, "face", "i", "j", level)

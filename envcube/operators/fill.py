@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from envcube.operators.joins import bounded_broadcast
+from envcube.plans.storage import shared_dir
 
 
 def resample_daily_spine(cube: DataFrame) -> DataFrame:
@@ -37,6 +38,11 @@ def ordered_fill_global(cube: DataFrame) -> DataFrame:
     """
     present = cube.where(F.col("value").isNotNull())
     values = present.groupBy("parameter", "cell_id", "day").agg(F.avg("value").alias("value"))
+    # The spine, the day blocks and the carry summary all read these means: they are
+    # computed once and written to the shared checkpoint folder, so the upstream plan
+    # never runs more than once.
+    shared_dir(cube.sparkSession)
+    values = values.checkpoint()
     days = values.select("parameter", "day").distinct()
     cells = values.select("parameter", "cell_id").distinct()
     spine = cells.join(bounded_broadcast(days), "parameter")
