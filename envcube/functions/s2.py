@@ -15,6 +15,7 @@ dropped again.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +55,23 @@ def _barrier(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(row)))
 
 
+_EXPRESSIONS: dict[tuple, Column] = {}
+
+
+def _cached(key: tuple, build) -> Column:
+    """A column expression built once per JVM and reused.
+
+    The cell arithmetic is a tree of many hundred expression nodes; building it costs
+    one call into the JVM per node. Expressions over fixed temporary column names are
+    therefore built once and shared by every plan.
+    """
+    k = (id(SparkContext._gateway),) + key
+    c = _EXPRESSIONS.get(k)
+    if c is None:
+        c = _EXPRESSIONS[k] = build()
+    return c
+
+
 def _let(value: Column, body) -> Column:
     """Bind ``value`` to a lambda variable and evaluate ``body`` on it.
 
@@ -128,12 +146,17 @@ def with_cell_id(df: DataFrame, lat: str, lon: str, level: int, out: str = "cell
     """
     level = _check_level(level)
     t = _tmp
-    df = df.withColumn(t("fij"), _face_ij(F.col(lat), F.col(lon)))
-    f, i, j = t("fij") + ".f", t("fij") + ".i", t("fij") + ".j"
-    pos = F.lit(0).cast("long") if level == 0 else F.expr(_walk_sql(f, i, j, 29, level))
-    cell = _assemble(F.col(f), pos, level)
-    df = _barrier(df, {out: F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), cell)})
-    return df.drop(t("fij"))
+    la, lo = t("lat"), t("lon")
+    df = df.withColumns({la: F.col(lat), lo: F.col(lon)})
+    df = df.withColumn(t("fij"), _cached(("face_ij",), lambda: _face_ij(F.col(la), F.col(lo))))
+
+    def cell() -> Column:
+        f, i, j = t("fij") + ".f", t("fij") + ".i", t("fij") + ".j"
+        pos = F.lit(0).cast("long") if level == 0 else F.expr(_walk_sql(f, i, j, 29, level))
+        return F.when(F.col(la).isNotNull() & F.col(lo).isNotNull(), _assemble(F.col(f), pos, level))
+
+    df = _barrier(df, {out: _cached(("cell", level), cell)})
+    return df.drop(t("fij"), la, lo)
 
 
 def with_cell_id_from_ij(df: DataFrame, face: str, i: str, j: str, level: int, out: str = "cell_id") -> DataFrame:
