@@ -65,6 +65,9 @@ NORMALISERS: dict[str, Normaliser] = {
 #: Sources whose outputs carry code_map labels, so requested factors select parameters.
 _LABELLED = {"climate_daily", "alpine_daily", "synop_daily", "rain_daily", "gw_level", "meteo_cz"}
 
+#: Sources whose normalisers read the long station ``readings`` table.
+READING_SOURCES = ("climate_daily", "alpine_daily", "synop_daily", "rain_daily", "gw_level", "meteo_cz")
+
 #: Catalog sources without a cell-keyed normaliser and why.
 NOT_CELL_KEYED = {
     "hydrometry": "gauges carry no coordinates",
@@ -82,6 +85,25 @@ def request_box(spark: SparkSession, countries: DataFrame, req: Request) -> Box:
     return Box(row["north"], row["south"], row["east"], row["west"])
 
 
+def stage_readings(t: Tables, req: Request, kept: list[str], path: str) -> Tables:
+    """Scan ``readings`` once for all kept station networks of a request.
+
+    The rows of those networks inside the request period are written under ``path``,
+    partitioned by source; the returned tables read them from there, so each network's
+    normaliser reads only its own partition instead of scanning the whole landing table
+    again. Every station normaliser applies the same period filter, so the results are
+    unchanged.
+    """
+    sources = [s for s in kept if s in READING_SOURCES]
+    if len(sources) < 2:
+        return t
+    r = sr.readings_in_period(t.readings, req).drop("day").where(F.col("source").isin(sources))
+    r.write.mode("overwrite").partitionBy("source").parquet(path)
+    staged = Tables(t.spark, t.base)
+    staged.readings = t.spark.read.parquet(path).select(*sr.READING_COLUMNS)
+    return staged
+
+
 def per_source_results(t: Tables, req: Request, kept: list[str]) -> tuple[DataFrame | None, dict[str, str]]:
     """Union of the long results of the kept sources, and the status of each source."""
     status: dict[str, str] = {}
@@ -119,6 +141,7 @@ def area_request_cube(spark: SparkSession, base: str, req: Request, out_dir: str
     kept_df = cat.prune_sources(t.catalog, req)
     # The kept list is at most the catalog size (a few dozen sources).
     kept = [r.source for r in kept_df.select("source").collect()]
+    t = stage_readings(t, req, kept, f"{out_dir}/readings")
     per_source, status = per_source_results(t, req, kept)
     if per_source is None:
         per_source = spark.createDataFrame([], "source string, parameter string, cell_id bigint, day date, value double")
