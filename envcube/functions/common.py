@@ -76,3 +76,53 @@ def days_between(start: Column, end: Column) -> Column:
 def add_days_column(df: DataFrame, date_from: str, date_to: str, out: str = "day") -> DataFrame:
     """Repeat every row on each day of the closed range ``date_from..date_to``."""
     return df.withColumn(out, F.explode(F.sequence(F.to_date(F.lit(date_from)), F.to_date(F.lit(date_to)), F.expr("interval 1 day"))))
+
+
+#: Date layouts found in source files, tried in this order: ISO day, dotted day,
+#: day-month-name-year, ISO instant with zone, bare year.
+DATE_FORMATS = ["yyyy-MM-dd", "dd.MM.yyyy", "dd-MMM-yyyy", "yyyy-MM-dd'T'HH:mm:ssX", "yyyy"]
+
+
+def parse_dates(text: Column | str, formats: list[str] = DATE_FORMATS) -> Column:
+    """Timestamp of the first format that reads the trimmed text; null when none does."""
+    t = F.trim(col(text))
+    return F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in formats])
+
+
+def month_start(year: Column | str, month: Column | str) -> Column:
+    """First day of a calendar month."""
+    return F.make_date(col(year), col(month), F.lit(1))
+
+
+def clamp_future_date(day: Column | str, today: Column) -> Column:
+    """Dates in a year after today's year become today (open-ended sentinels such as year 3999)."""
+    d = col(day)
+    return F.when(F.year(d) > F.year(today), today).otherwise(d)
+
+
+def parse_cell_label(label: Column | str) -> Column:
+    """Hex cell token from a column label ``... CellId: <hex> (suffix)``; null when absent."""
+    stripped = F.regexp_replace(col(label), r"\s*\([^)]*\)\s*$", "")
+    token = F.regexp_extract(stripped, r"CellId:\s*([0-9a-fA-F]+)", 1)
+    return F.when(token != "", F.lower(token))
+
+
+def truncate_code(code: Column | str, width: int = 10) -> Column:
+    """The first ``width`` characters of a station code."""
+    return F.substring(col(code), 1, width)
+
+
+def gauge_entity(code: Column | str) -> Column:
+    """Gauge codes of at most 8 characters name a site, longer ones a station."""
+    return F.when(F.length(col(code)) <= 8, "site").when(col(code).isNotNull(), "station")
+
+
+def withdrawal_entity(code: Column | str) -> Column:
+    """Withdrawal codes starting ``OPR`` name a structure, ``PTP`` a point; others null."""
+    c = F.upper(F.trim(col(code)))
+    return F.when(c.startswith("OPR"), "structure").when(c.startswith("PTP"), "point")
+
+
+def clamp_negative(c: Column | str) -> Column:
+    """Negative values become zero; null stays null."""
+    return F.when(col(c) < 0, F.lit(0.0)).otherwise(col(c))

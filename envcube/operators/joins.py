@@ -41,3 +41,20 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_by
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join a large fact table to a dimension, broadcasting the dimension when small."""
     return fact.join(bounded_broadcast(dim, max_rows), on=on, how=how)
+
+
+def _place_key(c):
+    return F.regexp_replace(F.lower(F.trim(c)), r"\s+", " ")
+
+
+def geocode_join(df: DataFrame, name: str, gazetteer: DataFrame) -> DataFrame:
+    """Add ``lat, lon`` of each row's place ``name`` from a gazetteer ``(name, lat, lon)``.
+
+    Names match case-insensitively with blanks collapsed; unknown places get nulls.
+    A name listed twice takes its smallest coordinates, so the result is deterministic.
+    """
+    g = gazetteer.groupBy(_place_key(F.col("name")).alias("__place")).agg(
+        F.min_by(F.struct("lat", "lon"), F.struct("lat", "lon")).alias("__c")
+    )
+    out = df.withColumn("__place", _place_key(F.col(name))).join(bounded_broadcast(g), "__place", "left")
+    return out.withColumns({"lat": F.col("__c.lat"), "lon": F.col("__c.lon")}).drop("__place", "__c")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from envcube.operators import combine, cover, fill, ingest, interpolate, mapdata, quality
+from envcube.operators import combine, cover, fill, ingest, interpolate, mapdata, quality, reshape
 from envcube.plans import area, catalog, storage
 from envcube.plans import request as rq
 from envcube.sources import farm, html, hydrometry, rasters, reanalysis
@@ -82,6 +82,19 @@ def monthly_cell_stats(spark: SparkSession, base: str) -> DataFrame:
     return combine.monthly_cell_stats(station_cell_day_mean(spark, base))
 
 
+def monthly_stats_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly minimum, mean and maximum of the combined station cube on each request day.
+
+    Daily means are taken over the request widened by a month on each side, so the
+    months the request starts and ends in are summarised whole.
+    """
+    t = _t(spark, base)
+    lo, hi = reshape.buffered_period(rq.MONTHLY)
+    wide = rq.MONTHLY.with_(date_from=lo.isoformat(), date_to=hi.isoformat())
+    cube = combine.combine_sources(sr.station_cell_day_mean(t.readings, t.stations, t.code_map, wide))
+    return reshape.monthly_stats_daily(cube, rq.MONTHLY)
+
+
 def normalize_climate_daily(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return sr.normalize_climate_daily(t.readings, t.stations, rq.STATIONS)

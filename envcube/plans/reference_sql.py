@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from envcube.functions.s2_sql import cell_ctes
 from envcube.plans import jobs
+from envcube.operators.reshape import buffered_period
 from envcube.plans import request as rq
 
 
@@ -108,6 +109,24 @@ SELECT source, parameter, cell_id, CAST(date_trunc('month', day) AS DATE) AS mon
 FROM scdm GROUP BY ALL
 """
 
+_M = rq.MONTHLY
+_M_LO, _M_HI = buffered_period(_M)
+MONTHLY_STATS_DAILY_SQL = f"""
+WITH {_station_cell_day_mean_ctes(_M.with_(date_from=_M_LO.isoformat(), date_to=_M_HI.isoformat()))},
+per AS (SELECT parameter, cell_id, day, source, avg(value) AS v FROM scdm WHERE value IS NOT NULL GROUP BY ALL),
+cube AS (SELECT parameter, cell_id, day, avg(v) AS value FROM per GROUP BY ALL),
+m AS (SELECT parameter, cell_id, CAST(date_trunc('month', day) AS DATE) AS month,
+             min(value) AS mn, avg(value) AS me, max(value) AS mx
+      FROM cube WHERE day BETWEEN DATE '{_M_LO}' AND DATE '{_M_HI}' GROUP BY ALL),
+l AS (SELECT parameter || ' min' AS parameter, cell_id, month, mn AS value FROM m
+      UNION ALL SELECT parameter || ' mean', cell_id, month, me FROM m
+      UNION ALL SELECT parameter || ' max', cell_id, month, mx FROM m),
+days AS (SELECT CAST(range AS DATE) AS day
+         FROM range(DATE '{_M.date_from}', DATE '{_M.date_to}' + INTERVAL 1 DAY, INTERVAL 1 DAY))
+SELECT l.parameter, l.cell_id, days.day, l.value
+FROM l JOIN days ON CAST(date_trunc('month', days.day) AS DATE) = l.month
+"""
+
 PARAMETER_RANGES_SQL = f"""
 WITH {_station_cell_day_mean_ctes(S)},
 per AS (SELECT parameter, cell_id, day, source, avg(value) AS v FROM scdm WHERE value IS NOT NULL GROUP BY ALL),
@@ -388,6 +407,7 @@ REFERENCE_SQL = {
     "combine_sources": COMBINE_SOURCES_SQL,
     "tag_sources_separate": TAG_SOURCES_SEPARATE_SQL,
     "monthly_cell_stats": MONTHLY_CELL_STATS_SQL,
+    "monthly_stats_daily": MONTHLY_STATS_DAILY_SQL,
     "parameter_ranges": PARAMETER_RANGES_SQL,
     "normalize_synop_daily": NORMALIZE_SYNOP_DAILY_SQL,
     "normalize_rain_daily": NORMALIZE_RAIN_DAILY_SQL,

@@ -103,6 +103,9 @@ STATIONS = Request(
     factors=("temperature", "precipitation", "depth to watertable", "groundwater quantity"),
 )
 
+#: Station networks over a period that starts and ends inside a month, for monthly figures.
+MONTHLY = STATIONS.with_(date_from="2023-03-15", date_to="2023-09-10")
+
 #: Water-quality networks over the whole observation span.
 WATER = Request(
     box=Box(55.0, 42.0, 40.0, -2.0),

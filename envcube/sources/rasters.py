@@ -109,3 +109,8 @@ def env_zone_mode_per_cell(tiles: DataFrame, pixels: DataFrame, level: int) -> D
     """Most frequent zone code per cell over the whole layer (ties: smallest), with the pixel count."""
     pts = with_point_cell(_env_zone_points(tiles, pixels), "lat", "lon", level)
     return pts.groupBy("cell_id").agg(F.mode("value", True).alias("zone"), F.count("*").alias("n_pixels"))
+
+
+def downsample_pixels(pixels: DataFrame, k: int) -> DataFrame:
+    """Every ``k``-th pixel row and column of each tile (preview layers)."""
+    return pixels.where((F.col("pixel_row") % k == 0) & (F.col("pixel_col") % k == 0))
