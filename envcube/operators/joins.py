@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 #: Largest dimension (rows, counted) shipped whole when the estimate is inconclusive.
 MAX_BROADCAST_ROWS = 2_000_000
+#: Largest counted dimension (rows x the schema's nominal row width) shipped whole.
+MAX_COUNTED_BYTES = 256 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -25,9 +27,10 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_by
     """Mark ``dim`` for broadcast when its size is provably small.
 
     First the optimizer's size estimate is checked (free); when it exceeds
-    ``max_bytes`` the rows are counted (one job over the already filtered dimension).
-    Above both bounds the plain DataFrame is returned and Spark plans a shuffle join,
-    which adaptive execution may still turn into a broadcast from runtime sizes.
+    ``max_bytes`` the rows are counted (one job over the already filtered dimension)
+    and both the count and count x nominal row width must stay in bounds. Above them
+    the plain DataFrame is returned and Spark plans a shuffle join, which adaptive
+    execution may still turn into a broadcast from runtime sizes.
     """
     try:
         if estimated_bytes(dim) <= max_bytes:
@@ -35,7 +38,8 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_by
     except Exception:
         pass
     n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    width = int(dim._jdf.schema().defaultSize())
+    return F.broadcast(dim) if n <= max_rows and n * width <= MAX_COUNTED_BYTES else dim
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
