@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envcube.plans.request import Request
@@ -92,9 +92,15 @@ def cell_year_mean(df: DataFrame, keys: list[str], year: str = "year") -> DataFr
 
 
 def first_per_group(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
-    """The first row of each group by ``order`` (ties resolved by the full order given)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    """The first row of each group by ascending ``order``; ties go to the smallest whole row.
+
+    A ``min_by`` aggregate, reduced map-side, so a group holding a large share of the
+    rows never lands whole in one task.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    by = F.struct(*[(F.col(o) if isinstance(o, str) else o) for o in order], F.struct(*rest))
+    best = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), by).alias("__r"))
+    return best.select(*keys, *[F.col(f"__r.`{c}`").alias(c) for c in rest]).select(*df.columns)
 
 
 def union_sources(frames: list[DataFrame]) -> DataFrame:
