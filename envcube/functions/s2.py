@@ -235,11 +235,14 @@ def with_cell_center(df: DataFrame, cell: str, level: int, lat: str = "lat", lon
     level = _check_level(level)
     t = _tmp
     size = float(1 << level)
-    df = _barrier(df, {t("fij"): _walk_back(cell, level)})
-    c = _let(F.col(t("fij")), lambda w: ij_point(w["f"], w["i"] + 0.5, w["j"] + 0.5, size))
-    df = _barrier(df, {t("c"): c})
+    df = df.withColumn(t("cell"), F.col(cell))
+    df = _barrier(df, {t("fij"): _cached(("walk_back", level), lambda: _walk_back(t("cell"), level))})
+    centre = _cached(
+        ("centre", level), lambda: _let(F.col(t("fij")), lambda w: ij_point(w["f"], w["i"] + 0.5, w["j"] + 0.5, size))
+    )
+    df = _barrier(df, {t("c"): centre})
     df = df.withColumns({lat: F.col(t("c") + ".lat"), lon: F.col(t("c") + ".lon")})
-    return df.drop(t("fij"), t("c"))
+    return df.drop(t("fij"), t("c"), t("cell"))
 
 
 def with_cell_vertex_rows(df: DataFrame, cell: str, level: int) -> DataFrame:
@@ -255,11 +258,14 @@ def with_cell_vertex_rows(df: DataFrame, cell: str, level: int) -> DataFrame:
         *[F.struct(F.lit(k).alias("k"), F.lit(di).alias("di"), F.lit(dj).alias("dj"))
           for k, (di, dj) in enumerate([(0, 0), (1, 0), (1, 1), (0, 1)])]
     )
-    df = _barrier(df, {t("fij"): _walk_back(cell, level)}).withColumn(t("corner"), F.explode(offsets))
+    df = df.withColumn(t("cell"), F.col(cell))
+    df = _barrier(df, {t("fij"): _cached(("walk_back", level), lambda: _walk_back(t("cell"), level))})
+    df = df.withColumn(t("corner"), F.explode(offsets))
     w, o = F.col(t("fij")), F.col(t("corner"))
-    df = df.withColumn(t("c"), ij_point(w["f"], w["i"] + o["di"], w["j"] + o["dj"], size))
+    corner = _cached(("corner", level), lambda: ij_point(w["f"], w["i"] + o["di"], w["j"] + o["dj"], size))
+    df = df.withColumn(t("c"), corner)
     df = df.withColumns({"k": o["k"], "lat": F.col(t("c") + ".lat"), "lon": F.col(t("c") + ".lon")})
-    return df.drop(t("fij"), t("corner"), t("c"))
+    return df.drop(t("fij"), t("corner"), t("c"), t("cell"))
 
 
 def vertices_wkt(vertices: Column | str) -> Column:

@@ -101,32 +101,34 @@ _OUT = T.StructType(
 
 
 def _delaunay(pts: np.ndarray) -> np.ndarray:
-    """Bowyer-Watson triangulation; returns (m, 3) vertex indices (empty when degenerate)."""
+    """Bowyer-Watson triangulation; returns (m, 3) vertex indices (empty when degenerate).
+
+    Each insertion tests all current triangles at once with numpy: the triangles whose
+    circumcircle holds the new point are removed and the boundary of the hole they
+    leave (edges used once) is joined to the point.
+    """
     n = len(pts)
     lo, hi = pts.min(axis=0), pts.max(axis=0)
     span = max(float((hi - lo).max()), 1e-9)
     mid = (lo + hi) / 2
     big = np.array([[mid[0] - 20 * span, mid[1] - 20 * span], [mid[0] + 20 * span, mid[1] - 20 * span], [mid[0], mid[1] + 20 * span]])
     p = np.vstack([pts, big])
-    tris = [(n, n + 1, n + 2)]
+    tris = np.array([[n, n + 1, n + 2]], dtype=np.int64)
+    base = n + 3
     for i in range(n):
         x, y = p[i]
-        bad = []
-        for t in tris:
-            a, b, c = p[t[0]], p[t[1]], p[t[2]]
-            ax, ay, bx, by, cx, cy = a[0] - x, a[1] - y, b[0] - x, b[1] - y, c[0] - x, c[1] - y
-            det = (ax * ax + ay * ay) * (bx * cy - cx * by) - (bx * bx + by * by) * (ax * cy - cx * ay) + (cx * cx + cy * cy) * (ax * by - bx * ay)
-            orient = (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
-            if det * np.sign(orient) > 0:
-                bad.append(t)
-        edges = {}
-        for t in bad:
-            for e in ((t[0], t[1]), (t[1], t[2]), (t[2], t[0])):
-                k = tuple(sorted(e))
-                edges[k] = edges.get(k, 0) + 1
-        tris = [t for t in tris if t not in bad]
-        tris.extend((e[0], e[1], i) for e, cnt in edges.items() if cnt == 1)
-    out = np.array([t for t in tris if max(t) < n], dtype=np.int64).reshape(-1, 3)
+        a, b, c = p[tris[:, 0]], p[tris[:, 1]], p[tris[:, 2]]
+        ax, ay, bx, by, cx, cy = a[:, 0] - x, a[:, 1] - y, b[:, 0] - x, b[:, 1] - y, c[:, 0] - x, c[:, 1] - y
+        det = (ax * ax + ay * ay) * (bx * cy - cx * by) - (bx * bx + by * by) * (ax * cy - cx * ay) + (cx * cx + cy * cy) * (ax * by - bx * ay)
+        orient = (b[:, 0] - a[:, 0]) * (c[:, 1] - a[:, 1]) - (b[:, 1] - a[:, 1]) * (c[:, 0] - a[:, 0])
+        bad = det * np.sign(orient) > 0
+        hole = tris[bad]
+        edges = np.sort(np.concatenate([hole[:, [0, 1]], hole[:, [1, 2]], hole[:, [2, 0]]]), axis=1)
+        keys, counts = np.unique(edges[:, 0] * base + edges[:, 1], return_counts=True)
+        rim = keys[counts == 1]
+        new = np.column_stack([rim // base, rim % base, np.full(len(rim), i, dtype=np.int64)])
+        tris = np.concatenate([tris[~bad], new])
+    out = tris[(tris < n).all(axis=1)]
     if len(out):
         a, b, c = p[out[:, 0]], p[out[:, 1]], p[out[:, 2]]
         area = (b[:, 0] - a[:, 0]) * (c[:, 1] - a[:, 1]) - (b[:, 1] - a[:, 1]) * (c[:, 0] - a[:, 0])
@@ -134,30 +136,55 @@ def _delaunay(pts: np.ndarray) -> np.ndarray:
     return out
 
 
+#: Largest (targets x triangles) or (targets x known points) block evaluated at once.
+_BLOCK = 4_000_000
+
+
 def linear_weights(known_xy: np.ndarray, target_xy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Barycentric interpolation indices and weights (targets x 3); -1 where outside the hull."""
+    """Barycentric interpolation indices and weights (targets x 3); -1 where outside the hull.
+
+    A target inside several triangles (on a shared edge) takes the first of them.
+    """
     idx = np.full((len(target_xy), 3), -1, dtype=np.int64)
     w = np.zeros((len(target_xy), 3))
-    if len(known_xy) < 3:
+    if len(known_xy) < 3 or len(target_xy) == 0:
         return idx, w
     tris = _delaunay(known_xy)
     if len(tris) == 0:
         return idx, w
     a, b, c = known_xy[tris[:, 0]], known_xy[tris[:, 1]], known_xy[tris[:, 2]]
     det = (b[:, 1] - c[:, 1]) * (a[:, 0] - c[:, 0]) + (c[:, 0] - b[:, 0]) * (a[:, 1] - c[:, 1])
-    for k, (x, y) in enumerate(target_xy):
+    step = max(1, _BLOCK // len(tris))
+    tol = -1e-12
+    for s0 in range(0, len(target_xy), step):
+        x = target_xy[s0:s0 + step, 0:1]
+        y = target_xy[s0:s0 + step, 1:2]
         l1 = ((b[:, 1] - c[:, 1]) * (x - c[:, 0]) + (c[:, 0] - b[:, 0]) * (y - c[:, 1])) / det
         l2 = ((c[:, 1] - a[:, 1]) * (x - c[:, 0]) + (a[:, 0] - c[:, 0]) * (y - c[:, 1])) / det
         l3 = 1 - l1 - l2
-        tol = -1e-12
-        inside = np.nonzero((l1 >= tol) & (l2 >= tol) & (l3 >= tol))[0]
-        if len(inside):
-            j = inside[0]
-            idx[k] = tris[j]
-            w[k] = (l1[j], l2[j], l3[j])
+        inside = (l1 >= tol) & (l2 >= tol) & (l3 >= tol)
+        hit = inside.any(axis=1)
+        j = inside.argmax(axis=1)
+        rows = np.nonzero(hit)[0]
+        jj = j[rows]
+        idx[s0 + rows] = tris[jj]
+        w[s0 + rows] = np.column_stack([l1[rows, jj], l2[rows, jj], l3[rows, jj]])
     return idx, w
 
 
+def _nearest_values(kxy: np.ndarray, kval: np.ndarray, kcell: np.ndarray, txy: np.ndarray) -> np.ndarray:
+    """Value of the nearest known point of each target; equal distances go to the smallest cell id."""
+    order = np.argsort(kcell, kind="stable")
+    kxy, kval = kxy[order], kval[order]
+    out = np.empty(len(txy))
+    step = max(1, _BLOCK // max(len(kxy), 1))
+    for s0 in range(0, len(txy), step):
+        t = txy[s0:s0 + step]
+        d2 = (kxy[:, 0] - t[:, 0:1]) ** 2 + (kxy[:, 1] - t[:, 1:2]) ** 2
+        out[s0:s0 + step] = kval[d2.argmin(axis=1)]
+    return out
+
+
 def _interpolate_group(pdf: pd.DataFrame) -> pd.DataFrame:
     known = pdf[pdf["is_known"]]
     tg = pdf[~pdf["is_known"]]
@@ -167,13 +194,10 @@ def _interpolate_group(pdf: pd.DataFrame) -> pd.DataFrame:
     kcell = known["cell_id"].to_numpy()
     idx, w = linear_weights(kxy, txy)
     out = np.empty(len(tg))
-    for k in range(len(tg)):
-        if idx[k, 0] >= 0:
-            out[k] = float(np.dot(w[k], kval[idx[k]]))
-        else:
-            d2 = (kxy[:, 0] - txy[k, 0]) ** 2 + (kxy[:, 1] - txy[k, 1]) ** 2
-            order = np.lexsort((kcell, d2))
-            out[k] = kval[order[0]]
+    inside = idx[:, 0] >= 0
+    out[inside] = (w[inside] * kval[idx[inside]]).sum(axis=1)
+    if (~inside).any():
+        out[~inside] = _nearest_values(kxy, kval, kcell, txy[~inside])
     return pd.DataFrame(
         {"parameter": tg["parameter"].to_numpy(), "cell_id": tg["cell_id"].to_numpy(), "day": tg["day"].to_numpy(), "value": out}
     )
@@ -193,4 +217,9 @@ def interpolate_linear(cube: DataFrame, targets: DataFrame, level: int) -> DataF
     # The group function and its helpers travel with the task, so Python workers
     # need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    # Triangulation is CPU work per group: spread the groups over a fixed number of
+    # partitions (adaptive execution would merge a small input into one task), and the
+    # grouping reuses this partitioning without another shuffle.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(parts, "parameter", "day")
     return rows.groupBy("parameter", "day").applyInPandas(_interpolate_group, _OUT)
