@@ -135,6 +135,82 @@ SELECT parameter, coalesce(min(value), 0.0) AS min_value, coalesce(max(value), 0
 """
 
 
+_CUBE = """per AS (SELECT parameter, cell_id, day, source, avg(value) AS v FROM scdm WHERE value IS NOT NULL GROUP BY ALL),
+cube AS (SELECT parameter, cell_id, day, avg(v) AS value FROM per GROUP BY ALL)"""
+
+COLOR_INDEX_SQL = f"""
+WITH {_station_cell_day_mean_ctes(S)},
+{_CUBE},
+ranges AS (SELECT parameter, coalesce(min(value), 0.0) AS mn, coalesce(max(value), 0.0) AS mx FROM cube GROUP BY ALL)
+SELECT parameter, cell_id, day,
+       CASE WHEN value IS NULL OR mx = mn THEN NULL
+            ELSE CAST(floor(least(greatest((value - mn) / (mx - mn) * 255, 0.0), 255.0)) AS INTEGER) END AS color
+FROM cube JOIN ranges USING (parameter)
+"""
+
+# Quality figures of the station request: the per-source cube of each source and the
+# catalog rows of the sources the request keeps, with the period clipped to the request.
+_QUALITY_CTES = f"""{_station_cell_day_mean_ctes(S)},
+kept AS (SELECT source FROM catalog
+         WHERE enabled AND south <= {S.box.north} AND north >= {S.box.south} AND west <= {S.box.east} AND east >= {S.box.west}
+           AND t_from <= DATE '{S.date_to}' AND coalesce(t_to, DATE '{S.as_of}') >= DATE '{S.date_from}'
+           AND len(list_filter(factors, lambda f: f IN ({_list(S.factors)}))) > 0),
+cat AS (SELECT c.source, c.factors, greatest(c.t_from, DATE '{S.date_from}') AS clip_from,
+               least(coalesce(c.t_to, DATE '{S.date_to}'), DATE '{S.date_to}') AS clip_to
+        FROM catalog c JOIN kept USING (source)),
+v AS (SELECT * FROM scdm WHERE value IS NOT NULL)"""
+
+QUALITY_DELAY_CUTSHORT_SQL = f"""
+WITH {_QUALITY_CTES}
+SELECT v.source, CAST((min(v.day) - cat.clip_from) * 24 AS BIGINT) AS delay_h,
+       CAST((cat.clip_to - max(v.day)) * 24 AS BIGINT) AS cutshort_h
+FROM v JOIN cat USING (source) GROUP BY v.source, cat.clip_from, cat.clip_to
+"""
+
+QUALITY_MISSING_SHARES_SQL = f"""
+WITH {_QUALITY_CTES},
+sizes AS (SELECT source, CAST(max(day) - min(day) + 1 AS DOUBLE) AS n_days,
+                 CAST(count(DISTINCT (parameter, cell_id)) AS DOUBLE) AS n_pairs, CAST(count(*) AS DOUBLE) AS n_values
+          FROM v GROUP BY source),
+per_day AS (SELECT source, day, count(DISTINCT (parameter, cell_id)) AS n FROM v GROUP BY ALL),
+full_days AS (SELECT source, count(*) FILTER (WHERE n = n_pairs) AS full_days FROM per_day JOIN sizes USING (source) GROUP BY source),
+src AS (SELECT source, 1 - n_values / (n_days * n_pairs) AS total_missing, 1 - full_days / n_days AS missing_days
+        FROM sizes JOIN full_days USING (source)),
+entries AS (SELECT source, CAST(count(DISTINCT (day, cell_id)) AS DOUBLE) AS n_entries FROM v GROUP BY source),
+pp AS (SELECT source, parameter, count(DISTINCT (day, cell_id)) AS n_param FROM v GROUP BY ALL)
+SELECT source, CAST(NULL AS VARCHAR) AS parameter, total_missing, missing_days, CAST(NULL AS DOUBLE) AS factor_missing FROM src
+UNION ALL
+SELECT pp.source, pp.parameter, src.total_missing, src.missing_days, 1 - pp.n_param / entries.n_entries
+FROM pp JOIN entries USING (source) JOIN src USING (source)
+"""
+
+QUALITY_FACTOR_COMPLETENESS_SQL = f"""
+WITH {_QUALITY_CTES},
+offered AS (SELECT source, len(list_intersect(factors, [{_list(S.factors)}])) AS n_factors FROM cat),
+delivered AS (SELECT source, count(DISTINCT parameter) AS n_params FROM v GROUP BY source)
+SELECT source, CASE WHEN n_factors > 0 THEN n_params / n_factors END AS completeness
+FROM offered JOIN delivered USING (source)
+"""
+
+QUALITY_ERROR_VALUES_SQL = f"""
+WITH {_QUALITY_CTES},
+fam AS (SELECT source, CASE WHEN f = 'precipitation' THEN 'precipitation' WHEN f = 'temperature' THEN 'temperature'
+                            WHEN f = 'land cover' THEN 'land cover'
+                            WHEN contains(f, 'soil') OR contains(f, 'water') THEN 'soil_or_water' END AS family
+        FROM (SELECT source, factors[1] AS f FROM cat)),
+days AS (SELECT source, max(day) - min(day) + 1 AS n_days FROM v GROUP BY source),
+pp AS (SELECT v.source, v.parameter, fam.family,
+              count(*) FILTER (WHERE CASE fam.family WHEN 'precipitation' THEN value < 0 OR value > 500
+                                                     WHEN 'temperature' THEN value < -80 OR value > 80
+                                                     WHEN 'soil_or_water' THEN value < 0
+                                                     WHEN 'land cover' THEN value < 0 OR value > 255 END) AS n_err,
+              count(DISTINCT cell_id) AS n_cells
+       FROM v JOIN fam USING (source) GROUP BY ALL)
+SELECT pp.source, avg(CASE WHEN family IS NOT NULL THEN n_err / (n_days * n_cells) END) AS error_values
+FROM pp JOIN days USING (source) GROUP BY pp.source
+"""
+
+
 def _source_readings(source: str, codes: dict[str, str], req: rq.Request, distinct: bool) -> str:
     keys = ", ".join(f"'{k}'" for k in codes)
     cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in codes.items())
@@ -409,6 +485,11 @@ REFERENCE_SQL = {
     "monthly_cell_stats": MONTHLY_CELL_STATS_SQL,
     "monthly_stats_daily": MONTHLY_STATS_DAILY_SQL,
     "parameter_ranges": PARAMETER_RANGES_SQL,
+    "color_index": COLOR_INDEX_SQL,
+    "quality_delay_cutshort": QUALITY_DELAY_CUTSHORT_SQL,
+    "quality_missing_shares": QUALITY_MISSING_SHARES_SQL,
+    "quality_factor_completeness": QUALITY_FACTOR_COMPLETENESS_SQL,
+    "quality_error_values": QUALITY_ERROR_VALUES_SQL,
     "normalize_synop_daily": NORMALIZE_SYNOP_DAILY_SQL,
     "normalize_rain_daily": NORMALIZE_RAIN_DAILY_SQL,
     "normalize_gw_level": NORMALIZE_GW_LEVEL_SQL,
