@@ -148,6 +148,65 @@ SELECT parameter, cell_id, day,
 FROM cube JOIN ranges USING (parameter)
 """
 
+_SPINE = """span AS (SELECT parameter, cell_id, min(day) AS d0, max(day) AS d1 FROM cube GROUP BY ALL),
+spine AS (SELECT parameter, cell_id, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+filled_in AS (SELECT s.parameter, s.cell_id, s.day, c.value FROM spine s LEFT JOIN cube c USING (parameter, cell_id, day))"""
+
+RESAMPLE_DAILY_SPINE_SQL = f"""
+WITH {_station_cell_day_mean_ctes(S)},
+{_CUBE},
+{_SPINE}
+SELECT parameter, cell_id, day, value FROM filled_in
+"""
+
+ORDERED_FILL_PER_CELL_SQL = f"""
+WITH {_station_cell_day_mean_ctes(S)},
+{_CUBE},
+{_SPINE}
+SELECT parameter, cell_id, day, coalesce(
+  last_value(value IGNORE NULLS) OVER (PARTITION BY parameter, cell_id ORDER BY day
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+  first_value(value IGNORE NULLS) OVER (PARTITION BY parameter, cell_id ORDER BY day
+                                        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS value
+FROM filled_in
+"""
+
+ORDERED_FILL_GLOBAL_SQL = f"""
+WITH {_station_cell_day_mean_ctes(S)},
+{_CUBE},
+days AS (SELECT DISTINCT parameter, day FROM cube),
+cells AS (SELECT DISTINCT parameter, cell_id FROM cube),
+g AS (SELECT d.parameter, c.cell_id, d.day, cube.value
+      FROM days d JOIN cells c USING (parameter) LEFT JOIN cube USING (parameter, cell_id, day))
+SELECT parameter, cell_id, day, coalesce(
+  last_value(value IGNORE NULLS) OVER (PARTITION BY parameter ORDER BY day, cell_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+  first_value(value IGNORE NULLS) OVER (PARTITION BY parameter ORDER BY day, cell_id
+                                        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS value
+FROM g
+"""
+
+NORMALIZE_METEO_CZ_SQL = f"""
+WITH pairs AS (
+  SELECT r.station_id, upper(trim(r.parameter)) AS element, {_day('r.obs_time')} AS day,
+         {_nan_null('r.value')} AS value, p.latitude, p.longitude
+  FROM readings r JOIN station_periods p
+    ON r.station_id = p.station_id AND upper(trim(r.parameter)) = p.element
+   AND r.obs_time >= p.begin_time AND r.obs_time <= p.end_time
+  WHERE r.source = 'meteo_cz' AND upper(trim(r.parameter)) IN ('T', 'SRA') AND {_period(S, 'r.obs_time')}),
+daily AS (SELECT station_id, element, day, latitude, longitude,
+                 CASE WHEN element = 'SRA' THEN coalesce(sum(value), 0.0) ELSE avg(value) END AS value
+          FROM pairs GROUP BY station_id, element, day, latitude, longitude),
+pts AS (SELECT element, day, value, CAST(CAST(latitude AS FLOAT) AS DOUBLE) AS lat,
+               CAST(CAST(longitude AS FLOAT) AS DOUBLE) AS lon
+        FROM daily WHERE {_in_box_f32(S)}),
+{cell_ctes("c", "pts", S.level)}
+SELECT CASE element WHEN 'SRA' THEN 'Precipitation [mm]' ELSE 'Air temperature [°C]' END AS parameter,
+       cell_id, day, avg(value) AS value
+FROM c GROUP BY element, cell_id, day HAVING avg(value) IS NOT NULL
+"""
+
+
 # Quality figures of the station request: the per-source cube of each source and the
 # catalog rows of the sources the request keeps, with the period clipped to the request.
 _QUALITY_CTES = f"""{_station_cell_day_mean_ctes(S)},
@@ -486,6 +545,10 @@ REFERENCE_SQL = {
     "monthly_stats_daily": MONTHLY_STATS_DAILY_SQL,
     "parameter_ranges": PARAMETER_RANGES_SQL,
     "color_index": COLOR_INDEX_SQL,
+    "resample_daily_spine": RESAMPLE_DAILY_SPINE_SQL,
+    "ordered_fill_per_cell": ORDERED_FILL_PER_CELL_SQL,
+    "ordered_fill_global": ORDERED_FILL_GLOBAL_SQL,
+    "normalize_meteo_cz": NORMALIZE_METEO_CZ_SQL,
     "quality_delay_cutshort": QUALITY_DELAY_CUTSHORT_SQL,
     "quality_missing_shares": QUALITY_MISSING_SHARES_SQL,
     "quality_factor_completeness": QUALITY_FACTOR_COMPLETENESS_SQL,
