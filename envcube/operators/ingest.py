@@ -3,9 +3,10 @@
 Rows are validated (value present and not NaN, known station, mapped code); bad rows
 go to a quarantine table with a reason. Good rows are reduced to one row per key
 ``(station_id, parameter, obs_time)``: the latest ``received_at`` wins, ties go to
-the larger value. The reduction is a ``max_by`` aggregate, which is partial+final
-and order independent, so exact repeats and arrival order never change the result,
-and a merge of a batch into the table is the same reduction over table ∪ batch.
+the larger value, then to unit, quality and source. The reduction is a ``max_by``
+aggregate, which is partial+final and order independent, so exact repeats and
+arrival order never change the result, and a merge of a batch into the table is the
+same reduction over table ∪ batch.
 
 The table is Parquet partitioned by ``source`` and ``obs_year``. A merge rewrites
 only the partitions a batch touches (dynamic partition overwrite) and records the
@@ -41,8 +42,13 @@ def validate(readings: DataFrame, stations: DataFrame, code_map: DataFrame) -> D
 
 
 def latest_per_key(good: DataFrame) -> DataFrame:
-    """One row per key: greatest received_at, ties to the larger value."""
-    best = F.max_by(F.struct(*COLUMNS), F.struct("received_at", "value"))
+    """One row per key: greatest received_at, ties to the larger value.
+
+    Rows still tied (same key, time and value, e.g. a code sent in two spellings) are
+    ordered by unit, quality and source, a present value above a missing one, so the
+    result never depends on the order rows arrive in.
+    """
+    best = F.max_by(F.struct(*COLUMNS), F.struct("received_at", "value", "unit", "quality", "source"))
     return good.groupBy(*KEY).agg(best.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in COLUMNS])
 
 

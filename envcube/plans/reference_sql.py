@@ -207,6 +207,20 @@ FROM c GROUP BY element, cell_id, day HAVING avg(value) IS NOT NULL
 """
 
 
+INGEST_READINGS_SQL = """
+WITH r AS (SELECT station_id, source, lower(trim(parameter)) AS parameter, obs_time, value, unit, quality, received_at
+           FROM readings),
+good AS (SELECT * FROM r
+         WHERE value IS NOT NULL AND NOT isnan(value)
+           AND station_id IN (SELECT station_id FROM stations)
+           AND EXISTS (SELECT 1 FROM code_map c WHERE c.source = r.source AND lower(trim(c.raw_code)) = r.parameter)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY station_id, parameter, obs_time
+                                        ORDER BY received_at DESC, value DESC, unit DESC NULLS LAST,
+                                                 quality DESC NULLS LAST, source DESC NULLS LAST) AS rn FROM good)
+SELECT station_id, source, parameter, obs_time, value, unit, quality, received_at FROM ranked WHERE rn = 1
+"""
+
+
 # Quality figures of the station request: the per-source cube of each source and the
 # catalog rows of the sources the request keeps, with the period clipped to the request.
 _QUALITY_CTES = f"""{_station_cell_day_mean_ctes(S)},
@@ -545,6 +559,7 @@ REFERENCE_SQL = {
     "monthly_stats_daily": MONTHLY_STATS_DAILY_SQL,
     "parameter_ranges": PARAMETER_RANGES_SQL,
     "color_index": COLOR_INDEX_SQL,
+    "ingest_readings": INGEST_READINGS_SQL,
     "resample_daily_spine": RESAMPLE_DAILY_SPINE_SQL,
     "ordered_fill_per_cell": ORDERED_FILL_PER_CELL_SQL,
     "ordered_fill_global": ORDERED_FILL_GLOBAL_SQL,
