@@ -94,3 +94,17 @@ def test_links_ids_spans_and_table(spark):
     rows = html.extract_html_table(_pages(spark)).orderBy("row_no").collect()
     assert [r.row_no for r in rows] == [0, 1]
     assert rows[0].cells == [f"v{i}" for i in range(8)] and rows[1].cells == ["v8", "v9"] + [None] * 6
+
+
+def test_full_ties_do_not_depend_on_row_order(spark):
+    # Same key, time and value; the spellings of the code and the units differ.
+    t0 = dt.datetime(2023, 1, 1, tzinfo=UTC)
+    rec = dt.datetime(2023, 1, 2, tzinfo=UTC)
+    tied = [(1, "s", "Temp", t0, 4.0, None, 3, rec), (1, "s", "temp ", t0, 4.0, "C", None, rec), (1, "s", "TEMP", t0, 4.0, "C", 2, rec)]
+    picked = set()
+    for order in (tied, tied[::-1], [tied[1], tied[0], tied[2]]):
+        df = spark.createDataFrame(order, SCHEMAS["readings"]).repartition(3)
+        out = ingest.latest_per_key(df.withColumn("parameter", F.lower(F.trim("parameter")))).collect()
+        assert len(out) == 1
+        picked.add((out[0].unit, out[0].quality))
+    assert picked == {("C", 2)}
