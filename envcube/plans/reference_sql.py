@@ -207,6 +207,7 @@ FROM c GROUP BY element, cell_id, day HAVING avg(value) IS NOT NULL
 """
 
 
+# The clean observation table; the batch load and the streaming loader both end in it.
 INGEST_READINGS_SQL = """
 WITH r AS (SELECT station_id, source, lower(trim(parameter)) AS parameter, obs_time, value, unit, quality, received_at
            FROM readings),
@@ -560,6 +561,7 @@ REFERENCE_SQL = {
     "parameter_ranges": PARAMETER_RANGES_SQL,
     "color_index": COLOR_INDEX_SQL,
     "ingest_readings": INGEST_READINGS_SQL,
+    "stream_readings_to_obs": INGEST_READINGS_SQL,
     "resample_daily_spine": RESAMPLE_DAILY_SPINE_SQL,
     "ordered_fill_per_cell": ORDERED_FILL_PER_CELL_SQL,
     "ordered_fill_global": ORDERED_FILL_GLOBAL_SQL,
