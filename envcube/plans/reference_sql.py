@@ -402,6 +402,7 @@ FROM water_samples WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY
 
 _VALID_HYDRO = "qualification IN (16, 20) AND value IS NOT NULL"
 
+# Daily gauge values of the real-time series; the streaming job's final table equals it.
 REALTIME_TO_DAILY_SQL = f"""
 SELECT station_code, measure, {_day('obs_time')} AS day,
        CASE WHEN measure = 'H' THEN max(value) ELSE avg(value) END AS value
@@ -583,6 +584,7 @@ REFERENCE_SQL = {
     "substance_pivot": SUBSTANCE_PIVOT_SQL,
     "point_first_coordinates": POINT_FIRST_COORDINATES_SQL,
     "realtime_to_daily": REALTIME_TO_DAILY_SQL,
+    "stream_hydro_daily": REALTIME_TO_DAILY_SQL,
     "prefer_consolidated": PREFER_CONSOLIDATED_SQL,
     "merge_realtime_hydro": MERGE_REALTIME_HYDRO_SQL,
     "normalize_hydrometry": NORMALIZE_HYDROMETRY_SQL,
