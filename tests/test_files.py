@@ -72,3 +72,20 @@ def test_csv_bbox_and_countries(spark, tmp_path):
     (tmp_path / "countries.json").write_text(json.dumps(countries))
     rows = files.scan_countries(spark, str(tmp_path / "countries.json")).collect()
     assert [(r.code, r.name, r.bbox.ne.lat) for r in rows] == [("PL", "Polska", 54.8)]
+
+
+def test_windows_1250_translation_round_trips_every_byte(spark, tmp_path):
+    # Every byte the code page defines, except the CSV separator, quote and line breaks.
+    skip = {ord(","), ord('"'), ord("\n"), ord("\r")}
+    data = bytes(b for b in range(32, 256) if b not in skip and _defined(b))
+    (tmp_path / "all.csv").write_bytes(data + b"\n")
+    got = files.scan_headerless_csv(spark, str(tmp_path), ["text"]).first().text
+    assert got == data.decode("cp1250")
+
+
+def _defined(b: int) -> bool:
+    try:
+        bytes([b]).decode("cp1250")
+        return True
+    except UnicodeDecodeError:
+        return False
