@@ -61,14 +61,15 @@ def _distinct_lines(lines: DataFrame, magnitude: Column) -> DataFrame:
     size = F.size("words")
     measured = ordered.select(
         F.xxhash64("words").alias("set"),
-        F.struct("doc_id", "line", "key").alias("at"),
+        F.struct("doc_id", "line").alias("at"),
+        "key",
         "text",
         size.alias("size"),
         F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseOR(bit(w))).alias("bits"),
         F.slice("words", F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1).alias("prefix"),
     )
     same = [F.any_value(c).alias(c) for c in ("text", "size", "bits", "prefix")]
-    return measured.groupBy("set").agg(F.min("at").alias("at"), F.count("*").alias("copies"), *same)
+    return measured.groupBy("set").agg(F.min("at").alias("at"), F.min_by("key", "at").alias("key"), F.count("*").alias("copies"), *same)
 
 
 def _need() -> Column:
@@ -87,8 +88,12 @@ def _may_agree() -> Column:
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Sets of the later lines of those ``pairs`` (a, b) that reach the similarity."""
-    side = lambda name: lines.select(F.col("set").alias(name), F.col("at").alias(f"{name}_at"), F.array_distinct(_words(F.col("text"))).alias(f"{name}_words"))
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    texts = lines.select("set", "at", "text").join(needed, "set", "left_semi")
+    side = lambda name: texts.select(F.col("set").alias(name), F.col("at").alias(f"{name}_at"), F.col("text").alias(f"{name}_text"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
+    words = {name: F.array_distinct(_words(F.col(f"{name}_text"))) for name in ("a", "b")}
+    both = both.select("a", "b", "a_at", "b_at", *(v.alias(f"{k}_words") for k, v in words.items()))
     common = F.size(F.array_intersect("a_words", "b_words"))
     union = F.size("a_words") + F.size("b_words") - common
     return both.where(common >= SIMILARITY * union - 1e-9).select(F.when(F.col("a_at") > F.col("b_at"), F.col("a")).otherwise(F.col("b")).alias("set"))
@@ -118,8 +123,8 @@ def kept_lines(documents: DataFrame) -> DataFrame:
     close = (F.col("other_at") < F.col("at")) & (rest + F.least("place", "other_place") >= _need()) & _may_agree()
     open_pairs = later.join(earlier, "word").where(close).select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct()
     matched = settled.unionByName(_similar(open_pairs, distinct))
-    stays = distinct.select("set", "at").join(matched, "set", "left_anti")
-    return stays.groupBy(F.col("at.key").alias("key")).agg(F.collect_list("at.line").alias("kept"))
+    stays = distinct.select("set", "at", "key").join(matched, "set", "left_anti")
+    return stays.groupBy("key").agg(F.collect_list("at.line").alias("kept"))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ import pyarrow.compute as pc
 from .words import split_words
 
 #: Different words that a process remembers; others are encoded anew in each block.
-MOST_WORDS = 3_000_000
+MOST_WORDS = 2_000_000
+#: Texts that the tokenizer takes at a time; its results take far more room than their ids.
+_BATCH = 10_000
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -39,8 +41,9 @@ class WordEncoder:
         self.length = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _plain(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _plain(self, texts: list[str]) -> list[np.ndarray]:
+        batches = (texts[i : i + _BATCH] for i in range(0, len(texts), _BATCH))
+        return [np.array(x.ids, np.uint32) for b in batches for x in self.tokenizer.encode_batch_fast(b, add_special_tokens=False)]
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and the number of ids of each text."""
@@ -51,15 +54,19 @@ class WordEncoder:
         inside = place < len(self.words)
         new[inside] = self.words[place[inside]] != different[inside]
         raw = words.data.tobytes()
-        spelt = [raw[a:b].decode("utf-8") for a, b in zip(words.starts[at[new]], words.ends[at[new]], strict=True)]
-        found = self._plain(spelt) if spelt else []
-        length = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(length.sum()))])
+        length, found = [np.zeros(0, np.int64)], [self.ids]
+        missing = at[new]
+        for i in range(0, len(missing), _BATCH):
+            part = missing[i : i + _BATCH]
+            own = self._plain([raw[a:b].decode("utf-8") for a, b in zip(words.starts[part], words.ends[part], strict=True)])
+            length.append(np.fromiter(map(len, own), np.int64, len(own)))
+            found.append(np.concatenate(own))
+        length, ids = np.concatenate(length), np.concatenate(found)
         begins = len(self.ids) + np.cumsum(length) - length
         first, size = np.empty(len(different), np.int64), np.empty(len(different), np.int64)
         first[new], size[new] = begins, length
         first[~new], size[~new] = self.first[place[~new]], self.length[place[~new]]
-        if len(self.words) + len(found) <= MOST_WORDS:
+        if len(self.words) + len(missing) <= MOST_WORDS:
             self.first, self.length = (np.insert(a, place[new], b) for a, b in ((self.first, begins), (self.length, length)))
             self.words, self.ids = np.insert(self.words, place[new], different[new]), ids
         size, first = size[each], first[each]
