@@ -14,9 +14,21 @@ from pyspark.sql import functions as F
 from ..plans.storage import run_dir
 
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written to ``path`` and read back: later steps no longer repeat its work."""
-    df.write.parquet(path)
+    """``df`` written to ``path`` and read back: later steps no longer repeat its work.
+
+    Nor do they need its shuffle files, which Spark therefore removes once the table is written.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEAN_UP)
+    conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

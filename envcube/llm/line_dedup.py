@@ -56,19 +56,18 @@ def _distinct_lines(lines: DataFrame, magnitude: Column) -> DataFrame:
         return F.shiftleft(seen, _WORD_BITS).bitwiseOR(h.bitwiseAND((1 << _WORD_BITS) - 1))
 
     hashed = F.transform(_words(F.col("text")), lambda w: F.xxhash64(w))
-    ordered = lines.select("key", "doc_id", "line", "text", F.sort_array(F.array_distinct(F.transform(hashed, rarity))).alias("words"))
+    ordered = lines.select("key", "doc_id", "line", F.sort_array(F.array_distinct(F.transform(hashed, rarity))).alias("words"))
     bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))
     size = F.size("words")
     measured = ordered.select(
         F.xxhash64("words").alias("set"),
         F.struct("doc_id", "line").alias("at"),
         "key",
-        "text",
         size.alias("size"),
         F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseOR(bit(w))).alias("bits"),
         F.slice("words", F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1).alias("prefix"),
     )
-    same = [F.any_value(c).alias(c) for c in ("text", "size", "bits", "prefix")]
+    same = [F.any_value(c).alias(c) for c in ("size", "bits", "prefix")]
     return measured.groupBy("set").agg(F.min("at").alias("at"), F.min_by("key", "at").alias("key"), F.count("*").alias("copies"), *same)
 
 
@@ -86,10 +85,11 @@ def _may_agree() -> Column:
     return (F.col("size") - lacking("bits", "other_bits") >= _need()) & (F.col("other_size") - lacking("other_bits", "bits") >= _need())
 
 
-def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, distinct: DataFrame, lines: DataFrame) -> DataFrame:
     """Sets of the later lines of those ``pairs`` (a, b) that reach the similarity."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    texts = lines.select("set", "at", "text").join(needed, "set", "left_semi")
+    needed = distinct.select("set", "at", "key", F.col("at.line").alias("line")).join(needed, "set", "left_semi")
+    texts = lines.select("key", "line", "text").join(needed, ["key", "line"])
     side = lambda name: texts.select(F.col("set").alias(name), F.col("at").alias(f"{name}_at"), F.col("text").alias(f"{name}_text"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     words = {name: F.array_distinct(_words(F.col(f"{name}_text"))) for name in ("a", "b")}
@@ -108,21 +108,28 @@ def kept_lines(documents: DataFrame) -> DataFrame:
 
     columns = ["set", "at", "size", "bits"]
     words = distinct.select(*columns, "copies", F.posexplode("prefix").alias("place", "word"))
-    line = F.struct(*columns)
     leaders = words.groupBy("word").agg(
-        F.min_by(line, "at").alias("earliest"), F.max_by(line, F.struct("copies", "set")).alias("commonest"), F.count("*").alias("n")
+        F.min(F.struct("at", "size", "bits", "set")).alias("earliest"),
+        F.max(F.struct("copies", "size", "bits", "set")).alias("commonest"),
+        F.count("*").alias("n"),
     )
-    shared = stored(words.drop("copies").join(leaders.where("n > 1").drop("n"), "word"), f"{folder}/shared")
-    led = shared.withColumn("leader", F.explode(F.array("earliest", "commonest")))
-    led = led.select("*", *(F.col(f"leader.{c}").alias(f"other_{c}") for c in columns)).where((F.col("set") != F.col("other_set")) & _may_agree())
-    settled = stored(_similar(led.select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct(), distinct).distinct(), f"{folder}/settled")
-
+    shared = words.drop("copies").join(leaders.where("n > 1"), "word")
+    leader = lambda name: F.struct(*(F.col(f"{name}.{c}").alias(c) for c in ("set", "size", "bits")))
+    led = shared.withColumn("leader", F.explode(F.array(leader("earliest"), leader("commonest"))))
+    led = led.select("*", *(F.col(f"leader.{c}").alias(f"other_{c}") for c in ("set", "size", "bits")))
+    led = led.where((F.col("set") != F.col("other_set")) & _may_agree()).select(F.col("set").alias("a"), F.col("other_set").alias("b"))
+    led = stored(led.distinct(), f"{folder}/led")
+    settled = stored(_similar(led, distinct, lines).distinct(), f"{folder}/settled")
+
+    # Where two lines share a word, one of them is the earliest: that pair is settled.
+    shared = stored(words.drop("copies").join(leaders.where("n > 2").select("word"), "word", "left_semi"), f"{folder}/shared")
     later = shared.select("word", "place", *columns).join(settled, "set", "left_anti")
     earlier = shared.select("word", *(F.col(c).alias(f"other_{c}") for c in ("place", *columns)))
     rest = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
     close = (F.col("other_at") < F.col("at")) & (rest + F.least("place", "other_place") >= _need()) & _may_agree()
     open_pairs = later.join(earlier, "word").where(close).select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct()
-    matched = settled.unionByName(_similar(open_pairs, distinct))
+    open_pairs = stored(open_pairs, f"{folder}/open")
+    matched = settled.unionByName(_similar(open_pairs, distinct, lines))
     stays = distinct.select("set", "at", "key").join(matched, "set", "left_anti")
     return stays.groupBy("key").agg(F.collect_list("at.line").alias("kept"))
 
