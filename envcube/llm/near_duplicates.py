@@ -8,10 +8,11 @@ are joined first, and one stands for all. Of each set, ``BANDS * ROWS`` MinHash
 * An odd sketch folds the samples into a bitmap of parities. The population count of two sketches' XOR
   estimates high similarities closely, so few pairs go on to have their whole texts compared.
 
-Every document of a band is first compared with the band's lowest id alone. Documents that come out
-connected need no further comparison with each other, so a large group of copies costs as many
-comparisons as it has members. Only those that are still apart from their band's first
-document are then compared with the rest of the band.
+Every document of a band is first compared with one other alone: the one that meets most documents over all
+its bands, which is the original where a band holds its variants. Documents that come out connected
+need no further comparison with each other, so a large group of copies costs as many comparisons as
+it has members. Only those that are still apart from their band's leader are then compared with
+the rest of the band.
 """
 
 from __future__ import annotations
@@ -154,18 +155,21 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     firsts = stored(firsts.select("doc_id", "bands", "sketch"), f"{folder}/firsts")
 
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")).where("lowest < highest")
-    banded = stored(banded.join(shared.select("band", "lowest"), "band"), f"{folder}/banded")
+    shared = banded.groupBy("band").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"), F.count("*").alias("n"))
+    met = stored(banded.join(shared.where("lowest < highest").select("band", "n"), "band"), f"{folder}/met")
+    known = met.groupBy("doc_id").agg(F.sum("n").alias("known"))
+    leaders = met.join(known, "doc_id").groupBy("band").agg(F.max(F.struct("known", "doc_id")).getField("doc_id").alias("leader"))
+    banded = stored(met.select("doc_id", "band").join(leaders, "band"), f"{folder}/banded")
     sketches = firsts.select("doc_id", "sketch")
     others = firsts.select(F.col("doc_id").alias("other"), F.col("sketch").alias("other_sketch"))
-    near = banded.where("doc_id > lowest").select("doc_id", F.col("lowest").alias("other")).distinct()
+    near = banded.where("doc_id <> leader").select(F.least("doc_id", "leader").alias("doc_id"), F.greatest("doc_id", "leader").alias("other")).distinct()
     near = near.join(sketches, "doc_id").join(others, "other").where(_alike(limit))
     links = stored(confirmed(near.select(F.col("doc_id").alias("a"), F.col("other").alias("b")), documents, percent), f"{folder}/links")
 
     reached = components(links)
     of = lambda c, name: reached.select(F.col("id").alias(c), F.col("component").alias(name))
-    placed = banded.join(of("doc_id", "own"), "doc_id", "left").join(of("lowest", "led"), "lowest", "left")
-    placed = placed.select("band", "doc_id", F.coalesce("own", "doc_id").alias("own"), F.coalesce("led", "lowest").alias("led"))
+    placed = banded.join(of("doc_id", "own"), "doc_id", "left").join(of("leader", "led"), "leader", "left")
+    placed = placed.select("band", "doc_id", F.coalesce("own", "doc_id").alias("own"), F.coalesce("led", "leader").alias("led"))
     apart = stored(placed.where("own <> led").join(sketches, "doc_id"), f"{folder}/apart")
     mixed = apart.select("band").distinct()
     members = placed.join(mixed, "band", "left_semi").select("band", F.col("doc_id").alias("other"), F.col("own").alias("other_own"))
