@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.storage import run_dir
+from .components import stored
 from .words import PUNCTUATION, Words, mix, split_words, text_blocks
 
 WORDS, PAIRS = 1 << 20, 1 << 22
@@ -97,7 +99,7 @@ def train_models(documents: DataFrame) -> LanguageModels:
     """Both models from ``documents`` (text, target boolean)."""
     counted = documents.select("text", "target").mapInArrow(_counts, "slot int, background int, target int")
     total = counted.groupBy("slot").agg(F.sum("background").cast("float").alias("background"), F.sum("target").cast("float").alias("target"))
-    rows = total.toArrow()  # one row for each slot of the tables at most
+    rows = stored(total, f"{run_dir(documents.sparkSession, 'cross_entropy')}/counts").toArrow()  # one row for each slot of the tables at most
     slot, background, target = (rows[c].to_numpy() for c in ("slot", "background", "target"))
     return LanguageModels(slot, (background, target))
 
@@ -119,5 +121,5 @@ def quality_cross_entropy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score of every document against those labelled as good, the target set."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
-    marked = documents.join(good, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
+    marked = documents.join(good.hint("merge"), "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
     return cross_entropy_difference(marked, train_models(marked))

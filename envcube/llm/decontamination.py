@@ -38,7 +38,7 @@ def _grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of the ``size`` words from each word on, and whether they are of one text."""
     n = len(words.hashes)
     out = np.zeros(n, np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         out[: n - k] = out[: n - k] * np.uint64(0x9E3779B97F4A7C15) + words.hashes[k:]
     return mix(out), np.repeat(words.rows[1:], words.counts) - np.arange(n) >= size
 
@@ -73,7 +73,7 @@ def _bitmap(windows: DataFrame) -> np.ndarray:
     """Which hashed fingerprints the items have: 2 MB, merged from 64 bits a row at most."""
     bit = F.col("fingerprint").bitwiseAND(_BITS - 1)
     parts = windows.groupBy(F.shiftright(bit, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(fingerprint & 63 as int))")).alias("bits")
+        F.bit_or(F.expr("shiftleft(1L, cast(fingerprint & 63 as int))")).alias("bits")
     )
     rows = parts.toPandas()
     out = np.zeros(_BITS // 64, np.uint64)

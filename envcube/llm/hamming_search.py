@@ -61,12 +61,12 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         flips = spark.createDataFrame([(sum(1 << b for b in bits),) for bits in combinations(range(_WIDTH), radius)], "flip long")
         flips = flips.agg(F.collect_list("flip")).scalar()
         probes = probes.select("query", "reach", "segment", "own", F.explode(flips).alias("flip"))
-        met = probes.withColumn("value", F.col("own").bitwiseXOR(F.col("flip"))).join(index, ["segment", "value"])
+        met = probes.withColumn("value", F.col("own").bitwiseXOR(F.col("flip"))).join(index.hint("merge"), ["segment", "value"])
         difference = F.col("query").bitwiseXOR(F.col("code"))
         # Every pair counts at its closest segment alone, in the round of that segment's distance.
         first = F.least(*(F.bit_count(_segment(difference, i)) * SEGMENTS + i for i in range(SEGMENTS)))
         met = met.where((F.bit_count(difference) <= F.col("reach")) & (first == radius * SEGMENTS + F.col("segment")))
-        found = met.select("query", "code", F.bit_count(difference).alias("distance")).join(members, "code").select("query", "distance", "id")
+        found = met.select("query", "code", F.bit_count(difference).alias("distance")).join(members.hint("merge"), "code").select("query", "distance", "id")
         found = found if best is None else best.unionByName(found)
         best = stored(_lowest(found, "query", ["distance", "id"], k + 1).drop("place"), f"{folder}/best-{radius}")
         reach = best.groupBy("query").agg(F.when(F.count("*") > k, F.max("distance")).otherwise(64).alias("reach"))
