@@ -137,8 +137,8 @@ def ring_centroid(ring: Column) -> Column:
             (acc["w"] + t["w"]).alias("w"), (acc["wx"] + t["wx"]).alias("wx"), (acc["wy"] + t["wy"]).alias("wy")
         ),
     )
-    cx = sums["wx"] / (3 * sums["w"])
-    cy = sums["wy"] / (3 * sums["w"])
+    cx = F.try_divide(sums["wx"], 3 * sums["w"])  # null for a ring without area
+    cy = F.try_divide(sums["wy"], 3 * sums["w"])
     return F.struct((lon0 + cx / F.cos(F.radians(cy))).alias("lon"), cy.alias("lat"))
 
 

@@ -127,7 +127,7 @@ def target_grid(box_row: DataFrame, level: int) -> DataFrame:
 
     def linspace(lo, hi, count, idx):
         step = (hi - lo) / F.greatest(count - 1, F.lit(1))
-        return F.when(idx == count - 1, hi).otherwise(lo + idx * step)
+        return F.when(idx == 0, lo).when(idx == count - 1, hi).otherwise(lo + idx * step)
 
     b = b.withColumn("i", F.explode(F.sequence(F.lit(0), F.greatest(F.col("rows"), F.lit(1)) - 1)))
     b = b.withColumn("j", F.explode(F.sequence(F.lit(0), F.greatest(F.col("cols"), F.lit(1)) - 1)))

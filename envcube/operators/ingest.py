@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,7 +119,7 @@ def merge_batch(
     """
     spark = batch.sparkSession
     good, bad = clean_observations(batch, stations, code_map)
-    bad.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine_path)
+    bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
     good = _utc_year(good)
     # The set of touched partitions is at most sources x years: tiny and bounded.
     touched = [(r.source, r.obs_year) for r in good.select("source", "obs_year").distinct().collect()]
@@ -130,7 +131,9 @@ def merge_batch(
     try:
         current = spark.read.parquet(table_path).where(cond)
         merged_in = current.select(*COLUMNS, "obs_year").unionByName(good.select(*COLUMNS, "obs_year"))
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise  # only a table that does not exist yet is empty
         merged_in = good.select(*COLUMNS, "obs_year")
     merged = latest_per_key(merged_in.select(*COLUMNS))
     stage = f"{staging_path.rstrip('/')}/{batch_id}"

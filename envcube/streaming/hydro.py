@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from envcube.functions.common import utc_day
 from envcube.sources.hydrometry import ACCEPTED_QUALIFICATIONS, realtime_to_daily
 from envcube.sources.tables import SCHEMAS, read_stream
 
@@ -30,7 +31,7 @@ def daily_windows(stream: DataFrame) -> DataFrame:
     value = F.when(F.col("measure") == "H", F.max("value")).otherwise(F.avg("value"))
     agg = rt.groupBy(F.window("obs_time", "1 day"), "station_code", "measure").agg(value.alias("value"))
     return agg.select(
-        "station_code", "measure", F.to_date(F.col("window.start")).alias("day"), "value",
+        "station_code", "measure", utc_day("window.start").alias("day"), "value",
         F.col("window.start").alias("window_start"),
     )
 

@@ -72,3 +72,11 @@ def test_ring_meets_box(spark, pts, expected):
     df = _ring(spark, pts)
     got = df.select(geo.ring_meets_box(geo.closed_ring(F.col("ring")), 1.2, 0.4, 1.2, 0.4).alias("m")).first().m
     assert got is expected
+
+
+def test_a_ring_without_area_has_no_centroid(spark):
+    line = [(10.0, 50.0), (10.0, 51.0), (10.0, 52.0), (10.0, 50.0)]
+    ring = spark.createDataFrame([(line,)], "ring array<struct<x:double,y:double>>")
+    from envcube.functions.geo import ring_centroid
+
+    assert ring.select(ring_centroid(F.col("ring")).alias("c")).first().c.lat is None

@@ -108,3 +108,20 @@ def test_full_ties_do_not_depend_on_row_order(spark):
         assert len(out) == 1
         picked.add((out[0].unit, out[0].quality))
     assert picked == {("C", 2)}
+
+
+def test_relative_links_resolve_against_the_page(spark):
+    page = '<a href="../x.csv">a</a><a href="./y.csv">b</a><a href="#z.csv">c</a><a href="/w.csv">d</a>'
+    pages = spark.createDataFrame([(1, "https://host.example/a/b/page.html?q=1", page)], "page_id long, url string, html string")
+    links = [r.link for r in html.extract_download_links(pages, ".csv").orderBy("position").collect()]
+    host = "https://host.example"
+    assert links == [f"{host}/a/x.csv", f"{host}/a/b/y.csv", f"{host}/a/b/page.html?q=1#z.csv", f"{host}/w.csv"]
+
+
+def test_a_damaged_table_is_not_taken_for_an_empty_one(spark, tmp_path):
+    readings, stations, code_map = _inputs(spark)
+    table = tmp_path / "table"
+    table.mkdir()
+    (table / "part-0.parquet").write_bytes(b"not a Parquet file")  # made up for the test
+    with pytest.raises(Exception, match="(?i)parquet"):
+        ingest.merge_batch(readings, stations, code_map, str(table), str(tmp_path / "q"), str(tmp_path / "s"), "b")
