@@ -1,11 +1,11 @@
 """Near-duplicate documents by MinHash, odd sketches and a check on the full word shingles.
 
 A document is the set of its distinct shingles of ``SHINGLE`` words. Documents with equal sets
-are joined first, and one stands for all. Of each set, ``BANDS * ROWS`` MinHash samples are taken:
+are joined first, and one stands for all. Of each set, ``SAMPLES`` MinHash samples are taken:
 
-* Bands of samples are the keys under which similar documents meet. Two documents of
+* Bands of the first samples are the keys under which similar documents meet. Two documents of
   similarity 0.75 share none of the 40 bands about twice in 100,000 pairs.
-* An odd sketch folds the samples into a bitmap of parities. The population count of two sketches' XOR
+* An odd sketch folds all samples into a bitmap of parities. The population count of two sketches' XOR
   estimates high similarities closely, so few pairs go on to have their whole texts compared.
 
 Every document of a band is first compared with one other alone: the one that meets most documents over all
@@ -30,12 +30,13 @@ from .words import mix, shingle_hashes, split_words, text_blocks
 
 SHINGLE = 5
 BANDS, ROWS = 40, 5
-SKETCH_BITS = 512
+#: More than the bands need: variants of one original are often 0.5 to 0.6 alike, which sketches must tell from 0.75.
+SAMPLES = 400
+SKETCH_BITS = 2048
 
-_SAMPLES = BANDS * ROWS
 _random = np.random.RandomState(11)
-_FLIPS = _random.randint(0, 2**32, _SAMPLES, dtype=np.uint32)
-_FACTORS = _random.randint(0, 2**31, _SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_FLIPS = _random.randint(0, 2**32, SAMPLES, dtype=np.uint32)
+_FACTORS = _random.randint(0, 2**31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 SIGNATURES = "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>, sketch array<long>"
 
@@ -54,8 +55,8 @@ def _distinct_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _samples(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """MinHash samples, a row for each set; no set is empty."""
     x = (hashes >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((len(starts), _SAMPLES), np.uint32)
-    for i in range(_SAMPLES):
+    out = np.empty((len(starts), SAMPLES), np.uint32)
+    for i in range(SAMPLES):
         out[:, i] = np.minimum.reduceat((x ^ _FLIPS[i]) * _FACTORS[i], starts)
     return out
 
@@ -63,16 +64,17 @@ def _samples(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _bands(samples: np.ndarray) -> np.ndarray:
     key = np.arange(BANDS, dtype=np.uint64)[None, :]
     for j in range(ROWS):
-        key = mix(key + samples[:, j::ROWS])
+        key = mix(key + samples[:, j : BANDS * ROWS : ROWS])
     return key.view(np.int64)
 
 
 def _odd_sketches(samples: np.ndarray) -> np.ndarray:
     """Each sample flips one bit of its row's bitmap."""
-    bit = mix(samples + (np.arange(_SAMPLES, dtype=np.uint64) << np.uint64(32))) % np.uint64(SKETCH_BITS)
-    at = np.arange(len(samples))[:, None] * SKETCH_BITS + bit.astype(np.int64)
-    odd = np.bincount(at.ravel(), minlength=len(samples) * SKETCH_BITS).astype(np.uint8) & 1
-    return np.packbits(odd.reshape(len(samples), -1), axis=1).view(np.int64)
+    out, row = np.zeros((len(samples), SKETCH_BITS // 64), np.uint64), np.arange(len(samples))
+    for i in range(SAMPLES):
+        bit = mix(samples[:, i] + np.uint64(i << 32)) % np.uint64(SKETCH_BITS)
+        out[row, (bit >> np.uint64(6)).astype(np.int64)] ^= np.uint64(1) << (bit & np.uint64(63))
+    return out.view(np.int64)
 
 
 def most_different_bits(similarity: float) -> int:
@@ -81,8 +83,8 @@ def most_different_bits(similarity: float) -> int:
     A sample that differs flips a bit in either sketch. The bound allows for four standard deviations
     of the number of differing samples, and for one more of the bits that they flip.
     """
-    differing = _SAMPLES * (1 - similarity) + 4 * (_SAMPLES * similarity * (1 - similarity)) ** 0.5
-    bits = SKETCH_BITS / 2 * (1 - np.exp(-4 * min(differing, _SAMPLES) / SKETCH_BITS))
+    differing = SAMPLES * (1 - similarity) + 4 * (SAMPLES * similarity * (1 - similarity)) ** 0.5
+    bits = SKETCH_BITS / 2 * (1 - np.exp(-4 * min(differing, SAMPLES) / SKETCH_BITS))
     return int(np.ceil(bits + bits**0.5))
 
 
