@@ -58,6 +58,7 @@ NORMALISERS: dict[str, Normaliser] = {
     "ua_sw_quality": _water(wq.normalize_ua_sw_quality),
     "land_cover": lambda t, req: rasters.normalize_land_cover(t.tiles, t.pixels, req),
     "depth_grid": _raster_layer("depth_grid"),
+    "conductivity": lambda t, req: rasters.normalize_conductivity(t.tiles, t.pixels, req),
     "env_zones": lambda t, req: rasters.normalize_env_zones(t.tiles, t.pixels, req),
     "farm_indicators": lambda t, req: farm.normalize_farm_indicators(t.farm_plots, t.code_map, req),
 }
@@ -71,7 +72,6 @@ READING_SOURCES = ("climate_daily", "alpine_daily", "synop_daily", "rain_daily",
 #: Catalog sources without a cell-keyed normaliser and why.
 NOT_CELL_KEYED = {
     "hydrometry": "gauges carry no coordinates",
-    "conductivity": "layer is only delivered in a metre projection without a cell normaliser",
 }
 
 
@@ -113,15 +113,12 @@ def per_source_results(t: Tables, req: Request, kept: list[str]) -> tuple[DataFr
         if fn is None:
             status[source] = NOT_CELL_KEYED.get(source, "no normaliser")
             continue
-        try:
-            df = fn(t, req).select("parameter", "cell_id", "day", "value").withColumn("source", F.lit(source))
-            if source in _LABELLED:
-                labels = t.code_map.where((F.col("source") == source) & F.col("factor").isin(list(req.factors)))
-                df = df.join(F.broadcast(labels.select(F.col("label").alias("parameter")).distinct()), "parameter", "left_semi")
-            parts.append(df.select(*LONG))
-            status[source] = "planned"
-        except Exception as exc:  # a broken source is reported, the others still run
-            status[source] = f"error: {type(exc).__name__}: {exc}"
+        df = fn(t, req).select("parameter", "cell_id", "day", "value").withColumn("source", F.lit(source))
+        if source in _LABELLED:
+            labels = t.code_map.where((F.col("source") == source) & F.col("factor").isin(list(req.factors)))
+            df = df.join(labels.select(F.col("label").alias("parameter")).distinct(), "parameter", "left_semi")
+        parts.append(df.select(*LONG))
+        status[source] = "planned"
     if not parts:
         return None, status
     out = parts[0]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from envcube.operators import combine, cover, fill, ingest, interpolate, mapdata, quality, reshape
 from envcube.plans import area, catalog, storage
 from envcube.plans import request as rq
-from envcube.sources import farm, html, hydrometry, rasters, reanalysis
+from envcube.sources import farm, html, hydrometry, rasters, reanalysis, surveys
 from envcube.sources import station_readings as sr
 from envcube.sources import stations as st
 from envcube.sources import water_quality as wq
@@ -396,6 +396,45 @@ def wide_cube_export(spark: SparkSession, base: str) -> DataFrame:
     return area.wide_cube_export(combine_sources(spark, base), path, WIDE_MAX_COLUMNS)
 
 
+# --- yearly, dekadal and survey sources ------------------------------------------------
+
+
+def normalize_withdrawals(spark: SparkSession, base: str) -> DataFrame:
+    return surveys.normalize_withdrawals(_t(spark, base).withdrawals, rq.WITHDRAWALS)
+
+
+def normalize_vegetation(spark: SparkSession, base: str) -> DataFrame:
+    return surveys.normalize_vegetation(_t(spark, base).vegetation, rq.VEGETATION)
+
+
+def normalize_soil_survey(spark: SparkSession, base: str) -> DataFrame:
+    return surveys.normalize_soil_survey(_t(spark, base).soil_samples, rq.SOIL)
+
+
+def normalize_conductivity(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rasters.normalize_conductivity(t.tiles, t.pixels, rq.RASTER)
+
+
+def cell_year_mean(spark: SparkSession, base: str) -> DataFrame:
+    return farm.cell_year_mean(_t(spark, base).farm_plots, rq.FARM_YEARS)
+
+
+def station_day_sum_mean(spark: SparkSession, base: str) -> DataFrame:
+    return sr.station_day_sum_mean(_t(spark, base).readings)
+
+
+def distinct_tuple_mean(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return sr.distinct_tuple_mean(t.readings, t.stations, t.code_map, rq.STATIONS)
+
+
+def select_stations(spark: SparkSession, base: str) -> DataFrame:
+    """Stations of the standard request's box that ran at its start and have at least ten measurements."""
+    t = _t(spark, base)
+    return sr.select_stations(t.stations, t.readings, rq.STATIONS.box, least_measurements=10, active_on=rq.STATIONS.day_from)
+
+
 # --- landing web pages --------------------------------------------------------------
 
 

@@ -548,6 +548,69 @@ NORMALIZE_FR_SW_QUALITY_SQL = _french_quality_sql(
     "fr_sw", "fr_sw_quality", "AND w.support = 3 AND w.qualification IN (0, 1, 4)"
 )
 
+NORMALIZE_WITHDRAWALS_SQL = f"""WITH pts AS (
+    SELECT DISTINCT trim(entity_code) AS code, year, volume_m3, water_use, latitude, longitude,
+           CAST(CAST(latitude AS FLOAT) AS DOUBLE) AS lat, CAST(CAST(longitude AS FLOAT) AS DOUBLE) AS lon
+    FROM withdrawals
+    WHERE {_in_box_f32(rq.WITHDRAWALS)} AND volume_m3 IS NOT NULL AND NOT isnan(volume_m3)
+      AND year BETWEEN {rq.WITHDRAWALS.day_from.year} AND {rq.WITHDRAWALS.day_to.year}
+), {cell_ctes("c", "pts", rq.WITHDRAWALS.level)}
+SELECT CASE WHEN code LIKE 'OPR%' THEN 'structure' ELSE 'point' END AS kind, cell_id, make_date(year, 1, 1) AS day,
+       sum(volume_m3) AS volume_m3, count(DISTINCT code) AS n_entities
+FROM c WHERE code LIKE 'OPR%' OR code LIKE 'PTP%' GROUP BY ALL"""
+
+NORMALIZE_VEGETATION_SQL = f"""WITH pts AS (
+    SELECT day, potential_et, CAST(latitude AS DOUBLE) AS lat, CAST(longitude AS DOUBLE) AS lon FROM vegetation
+    WHERE {_in_box_f32(rq.VEGETATION)} AND potential_et IS NOT NULL AND NOT isnan(potential_et)
+      AND day BETWEEN DATE '{rq.VEGETATION.date_from}' AND DATE '{rq.VEGETATION.date_to}' AND day(day) IN (1, 11, 21)
+), {cell_ctes("c", "pts", rq.VEGETATION.level)}
+SELECT 'Potential Evaporation [m]' AS parameter, cell_id, day, avg(potential_et) AS value FROM c GROUP BY ALL"""
+
+#: The request starts in a survey year, so that survey and the one before it count.
+NORMALIZE_SOIL_SURVEY_SQL = f"""WITH pts AS (
+    SELECT parameter, coalesce(try_cast(replace(trim(y2015), ',', '.') AS DOUBLE), 0) AS a,
+           coalesce(try_cast(replace(trim(y2020), ',', '.') AS DOUBLE), 0) AS b,
+           CAST(CAST(latitude AS FLOAT) AS DOUBLE) AS lat, CAST(CAST(longitude AS FLOAT) AS DOUBLE) AS lon
+    FROM soil_samples WHERE {_in_box_f32(rq.SOIL)}
+), {cell_ctes("c", "pts", rq.SOIL.level)}
+SELECT parameter, cell_id, CAST(d AS DATE) AS day, (avg(a) + avg(b)) / 2 AS value
+FROM c, range(DATE '{rq.SOIL.date_from}', DATE '{rq.SOIL.date_to}' + 1, INTERVAL 1 DAY) t(d) GROUP BY ALL"""
+
+STATION_DAY_SUM_MEAN_SQL = f"""WITH hours AS (
+    SELECT station_id, lower(trim(parameter)) AS code, obs_time, {_nan_null("value")} AS v, received_at
+    FROM readings WHERE source = 'meteo_cz' AND lower(trim(parameter)) IN ('sra', 't')
+), latest AS (
+    SELECT * FROM hours
+    QUALIFY row_number() OVER (PARTITION BY station_id, code, obs_time ORDER BY received_at DESC, v DESC NULLS LAST) = 1
+)
+SELECT station_id, {_day("obs_time")} AS day, coalesce(sum(v) FILTER (code = 'sra'), 0) AS precipitation,
+       avg(v) FILTER (code = 't') AS temperature
+FROM latest GROUP BY ALL"""
+
+DISTINCT_TUPLE_MEAN_SQL = f"""WITH codes AS (
+    SELECT DISTINCT source, lower(trim(raw_code)) AS code, factor FROM code_map WHERE factor IN ('temperature', 'precipitation')
+), r AS (
+    SELECT DISTINCT *, {_day("obs_time")} AS day FROM readings
+    WHERE {_period(rq.STATIONS, "obs_time")} AND {_nan_null("value")} IS NOT NULL
+), daily AS (
+    SELECT r.source, station_id, day, avg(value) FILTER (factor = 'temperature') AS t, avg(value) FILTER (factor = 'precipitation') AS p
+    FROM r JOIN codes ON r.source = codes.source AND lower(trim(parameter)) = code GROUP BY ALL
+), pts AS (
+    SELECT daily.source, day, t, p, CAST(CAST(latitude AS FLOAT) AS DOUBLE) AS lat, CAST(CAST(longitude AS FLOAT) AS DOUBLE) AS lon
+    FROM daily JOIN stations USING (station_id) WHERE t IS NOT NULL AND p IS NOT NULL AND {_in_box_f32(rq.STATIONS)}
+), {cell_ctes("c", "pts", rq.STATIONS.level)}, pairs AS (
+    SELECT DISTINCT source, cell_id, day, round(t, 9) AS t, round(p, 9) AS p FROM c
+)
+SELECT source, cell_id, day, avg(t) AS temperature, avg(p) AS precipitation, count(*) AS n_pairs FROM pairs GROUP BY ALL"""
+
+SELECT_STATIONS_SQL = f"""WITH n AS (
+    SELECT station_id, count(DISTINCT (lower(trim(parameter)), obs_time)) AS n FROM readings
+    WHERE {_nan_null("value")} IS NOT NULL GROUP BY station_id
+)
+SELECT station_id, trim(station_code) AS station_code, n AS n_measurements FROM stations JOIN n USING (station_id)
+WHERE n >= 10 AND {_in_box_f32(rq.STATIONS)} AND start_date <= DATE '{rq.STATIONS.date_from}'
+  AND (end_date IS NULL OR end_date >= DATE '{rq.STATIONS.date_from}')"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "stations_in_box": STATIONS_IN_BOX_SQL,
@@ -597,4 +660,10 @@ REFERENCE_SQL = {
     "points_per_cell": POINTS_PER_CELL_SQL,
     "normalize_fr_gw_quality": NORMALIZE_FR_GW_QUALITY_SQL,
     "normalize_fr_sw_quality": NORMALIZE_FR_SW_QUALITY_SQL,
+    "normalize_withdrawals": NORMALIZE_WITHDRAWALS_SQL,
+    "normalize_vegetation": NORMALIZE_VEGETATION_SQL,
+    "normalize_soil_survey": NORMALIZE_SOIL_SURVEY_SQL,
+    "station_day_sum_mean": STATION_DAY_SUM_MEAN_SQL,
+    "distinct_tuple_mean": DISTINCT_TUPLE_MEAN_SQL,
+    "select_stations": SELECT_STATIONS_SQL,
 }

@@ -154,6 +154,18 @@ FARM = Request(
 #: Central-European box for selecting farm plots (a part of the farm polygons' extent).
 FARM_BOX_REQUEST = FARM.with_(box=Box(52.0, 45.0, 20.0, 5.0))
 
+#: Farm indicators of several years, for yearly means.
+FARM_YEARS = FARM.with_(date_from="2010-01-01", date_to="2024-12-31")
+
+#: Water withdrawals in France over ten years.
+WITHDRAWALS = Request(box=Box(51.5, 41.0, 10.0, -5.5), date_from="2015-01-01", date_to="2024-12-31", level=8)
+
+#: Soil survey of Poland; the period starts in a survey year.
+SOIL = Request(box=Box(55.0, 49.0, 24.5, 14.0), date_from="2020-03-01", date_to="2020-03-31", level=8)
+
+#: Vegetation product over Europe in one year.
+VEGETATION = RASTER.with_(date_to="2023-12-31", level=8)
+
 #: Countries of a whole-area request.
 AREA_COUNTRIES = ("DE", "PL", "CZ", "AT", "FR", "IE", "XK")
 

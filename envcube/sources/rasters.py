@@ -19,6 +19,7 @@ from envcube.sources.stations import with_point_cell
 WGS84 = 4326
 LAEA_EUROPE = 3035
 ENV_ZONE_LABEL = "value"
+CONDUCTIVITY_LABEL = "Hydraulic conductivity [m/d]"
 
 
 def raster_pixel_centres(tiles: DataFrame, pixels: DataFrame) -> DataFrame:
@@ -90,15 +91,23 @@ def normalize_raster_layer(tiles: DataFrame, pixels: DataFrame, req: Request, la
     return _over_days(per_cell, req)
 
 
-def _env_zone_points(tiles: DataFrame, pixels: DataFrame) -> DataFrame:
-    z = tiles.where((F.col("layer") == "env_zones") & (F.col("epsg") == LAEA_EUROPE))
-    c = raster_pixel_centres(z, pixels)
+def _metre_points(tiles: DataFrame, pixels: DataFrame, layer: str) -> DataFrame:
+    """Pixel centres of a metre-projected layer as lon/lat, with band and value."""
+    c = raster_pixel_centres(tiles.where((F.col("layer") == layer) & (F.col("epsg") == LAEA_EUROPE)), pixels)
     return with_laea_to_wgs84(c, "x", "y", "lon", "lat")
 
 
+def normalize_conductivity(tiles: DataFrame, pixels: DataFrame, req: Request) -> DataFrame:
+    """Mean hydraulic conductivity per cell, repeated over the request days."""
+    valid = pixels.where((F.col("band") == 1) & ~F.isnan("value"))
+    pts = _cells_in_box(_metre_points(tiles, valid, "conductivity"), req)
+    per_cell = pts.groupBy(F.lit(CONDUCTIVITY_LABEL).alias("parameter"), "cell_id").agg(F.avg("value").alias("value"))
+    return _over_days(per_cell, req)
+
+
 def normalize_env_zones(tiles: DataFrame, pixels: DataFrame, req: Request) -> DataFrame:
     """Environmental zone per cell: cell mean rounded half-to-even, repeated over the request days."""
-    pts = _cells_in_box(_env_zone_points(tiles, pixels), req)
+    pts = _cells_in_box(_metre_points(tiles, pixels, "env_zones"), req)
     per_cell = pts.groupBy(F.lit(ENV_ZONE_LABEL).alias("parameter"), "cell_id").agg(
         F.bround(F.avg("value"), 0).alias("value")
     )
@@ -107,7 +116,7 @@ def normalize_env_zones(tiles: DataFrame, pixels: DataFrame, req: Request) -> Da
 
 def env_zone_mode_per_cell(tiles: DataFrame, pixels: DataFrame, level: int) -> DataFrame:
     """Most frequent zone code per cell over the whole layer (ties: smallest), with the pixel count."""
-    pts = with_point_cell(_env_zone_points(tiles, pixels), "lat", "lon", level)
+    pts = with_point_cell(_metre_points(tiles, pixels, "env_zones"), "lat", "lon", level)
     return pts.groupBy("cell_id").agg(F.mode("value", True).alias("zone"), F.count("*").alias("n_pixels"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from envcube.functions.common import in_box_f32, nan_to_null, norm_code, utc_day
 from envcube.operators.joins import bounded_broadcast
-from envcube.plans.request import Request
+from envcube.plans.request import Box, Request
 from envcube.sources.stations import station_cells, with_point_cell
 
 READING_COLUMNS = ["station_id", "source", "parameter", "obs_time", "value", "unit", "quality", "received_at"]
@@ -214,3 +214,60 @@ def normalize_meteo_cz(readings: DataFrame, periods: DataFrame, req: Request) ->
     label = F.create_map(*[x for k, v in METEO_CZ_LABELS.items() for x in (F.lit(k), F.lit(v))])
     out = daily.groupBy(label[F.col("element")].alias("parameter"), "cell_id", "day").agg(F.avg("value").alias("value"))
     return out.where(F.col("value").isNotNull())
+
+
+def station_day_sum_mean(readings: DataFrame) -> DataFrame:
+    """Precipitation sum and mean temperature per station and UTC day of the hourly network.
+
+    Of repeated and revised hours the latest received counts. A day without a precipitation value sums to zero.
+    """
+    r = readings.where(F.col("source") == "meteo_cz").withColumns({"code": norm_code("parameter"), "value": nan_to_null("value")})
+    hour = ["station_id", "code", "obs_time"]
+    # Both aggregates below find their groups together after this one shuffle.
+    r = r.where(F.col("code").isin("sra", "t")).select(*hour, "received_at", "value").repartition(*hour)
+    r = r.groupBy(*hour, "received_at").agg(F.max("value").alias("value"))
+    r = r.groupBy(*hour).agg(F.max_by("value", "received_at").alias("value"))
+    of = lambda code: F.when(F.col("code") == code, F.col("value"))
+    return r.groupBy("station_id", utc_day("obs_time").alias("day")).agg(
+        F.coalesce(F.sum(of("sra")), F.lit(0.0)).alias("precipitation"), F.avg(of("t")).alias("temperature")
+    )
+
+
+def distinct_tuple_mean(readings: DataFrame, stations: DataFrame, code_map: DataFrame, req: Request) -> DataFrame:
+    """Mean temperature and precipitation per (source, cell, day) over the different pairs its stations report.
+
+    Stations that pass on the same measurement under several ids so count once. Only station-days with
+    both values count.
+    """
+    factors = ("temperature", "precipitation")
+    codes = code_map.where(F.col("factor").isin(*factors)).select("source", norm_code("raw_code").alias("code"), "factor").distinct()
+    r = valid_values(readings_in_period(readings, req)).withColumn("code", norm_code("parameter"))
+    r = r.join(codes, ["source", "code"]).dropDuplicates([*READING_COLUMNS, "factor"])
+    means = [F.avg(F.when(F.col("factor") == f, F.col("value"))).alias(f) for f in factors]
+    daily = r.groupBy("source", "station_id", "day").agg(*means).where("temperature is not null and precipitation is not null")
+    placed = daily.join(station_cells(stations, req.box, req.level).select("station_id", "cell_id"), "station_id")
+    pairs = placed.select("source", "cell_id", "day", *(F.round(f, 9).alias(f) for f in factors)).distinct()
+    return pairs.groupBy("source", "cell_id", "day").agg(*(F.avg(f).alias(f) for f in factors), F.count("*").alias("n_pairs"))
+
+
+def select_stations(
+    stations: DataFrame,
+    readings: DataFrame,
+    box: Box | None = None,
+    codes: tuple[str, ...] | None = None,
+    least_measurements: int | None = None,
+    active_on: dt.date | None = None,
+) -> DataFrame:
+    """Stations that pass every given condition, with their number of measured (parameter, time) pairs."""
+    kept = stations.withColumn("station_code", F.trim("station_code"))
+    if box is not None:
+        kept = kept.where(in_box_f32("latitude", "longitude", box.north, box.south, box.east, box.west))
+    if codes is not None:
+        kept = kept.where(F.col("station_code").isin(*(c.strip() for c in codes if c and c.strip())))
+    if active_on is not None:
+        day = F.lit(active_on)
+        kept = kept.where((F.col("start_date") <= day) & (F.col("end_date").isNull() | (F.col("end_date") >= day)))
+    measured = valid_values(readings).select("station_id", norm_code("parameter").alias("code"), "obs_time").distinct()
+    counts = measured.groupBy("station_id").agg(F.count("*").alias("n_measurements"))
+    out = kept.join(counts, "station_id", "left").select("station_id", "station_code", F.coalesce("n_measurements", F.lit(0)).alias("n_measurements"))
+    return out if least_measurements is None else out.where(F.col("n_measurements") >= least_measurements)

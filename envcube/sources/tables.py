@@ -161,6 +161,38 @@ SCHEMAS: dict[str, T.StructType] = {
             ),
         ]
     ),
+    "withdrawals": T.StructType(
+        [
+            T.StructField("entity_code", T.StringType()),
+            T.StructField("year", T.IntegerType()),
+            T.StructField("volume_m3", T.DoubleType()),
+            T.StructField("water_use", T.StringType()),
+            T.StructField("latitude", T.DoubleType()),
+            T.StructField("longitude", T.DoubleType()),
+        ]
+    ),
+    "soil_samples": T.StructType(
+        [
+            T.StructField("point_id", T.LongType()),
+            T.StructField("parameter", T.StringType()),
+            T.StructField("y1995", T.StringType()),
+            T.StructField("y2000", T.StringType()),
+            T.StructField("y2005", T.StringType()),
+            T.StructField("y2010", T.StringType()),
+            T.StructField("y2015", T.StringType()),
+            T.StructField("y2020", T.StringType()),
+            T.StructField("latitude", T.DoubleType()),
+            T.StructField("longitude", T.DoubleType()),
+        ]
+    ),
+    "vegetation": T.StructType(
+        [
+            T.StructField("latitude", T.FloatType()),
+            T.StructField("longitude", T.FloatType()),
+            T.StructField("day", T.DateType()),
+            T.StructField("potential_et", T.DoubleType()),
+        ]
+    ),
     "pages": T.StructType(
         [
             T.StructField("page_id", T.LongType()),
