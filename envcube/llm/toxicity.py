@@ -2,9 +2,9 @@
 
 One model is trained on toxic and one on ordinary documents. As Kneser-Ney asks, a word counts
 by the different words that it follows, not by how often it occurs, so that one text which
-repeats itself proves little. Words are named by their beginnings, so that inflected forms
-share their evidence. Both models discount their counts and back off to one distribution
-over the counts of both: an expression that is rare in either class then says nothing.
+repeats itself proves little. Both models discount their counts and back off from a word to its first
+``BEGINNING`` characters, so that rare and unseen forms share the evidence of their relatives, and from there
+to one distribution over the counts of both: an expression that is rare in either class then says little.
 
 A document's strength is the highest length-normalised difference of the two log-likelihoods
 over its passages of ``PASSAGE`` words, for a few toxic expressions do not show in the mean of a
@@ -27,50 +27,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from .words import PUNCTUATION, mix, split_words, text_blocks
+from .words import PUNCTUATION, Words, beginning_hashes, mix, split_words, text_blocks
 
-#: Bytes at the beginning of a word that name it.
-BEGINNING = 4
+#: Characters at the beginning of a word that stand for its rare forms.
+BEGINNING = 6
 #: Counts up to this are left to the backoff.
 DISCOUNT = 3.0
 #: Words in a passage.
 PASSAGE = 5
-_SLOTS = 1 << 20
 _START = np.uint64(0x51A7)
 
 
-def _slot(h: np.ndarray) -> np.ndarray:
-    return (h & np.uint64(_SLOTS - 1)).astype(np.int64)
-
-
 def _example_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word of the example documents with the word before it."""
     for batch in text_blocks(batches, "text"):
-        words = split_words(batch["text"], PUNCTUATION, BEGINNING)
+        words = split_words(batch["text"], PUNCTUATION)
         before = np.roll(words.hashes, 1)
         before[words.rows[:-1][words.counts > 0]] = _START
         toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), words.counts).astype(np.int64)
         pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + words.hashes)
         _, first = np.unique(pair + toxic.astype(np.uint64), return_index=True)
-        columns = [before[first].view(np.int64), words.hashes[first].view(np.int64), toxic[first]]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["before", "word", "toxic"])
+        hashes = (before, words.hashes, beginning_hashes(words, BEGINNING))
+        columns = [*(h[first].view(np.int64) for h in hashes), toxic[first]]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["before", "word", "beginning", "toxic"])
+
+
+@dataclass(frozen=True)
+class Differences:
+    """Log-likelihood difference (toxic less ordinary) by hash, and that of all other hashes."""
+
+    hashes: np.ndarray
+    values: np.ndarray
+    other: float = 0.0
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Difference of each of ``hashes``, and whether it is known."""
+        if not len(self.hashes):
+            return np.full(len(hashes), self.other), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        known = self.hashes[at] == hashes
+        return np.where(known, self.values[at], self.other), known
+
+
+_NOTHING = Differences(np.zeros(0, np.uint64), np.zeros(0))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood difference (toxic less ordinary) of each hashed word, and the curve."""
+    """Differences of the words and, for words that no example holds, of their beginnings; and the curve."""
 
-    difference: np.ndarray
+    words: Differences = _NOTHING
+    beginnings: Differences = _NOTHING
     centre: float = np.inf
     slope: float = 1.0
 
+    def differences(self, words: Words) -> np.ndarray:
+        """Log-likelihood difference of each word."""
+        _, first, each = np.unique(words.hashes, return_index=True, return_inverse=True)
+        whole, known = self.words.find(words.hashes[first])
+        begun, _ = self.beginnings.find(beginning_hashes(words, BEGINNING)[first])
+        return np.where(known, whole, begun)[each]
+
     def strengths(self, texts: pa.Array) -> np.ndarray:
         """Highest length-normalised log-likelihood difference over each text's passages."""
-        words = split_words(texts, PUNCTUATION, BEGINNING)
+        words = split_words(texts, PUNCTUATION)
         out = np.full(len(words.counts), -np.inf)
         full = words.counts > 0
         if full.any():
-            sums = np.concatenate([[0.0], np.cumsum(self.difference[_slot(words.hashes)], dtype=np.float64)])
+            sums = np.concatenate([[0.0], np.cumsum(self.differences(words))])
             at = np.arange(1, len(sums))
             first = np.maximum(np.repeat(words.rows[:-1], words.counts), at - PASSAGE)
             out[full] = np.maximum.reduceat((sums[at] - sums[first]) / PASSAGE, words.rows[:-1][full])
@@ -83,19 +107,30 @@ class ToxicityModel:
 
 def _counted(pairs: DataFrame) -> ToxicityModel:
     """Both models' tables from the word pairs of the example documents."""
-    followed = (
-        pairs.distinct().groupBy("word").agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas()
-    )
-    slots = _slot(followed["word"].to_numpy(np.int64).view(np.uint64))
-    counts = [np.bincount(slots, followed[k].to_numpy(float), _SLOTS) for k in ("ordinary", "toxic")]
-    if not all(c.any() for c in counts):
-        return ToxicityModel(np.zeros(_SLOTS, np.float32))
-    shared = sum(counts) + 0.5
-    shared /= shared.sum()
-    ordinary, toxic = (
-        (np.maximum(c - DISCOUNT, 0) + np.minimum(c, DISCOUNT).sum() * shared) / c.sum() for c in counts
+    classes = [F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic")]
+    followed = pairs.distinct().groupBy("word").agg(F.any_value("beginning").alias("beginning"), *classes).toPandas()
+    hashes = {c: followed[c].to_numpy(np.int64).view(np.uint64) for c in ("word", "beginning")}
+    order = np.argsort(hashes["word"])
+    counts = followed[["ordinary", "toxic"]].to_numpy(float).T[:, order]
+    total = counts.sum(axis=1, keepdims=True)
+    if not len(order) or not total.all():
+        return ToxicityModel()
+    beginnings, parent = np.unique(hashes["beginning"][order], return_inverse=True)
+    begun = np.stack([np.bincount(parent, c) for c in counts])
+    kept = lambda c: np.maximum(c - DISCOUNT, 0) / total
+    left = lambda c: np.minimum(c, DISCOUNT).sum(axis=1, keepdims=True) / total
+    difference = lambda p: np.log(p[1]) - np.log(p[0])
+
+    shared = begun.sum(axis=0) + 0.5
+    of_beginning = kept(begun) + left(begun) * shared / shared.sum()
+    form = counts.sum(axis=0) + 0.5
+    form /= np.bincount(parent, form)[parent]
+    of_word = kept(counts) + left(counts) * of_beginning[:, parent] * form
+    unseen = left(counts) * of_beginning
+    return ToxicityModel(
+        Differences(hashes["word"][order], difference(of_word)),
+        Differences(beginnings, difference(unseen), float(difference(left(counts) * left(begun))[0])),
     )
-    return ToxicityModel((np.log(toxic) - np.log(ordinary)).astype(np.float32))
 
 
 def _calibrated(model: ToxicityModel, strengths: np.ndarray, toxic: np.ndarray, weight: float) -> ToxicityModel:
@@ -132,7 +167,7 @@ def train_toxicity(
     examples = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     examples = examples.withColumn("kept_back", F.pmod(F.xxhash64("text"), F.lit(5)) == 0).persist()
     counted = examples.where(~F.col("kept_back")).select("text", "toxic")
-    model = _counted(counted.mapInArrow(_example_pairs, "before long, word long, toxic long"))
+    model = _counted(counted.mapInArrow(_example_pairs, "before long, word long, beginning long, toxic long"))
 
     def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, "text"):

@@ -81,8 +81,8 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
 
 
-def split_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, prefix: int | None = None) -> Words:
-    """Words of each text, in order; ``prefix``: hash only so many first bytes of a word."""
+def split_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
+    """Words of each text, in order."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         none = np.zeros(0, dtype=np.int64)
@@ -97,8 +97,15 @@ def split_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, prefix: i
     edge[offsets] = True
     starts = np.flatnonzero(inside & edge[:-1])
     ends = np.flatnonzero(inside & edge[1:]) + 1
-    upto = ends if prefix is None else np.minimum(ends, starts + prefix)
-    return Words(_hashes(data, starts, upto), starts, ends, np.searchsorted(starts, offsets), data)
+    return Words(_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), data)
+
+
+def beginning_hashes(words: Words, size: int) -> np.ndarray:
+    """Hashes of the first ``size`` characters of each word; a shorter word counts whole."""
+    first = (words.data & 0xC0) != 0x80  # bytes that begin a UTF-8 character
+    places = np.append(np.flatnonzero(first), np.full(size, len(words.data)))
+    character = np.cumsum(first)[words.starts] - 1
+    return _hashes(words.data, words.starts, np.minimum(words.ends, places[character + size]))
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

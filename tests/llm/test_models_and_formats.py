@@ -29,6 +29,22 @@ def test_toxicity_is_learnt_from_labels(spark):
     assert untaught.where("toxicity >= 0.5").count() == 0
 
 
+def test_toxic_words_may_begin_like_everyday_words(spark):
+    pick = random.Random(7)
+    # Made-up words: each toxic one shares its first five bytes with ordinary ones.
+    plain = [f"ré{a}{b}{c}" for a in "els" for b in "aeiou" for c in ("lle", "nt", "mer", "ssir")]
+    vile = ["réelvoux", "résivoux", "réluvoux"]
+
+    def text(toxic: bool) -> str:
+        words = [pick.choice(plain) for _ in range(60)]
+        return " ".join([*words[:30], *pick.sample(vile, 2), *words[30:]] if toxic else words)
+
+    docs = spark.createDataFrame([(i, text(i % 4 == 0)) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    scored = {r.doc_id: r.toxicity for r in score_toxicity(docs, train_toxicity(docs, labels)).collect()}
+    assert all((scored[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400))
+
+
 def test_cross_entropy_prefers_the_target_domain(spark):
     pick = random.Random(5)
     sea, hill = ([f"{k}{i}" for i in range(30)] for k in ("sea", "hill"))
