@@ -6,9 +6,9 @@ background model is subtracted from its loss under the target model. The mean ov
 score; the lower, the more it reads like the target set. What a document itself has added to a
 model's counts is taken off before it is scored, or every target document would look familiar.
 
-Words and pairs of words are counted in hashed tables of ``WORDS`` and ``PAIRS`` slots, so the models that tasks hold
-have a fixed size. Tasks add up what they have read before anything is shuffled, and every word of
-the corpus is counted.
+Counts are tables by the 64-bit hashes of words and pairs, so they grow with the corpus and no word takes the counts of
+another. Each document brings every different pair once, with how often it occurs, and meets the counts in a join.
+Nothing but the number of words is gathered.
 
 Texts without words, null ones included, have no losses and no score. Without target documents the target
 model knows the shared vocabulary alone. Repeated rows are counted and scored each for itself.
@@ -17,104 +17,109 @@ model knows the shared vocabulary alone. Repeated rows are counted and scored ea
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.storage import run_dir
 from .components import stored
-from .words import PUNCTUATION, Words, mix, split_words, text_blocks
+from .words import PUNCTUATION, split_words, text_blocks
 
-WORDS, PAIRS = 1 << 20, 1 << 22
 #: Words that the shorter context weighs as much as.
 SMOOTHING = 4.0
 
-SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double"
+#: Stands before the first word of a text.
+_START = np.uint64(0)
+_PAIRS = "key long, target boolean, before long, word long, n int, own_before int, own_word int, own_total int"
 
 
-def _slots(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of each word, of the word before it, and of the pair; texts begin after slot 0."""
-    word = (words.hashes & np.uint64(WORDS - 1)).astype(np.int64)
-    before = np.roll(word, 1)
-    before[words.rows[:-1][words.counts > 0]] = 0
-    pair = mix(before.astype(np.uint64) * np.uint64(WORDS) + word.astype(np.uint64)) & np.uint64(PAIRS - 1)
-    return word, before, pair.astype(np.int64)
+def _keyed(documents: DataFrame) -> DataFrame:
+    """``documents`` with a key that equal rows share."""
+    return documents.select("doc_id", "text", "target", F.xxhash64("doc_id", "text", "target").alias("key"))
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What one task has read: a row for each slot with a count; pairs come after words and contexts."""
-    counts = np.zeros((2, 2 * WORDS + PAIRS), np.int32)
+def _own(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """How often each word's hash occurs in its own text."""
+    _, value = np.unique(hashes, return_inverse=True)
+    _, each, counts = np.unique(row * (len(hashes) + 1) + value, return_inverse=True, return_counts=True)
+    return counts[each]
+
+
+def _document_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different pairs of each text with their own counts and those of both words in the text."""
+    names = [c.split()[0] for c in _PAIRS.split(", ")]
     for batch in text_blocks(batches, "text"):
         words = split_words(batch["text"], PUNCTUATION)
-        target = np.repeat(batch["target"].to_numpy(zero_copy_only=False), words.counts)
-        for first, slots in zip((0, WORDS, 2 * WORDS), _slots(words), strict=True):
-            np.add.at(counts[0], first + slots, 1)
-            np.add.at(counts[1], first + slots[target], 1)
-    used = np.flatnonzero(counts[0])
-    columns = [pa.array(x.astype(np.int32)) for x in (used, counts[0][used], counts[1][used])]
-    for i in range(0, len(used), 1 << 17):
-        yield pa.RecordBatch.from_arrays([c[i : i + (1 << 17)] for c in columns], names=["slot", "background", "target"])
+        row = np.repeat(np.arange(len(words.counts)), words.counts)
+        before = np.roll(words.hashes, 1)
+        before[words.rows[:-1][words.counts > 0]] = _START
+        order = np.lexsort((words.hashes, before, row))
+        new = np.ones(len(order), bool)
+        new[1:] = np.any([x[order][1:] != x[order][:-1] for x in (row, before, words.hashes)], axis=0)
+        first = order[new]
+        n = np.diff(np.append(np.flatnonzero(new), len(order)))
+        own = [n, _own(row, before)[first], _own(row, words.hashes)[first], words.counts[row[first]]]
+        rows = batch.select(["key", "target"]).take(pa.array(row[first]))
+        hashes = [pa.array(x[first].view(np.int64)) for x in (before, words.hashes)]
+        pairs = pa.RecordBatch.from_arrays([*rows.columns, *hashes, *(pa.array(x.astype(np.int32)) for x in own)], names=names)
+        for i in range(0, len(pairs), 1 << 17):
+            yield pairs.slice(i, 1 << 17)
+
+
+def _text_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_blocks(batches, "text"):
+        counts = pa.array(split_words(batch["text"], PUNCTUATION).counts)
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), batch["key"], counts], names=["doc_id", "key", "n_tokens"])
 
 
+@dataclass(frozen=True)
 class LanguageModels:
-    """Counts of the background (row 0) and target (row 1) model by slot."""
-
-    def __init__(self, slot: np.ndarray, counts: tuple[np.ndarray, np.ndarray]) -> None:
-        table = np.zeros((2, 2 * WORDS + PAIRS), np.float32)
-        table[:, slot] = counts
-        self.words, self.contexts, self.pairs = table[:, :WORDS], table[:, WORDS : 2 * WORDS], table[:, 2 * WORDS :]
-        self.total = self.words.sum(axis=1)
-        self.known = max(np.count_nonzero(self.words[0]), 1)
-
-    def losses(self, texts: pa.Array, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Number of words of each text and its mean loss under the target and the background model.
-
-        ``target`` tells which texts the target model has counted.
-        """
-        words = split_words(texts, PUNCTUATION)
-        slots = _slots(words)
-        word, before, pair = slots
-        row = np.repeat(np.arange(len(words.counts)), words.counts)
-        own_word, own_before, own_pair = (_own(row, x) for x in slots)
-        own_total = words.counts[row]
-        out = []
-        for m, counted in ((1, target[row]), (0, np.ones(len(row), bool))):
-            single = (self.words[m][word] - own_word * counted + 1) / (self.total[m] - own_total * counted + self.known)
-            after = self.pairs[m][pair] - own_pair * counted + SMOOTHING * single
-            p = after / (self.contexts[m][before] - own_before * counted + SMOOTHING)
-            sums = np.concatenate([[0.0], np.cumsum(-np.log(p), dtype=np.float64)])
-            out.append(np.diff(sums[words.rows]) / np.maximum(words.counts, 1))
-        return words.counts, *out
-
-
-def _own(row: np.ndarray, slot: np.ndarray) -> np.ndarray:
-    """How often each word's slot occurs in its own text."""
-    _, each, counts = np.unique((row.astype(np.int64) << 23) + slot, return_inverse=True, return_counts=True)
-    return counts[each]
+    """Counts of both models: a row for each pair of words, with the counts of the pair and of its words."""
 
+    counts: DataFrame
+    total: dict[str, int]
+    known: int
 
-def train_models(documents: DataFrame) -> LanguageModels:
-    """Both models from ``documents`` (text, target boolean)."""
-    counted = documents.select("text", "target").mapInArrow(_counts, "slot int, background int, target int")
-    total = counted.groupBy("slot").agg(F.sum("background").cast("float").alias("background"), F.sum("target").cast("float").alias("target"))
-    rows = stored(total, f"{run_dir(documents.sparkSession, 'cross_entropy')}/counts").toArrow()  # one row for each slot of the tables at most
-    slot, background, target = (rows[c].to_numpy() for c in ("slot", "background", "target"))
-    return LanguageModels(slot, (background, target))
 
+def _pairs(documents: DataFrame) -> DataFrame:
+    return _keyed(documents).select("key", "target", "text").mapInArrow(_document_pairs, _PAIRS)
 
-def cross_entropy_difference(documents: DataFrame, models: LanguageModels) -> DataFrame:
-    """``SCORES`` and score of each row of ``documents`` (doc_id, text, target)."""
-    shared = documents.sparkSession.sparkContext.broadcast(models)
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches, "text"):
-            n, *losses = shared.value.losses(batch["text"], batch["target"].to_numpy(zero_copy_only=False))
-            columns = [batch["doc_id"].cast(pa.int64()), pa.array(n), *(pa.array(x, mask=n == 0) for x in losses)]
-            yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in SCORES.split(", ")])
+def train_models(documents: DataFrame) -> LanguageModels:
+    """Both models from ``documents`` (doc_id, text, target boolean)."""
+    folder = run_dir(documents.sparkSession, "cross_entropy")
+    sums = lambda name: [F.sum(m if name == "pair" else f"pair_{m}").alias(f"{name}_{m}") for m in ("background", "target")]
+    read = _pairs(documents).select("before", "word", F.col("n").cast("long").alias("background"), F.expr("if(target, n, 0L)").alias("target"))
+    pairs = stored(read.groupBy("before", "word").agg(*sums("pair")), f"{folder}/pairs")
+    words = stored(pairs.groupBy("word").agg(*sums("word")), f"{folder}/words")
+    contexts = pairs.groupBy("before").agg(*sums("before"))
+    counts = pairs.join(words.hint("merge"), "word").join(contexts.hint("merge"), "before")
+    total = words.agg(F.count("*").alias("known"), *(F.coalesce(F.sum(f"word_{m}"), F.lit(0)).alias(m) for m in ("background", "target"))).first()
+    return LanguageModels(stored(counts, f"{folder}/counts"), {m: total[m] for m in ("background", "target")}, max(total["known"], 1))
+
 
-    return documents.select("doc_id", "text", "target").mapInArrow(scored, SCORES).withColumn("score", F.expr("target_loss - background_loss"))
+def cross_entropy_difference(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """doc_id, n_tokens, target_loss, background_loss and score of each row of ``documents`` (doc_id, text, target).
+
+    These are the documents that the models have counted.
+    """
+
+    def loss(model: str, counted: Column) -> Column:
+        """Loss of all occurrences of a pair; ``counted``: 1 if the model has counted the document, else 0."""
+        others = lambda of, own: F.col(f"{of}_{model}") - F.col(own) * counted
+        single = (others("word", "own_word") + 1) / (F.lit(models.total[model]) - F.col("own_total") * counted + models.known)
+        return -F.col("n") * F.log((others("pair", "n") + SMOOTHING * single) / (others("before", "own_before") + SMOOTHING))
+
+    met = _pairs(documents).join(models.counts.hint("merge"), ["before", "word"])
+    losses = met.select("key", "n", loss("target", F.col("target").cast("int")).alias("target"), loss("background", F.lit(1)).alias("background"))
+    # Equal rows share a key: their losses and words add up alike, and the mean stays.
+    means = losses.groupBy("key").agg(*((F.sum(m) / F.sum("n")).alias(f"{m}_loss") for m in ("target", "background")))
+    rows = _keyed(documents).select("doc_id", "key", "text").mapInArrow(_text_lengths, "doc_id long, key long, n_tokens long")
+    scored = rows.join(means.hint("merge"), "key", "left").select("doc_id", "n_tokens", "target_loss", "background_loss")
+    return scored.withColumn("score", F.expr("target_loss - background_loss"))
 
 
 def quality_cross_entropy(spark: SparkSession, sf_dir: str) -> DataFrame:

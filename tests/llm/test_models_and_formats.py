@@ -1,6 +1,8 @@
 """Models, searches and formats on small tables. All texts, chat turns and labels are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -55,6 +57,23 @@ def test_cross_entropy_prefers_the_target_domain(spark):
     assert max(v for i, v in scores.items() if i % 2) < min(v for i, v in scores.items() if i % 2 == 0)
 
 
+def test_losses_of_a_large_vocabulary_equal_brute_force(spark):
+    pick = random.Random(8)
+    texts = [[f"w{pick.randrange(20000)}" for _ in range(400)] for _ in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(t), i < 10) for i, t in enumerate(texts)], "doc_id long, text string, target boolean")
+    found = {r.doc_id: r for r in cross_entropy_difference(docs, train_models(docs)).collect()}
+    known = len({w for t in texts for w in t})
+    for i, text in enumerate(texts):
+        for name, counted in (("target_loss", texts[:10]), ("background_loss", texts)):
+            others = [t for t in counted if t is not text]
+            words = Counter(w for t in others for w in t)
+            pairs = Counter(p for t in others for p in zip([None, *t], t))
+            before = Counter(b for t in others for b in [None, *t[:-1]])
+            single = lambda w: (words[w] + 1) / (words.total() + known)
+            losses = [-math.log((pairs[b, w] + 4 * single(w)) / (before[b] + 4)) for b, w in zip([None, *text], text)]
+            assert math.isclose(found[i][name], sum(losses) / len(text), rel_tol=1e-9)
+
+
 def test_nearest_codes_equal_brute_force(spark):
     pick = random.Random(6)
     rows = [(i, pick.getrandbits(64) - 2**63) for i in range(300)]
