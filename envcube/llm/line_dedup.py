@@ -12,7 +12,8 @@ An exact set-similarity join over the distinct words of each line, in DataFrame
 
 Lines come in the order of doc_id, null first, and of their place in the text. A line goes if an earlier one of
 Jaccard similarity ``SIMILARITY`` or more exists, whether that one stays or not. Words
-stand between blanks, without regard to case; lines of fewer than ``LEAST_WORDS`` stay. Null texts stay null. Rows that agree in doc_id and text count as one row and come
+stand between white space, without regard to case. A line of fewer than ``LEAST_WORDS`` words, or in a script without
+blanks, goes if an earlier one is exactly the same; lines without words stay. Null texts stay null. Rows that agree in doc_id and text count as one row and come
 out alike. An empty table stays empty.
 """
 
@@ -29,15 +30,27 @@ LEAST_WORDS = 5
 #: Hashed words share so many counters; a collision makes a word look more frequent and no more.
 _COUNTERS = 1 << 16
 _WORD_BITS = 43
+_SPACES = r"\s\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), " "), "")
+    return F.array_remove(F.split(F.lower(line), f"[{_SPACES}]+"), "")
 
 
 def _long(line: Column) -> Column:
     """Whether a line has ``LEAST_WORDS`` words or more."""
-    return F.substring_index(F.trim(line), " ", LEAST_WORDS - 1) != F.trim(line)
+    return line.rlike(f"^[{_SPACES}]*+(?:[^{_SPACES}]++[{_SPACES}]++){{{LEAST_WORDS - 1}}}[^{_SPACES}]")
+
+
+def _blank(line: Column) -> Column:
+    return ~line.rlike(f"[^{_SPACES}]")
+
+
+def _first_short(lines: DataFrame) -> DataFrame:
+    """(key, line) of the first of all equal short lines."""
+    short = lines.where(~_long(F.col("text")) & ~_blank(F.col("text")))
+    first = short.groupBy(F.xxhash64("text").alias("same")).agg(F.min(F.struct("doc_id", "line", "key")).alias("at"))
+    return first.select("at.key", "at.line")
 
 
 def _magnitudes(lines: DataFrame) -> Column:
@@ -100,9 +113,10 @@ def _similar(pairs: DataFrame, distinct: DataFrame, lines: DataFrame) -> DataFra
 
 
 def kept_lines(documents: DataFrame) -> DataFrame:
-    """(key, kept): for each row of ``documents`` (key, doc_id, text) its long lines that stay, by place."""
+    """(key, kept): for each row of ``documents`` (key, doc_id, text) its lines with words that stay, by place."""
     folder = run_dir(documents.sparkSession, "line_dedup")
     lines = documents.select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    short = _first_short(lines)
     lines = lines.where(_long(F.col("text")))
     distinct = stored(_distinct_lines(lines, _magnitudes(lines)), f"{folder}/distinct")
 
@@ -131,7 +145,7 @@ def kept_lines(documents: DataFrame) -> DataFrame:
     open_pairs = stored(open_pairs, f"{folder}/open")
     matched = settled.unionByName(_similar(open_pairs, distinct, lines))
     stays = distinct.select("set", "at", "key").join(matched, "set", "left_anti")
-    return stays.groupBy("key").agg(F.collect_list("at.line").alias("kept"))
+    return stays.select("key", "at.line").unionByName(short).groupBy("key").agg(F.collect_list("line").alias("kept"))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -141,7 +155,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     kept = kept_lines(documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text"))
     both = keyed.join(kept.withColumnRenamed("key", "__key"), "__key", "left")
     lines = F.split("__row.text", "\n")
-    stays = lambda line, i: ~_long(line) | F.coalesce(F.array_contains("kept", i), F.lit(False))
+    stays = lambda line, i: _blank(line) | F.coalesce(F.array_contains("kept", i), F.lit(False))
     both = both.withColumn("__left", F.filter(lines, stays))
     text = F.array_join("__left", "\n")
     return both.select(

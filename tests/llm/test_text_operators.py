@@ -80,7 +80,7 @@ def test_components_of_a_long_chain_and_of_loops(spark):
     assert found == {**{i: 1 for i in range(1, 61)}, 100: 100, 150: 150, 200: 150}
 
 
-def test_repeated_lines_go_and_short_ones_stay(spark):
+def test_repeated_lines_go_and_first_ones_stay(spark):
     line = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty"
     close = line.replace("twenty", "twenty more")
     rows = [
@@ -96,13 +96,20 @@ def test_repeated_lines_go_and_short_ones_stay(spark):
     assert found == {
         None: (f"a b c d e f\n{line}", 0),
         1: ("short line", 1),
-        2: ("short line\nits own line of more than five words", 1),
+        2: ("its own line of more than five words", 2),
         3: ("", 1),
         4: (None, 0),
         5: ("", 0),
     }
 
 
+def test_words_of_lines_stand_between_any_white_space(spark):
+    tabbed = "\t".join(f"word{i}" for i in range(20))
+    rows = [(1, f"{tabbed}\n\n没有空格的一行文字"), (2, f"{tabbed}\tmore\n\n没有空格的一行文字\n \t"), (3, "Short\nshort\nShort")]
+    found = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "\n \t", 3: "Short\nshort"}
+
+
 def test_benchmark_passages_of_every_length(spark):
     item = prose(5, 14)
     rows = [
