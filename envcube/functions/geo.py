@@ -97,6 +97,59 @@ def with_laea_to_wgs84(df: DataFrame, x: str, y: str, lon: str = "lon", lat: str
     return df.drop(*t.values())
 
 
+def with_wgs84_to_laea(df: DataFrame, lon: str, lat: str, x: str = "x", y: str = "y") -> DataFrame:
+    """Degrees to metres of ellipsoidal Lambert azimuthal equal-area (EPSG:3035)."""
+    e2, e, qp, rq, beta1, d = _laea_constants()
+    s, turn = F.sin(F.radians(lat)), F.radians(F.col(lon) - LAEA_LON0)
+    q = (1 - e2) * (s / (1 - e2 * s * s) - (1 / (2 * e)) * F.log((1 - e * s) / (1 + e * s)))
+    df = df.withColumns({"__beta": F.asin(F.least(F.greatest(q / qp, F.lit(-1.0)), F.lit(1.0))), "__turn": turn})
+    sin_b, cos_b, cos_t = F.sin("__beta"), F.cos("__beta"), F.cos("__turn")
+    df = df.withColumn("__b", rq * F.sqrt(2 / (1 + math.sin(beta1) * sin_b + math.cos(beta1) * cos_b * cos_t)))
+    east = LAEA_FE + F.col("__b") * d * cos_b * F.sin("__turn")
+    north = LAEA_FN + F.col("__b") / d * (math.cos(beta1) * sin_b - math.sin(beta1) * cos_b * cos_t)
+    return df.withColumns({x: east, y: north}).drop("__beta", "__turn", "__b")
+
+
+# EPSG:2180 (ETRS89 / Poland CS92), a transverse Mercator projection on the GRS80 ellipsoid:
+# central meridian, its scale, false easting and northing.
+PL92_LON0 = 19.0
+PL92_SCALE = 0.9993
+PL92_FE = 500_000.0
+PL92_FN = -5_300_000.0
+
+
+def with_pl92_to_wgs84(df: DataFrame, easting: str, northing: str, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+    """Metres of EPSG:2180 to degrees, by the series in the third flattening up to its fourth power.
+
+    Within the zone the error stays far below a millimetre. Null coordinates give null degrees.
+    """
+    f = 1 / LAEA_INV_F
+    n = f / (2 - f)
+    radius = LAEA_A / (1 + n) * (1 + n**2 / 4 + n**4 / 64) * PL92_SCALE
+    to_sphere = (
+        n / 2 - 2 * n**2 / 3 + 37 * n**3 / 96 - n**4 / 360,
+        n**2 / 48 + n**3 / 15 - 437 * n**4 / 1440,
+        17 * n**3 / 480 - 37 * n**4 / 840,
+        4397 * n**4 / 161280,
+    )
+    to_latitude = (
+        2 * n - 2 * n**2 / 3 - 2 * n**3 + 116 * n**4 / 45,
+        7 * n**2 / 3 - 8 * n**3 / 5 - 227 * n**4 / 45,
+        56 * n**3 / 15 - 136 * n**4 / 35,
+        4279 * n**4 / 630,
+    )
+    df = df.withColumns({"__u": (F.col(northing) - PL92_FN) / radius, "__v": (F.col(easting) - PL92_FE) / radius})
+    u, v = F.col("__u"), F.col("__v")
+    waves = list(enumerate(to_sphere, 1))
+    straight_u = u - sum(c * F.sin(2 * j * u) * F.cosh(2 * j * v) for j, c in waves)
+    straight_v = v - sum(c * F.cos(2 * j * u) * F.sinh(2 * j * v) for j, c in waves)
+    df = df.withColumns({"__u": straight_u, "__v": straight_v})
+    df = df.withColumn("__chi", F.asin(F.sin("__u") / F.cosh("__v")))
+    phi = F.col("__chi") + sum(c * F.sin(2 * j * F.col("__chi")) for j, c in enumerate(to_latitude, 1))
+    turn = F.atan2(F.sinh("__v"), F.cos("__u"))
+    return df.withColumns({lat: F.degrees(phi), lon: F.degrees(turn) + PL92_LON0}).drop("__u", "__v", "__chi")
+
+
 def closed_ring(ring: Column) -> Column:
     """Ring with its first point appended when the last point differs."""
     first, last = F.element_at(ring, 1), F.element_at(ring, -1)

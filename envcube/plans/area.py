@@ -9,7 +9,6 @@ normaliser fails is reported in the metadata table instead of silently missing.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,26 +16,23 @@ from pyspark.sql import functions as F
 from envcube.operators import combine, fill, interpolate
 from envcube.operators.cover import target_grid
 from envcube.plans import catalog as cat
+from envcube.plans.registry import LONG, Reader, SourceRegistry
 from envcube.plans.request import Box, Request
 from envcube.sources import farm, rasters, reanalysis
 from envcube.sources import station_readings as sr
 from envcube.sources import water_quality as wq
 from envcube.sources.tables import Tables
 
-Normaliser = Callable[[Tables, Request], DataFrame]
 
-LONG = ["source", "parameter", "cell_id", "day", "value"]
-
-
-def _station(fn) -> Normaliser:
+def _station(fn) -> Reader:
     return lambda t, req: fn(t.readings, t.stations, req)
 
 
-def _water(fn) -> Normaliser:
+def _water(fn) -> Reader:
     return lambda t, req: fn(t.water_samples, t.code_map, req)
 
 
-def _raster_layer(layer: str) -> Normaliser:
+def _raster_layer(layer: str) -> Reader:
     def run(t: Tables, req: Request) -> DataFrame:
         return rasters.normalize_raster_layer(t.tiles, t.pixels, req, layer)
 
@@ -44,7 +40,7 @@ def _raster_layer(layer: str) -> Normaliser:
 
 
 #: Normaliser of every catalog source that lands cell-keyed data.
-NORMALISERS: dict[str, Normaliser] = {
+NORMALISERS: dict[str, Reader] = {
     "climate_daily": _station(sr.normalize_climate_daily),
     "alpine_daily": _station(sr.normalize_alpine_daily),
     "synop_daily": _station(sr.normalize_synop_daily),
@@ -104,12 +100,14 @@ def stage_readings(t: Tables, req: Request, kept: list[str], path: str) -> Table
     return staged
 
 
-def per_source_results(t: Tables, req: Request, kept: list[str]) -> tuple[DataFrame | None, dict[str, str]]:
+def per_source_results(
+    t: Tables, req: Request, kept: list[str], added: SourceRegistry
+) -> tuple[DataFrame | None, dict[str, str]]:
     """Union of the long results of the kept sources, and the status of each source."""
     status: dict[str, str] = {}
     parts = []
     for source in kept:
-        fn = NORMALISERS.get(source)
+        fn = added.reader(source) if source in added else NORMALISERS.get(source)
         if fn is None:
             status[source] = NOT_CELL_KEYED.get(source, "no normaliser")
             continue
@@ -127,19 +125,22 @@ def per_source_results(t: Tables, req: Request, kept: list[str]) -> tuple[DataFr
     return out, status
 
 
-def area_request_cube(spark: SparkSession, base: str, req: Request, out_dir: str) -> DataFrame:
+def area_request_cube(
+    spark: SparkSession, base: str, req: Request, out_dir: str, added: SourceRegistry | None = None
+) -> DataFrame:
     """Answer a request: write the long cube (Parquet, partitioned by parameter) and metadata JSON.
 
-    Returns the combined cube read back from storage.
+    Sources in ``added`` take part like those of the catalog. Returns the combined cube read back
+    from storage.
     """
-    t = Tables(spark, base)
+    t, added = Tables(spark, base), added or SourceRegistry()
     box = request_box(spark, t.countries, req)
     req = req.with_(box=box)
-    kept_df = cat.prune_sources(t.catalog, req)
+    kept_df = cat.prune_sources(added.extended(t.catalog), req)
     # The kept list is at most the catalog size (a few dozen sources).
     kept = [r.source for r in kept_df.select("source").collect()]
     t = stage_readings(t, req, kept, f"{out_dir}/readings")
-    per_source, status = per_source_results(t, req, kept)
+    per_source, status = per_source_results(t, req, kept, added)
     if per_source is None:
         per_source = spark.createDataFrame([], "source string, parameter string, cell_id bigint, day date, value double")
     per_source_path = f"{out_dir}/per_source"
@@ -158,6 +159,24 @@ def area_request_cube(spark: SparkSession, base: str, req: Request, out_dir: str
     return spark.read.parquet(cube_path).select("parameter", "cell_id", "day", "value")
 
 
+def station_request(t: Tables, req: Request, added: SourceRegistry, out_dir: str) -> DataFrame:
+    """Combined cube of the station readings and of the added sources that the request meets.
+
+    The rows of each source and the metadata (one JSON row per source) are written under ``out_dir``.
+    """
+    # A row for each source, so few that they pass through the driver.
+    served = [r.source for r in cat.prune_sources(added.extended(t.catalog), req).select("source").collect() if r.source in added]
+    per_source = sr.station_cell_day_mean(t.readings, t.stations, t.code_map, req).select(*LONG)
+    for source in served:
+        own = added.reader(source)(t, req).withColumn("source", F.lit(source))
+        per_source = per_source.unionByName(own.select(*LONG))
+    per_source.write.parquet(f"{out_dir}/per_source")
+    stored = t.spark.read.schema(per_source.schema).parquet(f"{out_dir}/per_source")
+    listed = stored.select("source").union(t.spark.createDataFrame([(s,) for s in served], "source string")).distinct()
+    cat.source_metadata(stored, listed, req.level).write.json(f"{out_dir}/metadata")
+    return combine.combine_sources(stored)
+
+
 def area_request_interpolated(spark: SparkSession, base: str, req: Request, out_dir: str, method: str = "nearest") -> DataFrame:
     """Area request whose combined cube is gap-filled per cell and interpolated onto the box grid."""
     cube = area_request_cube(spark, base, req, out_dir)

@@ -52,6 +52,13 @@ def country_request_box(countries: DataFrame, codes) -> DataFrame:
     )
 
 
+def country_cells(countries: DataFrame, codes, level: int) -> DataFrame:
+    """``cell_id`` of all cells that meet the union box of the listed countries; none without a box."""
+    box = country_request_box(countries, codes).where("north is not null")
+    names = {"north": "n", "south": "s", "east": "e", "west": "w"}
+    return cover_boxes(box.select(F.lit("box").alias("key"), *(F.col(c).alias(a) for c, a in names.items())), level).select("cell_id")
+
+
 def source_boxes(catalog: DataFrame, box: Box) -> DataFrame:
     """``key`` (= source), ``n, s, e, w``: each enabled source's box clipped to the request box.
 

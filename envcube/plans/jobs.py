@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from envcube.operators import combine, cover, fill, ingest, interpolate, mapdata, quality, reshape
-from envcube.plans import area, catalog, storage
+from envcube.plans import area, catalog, registry, storage
 from envcube.plans import request as rq
 from envcube.sources import farm, html, hydrometry, rasters, reanalysis, surveys
 from envcube.sources import station_readings as sr
@@ -25,6 +25,8 @@ from envcube.streaming import readings as readings_stream
 STATION_CELL_LEVEL = 10
 #: Level of the whole-layer zone map.
 ZONE_LEVEL = 8
+#: Pixel size of warped layers in degrees.
+WARP_STEP = 0.02
 #: Degree-gridded layer served by the generic raster job.
 RASTER_LAYER = "depth_grid"
 
@@ -50,10 +52,19 @@ def s2_cell_centre(spark: SparkSession, base: str) -> DataFrame:
 
 
 def s2_cell_vertices(spark: SparkSession, base: str) -> DataFrame:
+    """Corners of every station cell; the cells' polygons are written to a vector table."""
     cells = st.assign_cells(_t(spark, base).stations, STATION_CELL_LEVEL)
+    st.cell_polygons_wkt(cells, STATION_CELL_LEVEL).write.parquet(storage.run_dir(spark, "station_cell_polygons"))
     return st.cell_vertices(cells, STATION_CELL_LEVEL)
 
 
+def export_request_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Every cell that meets the box of the area countries, written as polygons and read back."""
+    path = storage.run_dir(spark, "request_grid")
+    st.cell_grid(catalog.country_cells(_t(spark, base).countries, rq.AREA_COUNTRIES, COVER_LEVEL), COVER_LEVEL).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def active_stations(spark: SparkSession, base: str) -> DataFrame:
     return st.active_stations(_t(spark, base).stations, rq.STATIONS.date_from, rq.STATIONS.date_to, 200)
 
@@ -237,6 +248,11 @@ def env_zone_mode_per_cell(spark: SparkSession, base: str) -> DataFrame:
     return rasters.env_zone_mode_per_cell(t.tiles, t.pixels, ZONE_LEVEL)
 
 
+def warp_zones_to_degrees(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rasters.warp_to_degrees(t.tiles, t.pixels, "env_zones", rq.RASTER.box, WARP_STEP)
+
+
 # --- farm polygons ------------------------------------------------------------------
 
 
@@ -411,6 +427,10 @@ def normalize_soil_survey(spark: SparkSession, base: str) -> DataFrame:
     return surveys.normalize_soil_survey(_t(spark, base).soil_samples, rq.SOIL)
 
 
+def normalize_projected_gw(spark: SparkSession, base: str) -> DataFrame:
+    return surveys.normalize_projected_gw(_t(spark, base).gw_quality_points, rq.GROUNDWATER)
+
+
 def normalize_conductivity(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return rasters.normalize_conductivity(t.tiles, t.pixels, rq.RASTER)
@@ -489,5 +509,13 @@ def area_request_cube(spark: SparkSession, base: str) -> DataFrame:
     return area.area_request_cube(spark, base, rq.AREA, storage.run_dir(spark, "area_request_cube"))
 
 
+def request_with_added_source(spark: SparkSession, base: str) -> DataFrame:
+    """A station request in which the gridded vegetation product, added for it, serves potential evaporation."""
+    added = registry.SourceRegistry()
+    vegetation = lambda t, req: surveys.normalize_vegetation(t.vegetation, req)
+    added.register(registry.AddedSource("vegetation", ("potential evaporation",), rq.VEGETATION.box, "2022-01-01", vegetation, spatial_type=2))
+    return area.station_request(_t(spark, base), rq.ADDED, added, storage.run_dir(spark, "request_with_added_source"))
+
+
 def area_request_interpolated(spark: SparkSession, base: str) -> DataFrame:
     return area.area_request_interpolated(spark, base, rq.INTERP, storage.run_dir(spark, "area_request_interpolated"))

@@ -559,13 +559,22 @@ SELECT CASE WHEN code LIKE 'OPR%' THEN 'structure' ELSE 'point' END AS kind, cel
        sum(volume_m3) AS volume_m3, count(DISTINCT code) AS n_entities
 FROM c WHERE code LIKE 'OPR%' OR code LIKE 'PTP%' GROUP BY ALL"""
 
-NORMALIZE_VEGETATION_SQL = f"""WITH pts AS (
+
+
+def _vegetation_sql(req: rq.Request) -> str:
+    return f"""WITH pts AS (
     SELECT day, potential_et, CAST(latitude AS DOUBLE) AS lat, CAST(longitude AS DOUBLE) AS lon FROM vegetation
-    WHERE {_in_box_f32(rq.VEGETATION)} AND potential_et IS NOT NULL AND NOT isnan(potential_et)
-      AND day BETWEEN DATE '{rq.VEGETATION.date_from}' AND DATE '{rq.VEGETATION.date_to}' AND day(day) IN (1, 11, 21)
-), {cell_ctes("c", "pts", rq.VEGETATION.level)}
+    WHERE {_in_box_f32(req)} AND potential_et IS NOT NULL AND NOT isnan(potential_et)
+      AND day BETWEEN DATE '{req.date_from}' AND DATE '{req.date_to}' AND day(day) IN (1, 11, 21)
+), {cell_ctes("c", "pts", req.level)}
 SELECT 'Potential Evaporation [m]' AS parameter, cell_id, day, avg(potential_et) AS value FROM c GROUP BY ALL"""
 
+
+NORMALIZE_VEGETATION_SQL = _vegetation_sql(rq.VEGETATION)
+
+#: No station network reports potential evaporation, so the parameters of both parts differ.
+REQUEST_WITH_ADDED_SOURCE_SQL = f"{COMBINE_SOURCES_SQL} UNION ALL SELECT * FROM ({_vegetation_sql(rq.ADDED)})"
+
 #: The request starts in a survey year, so that survey and the one before it count.
 NORMALIZE_SOIL_SURVEY_SQL = f"""WITH pts AS (
     SELECT parameter, coalesce(try_cast(replace(trim(y2015), ',', '.') AS DOUBLE), 0) AS a,
@@ -666,4 +675,5 @@ REFERENCE_SQL = {
     "station_day_sum_mean": STATION_DAY_SUM_MEAN_SQL,
     "distinct_tuple_mean": DISTINCT_TUPLE_MEAN_SQL,
     "select_stations": SELECT_STATIONS_SQL,
+    "request_with_added_source": REQUEST_WITH_ADDED_SOURCE_SQL,
 }

@@ -166,6 +166,21 @@ SOIL = Request(box=Box(55.0, 49.0, 24.5, 14.0), date_from="2020-03-01", date_to=
 #: Vegetation product over Europe in one year.
 VEGETATION = RASTER.with_(date_to="2023-12-31", level=8)
 
+#: Groundwater points of Poland over the whole observation span.
+GROUNDWATER = Request(
+    box=Box(55.0, 49.0, 24.5, 14.0),
+    date_from="2022-01-01",
+    date_to="2024-12-31",
+    level=8,
+    factors=("groundwater quality", "groundwater quantity"),
+)
+
+#: Crop declarations of Poland over two years, the last of which ends early.
+CROPS = Request(box=Box(55.0, 49.0, 24.5, 14.0), date_from="2022-11-01", date_to="2023-03-31", level=8)
+
+#: Station networks with a factor that only an added source serves.
+ADDED = STATIONS.with_(factors=(*STATIONS.factors, "potential evaporation"))
+
 #: Countries of a whole-area request.
 AREA_COUNTRIES = ("DE", "PL", "CZ", "AT", "FR", "IE", "XK")
 

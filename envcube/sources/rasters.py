@@ -7,13 +7,15 @@ request days happens only after aggregation, on the (small) per-cell result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envcube.functions.common import in_box_f32
-from envcube.functions.geo import with_laea_to_wgs84
+from envcube.functions.geo import with_laea_to_wgs84, with_wgs84_to_laea
 from envcube.operators.joins import bounded_broadcast
-from envcube.plans.request import Request
+from envcube.plans.request import Box, Request
 from envcube.sources.stations import with_point_cell
 
 WGS84 = 4326
@@ -123,3 +125,79 @@ def env_zone_mode_per_cell(tiles: DataFrame, pixels: DataFrame, level: int) -> D
 def downsample_pixels(pixels: DataFrame, k: int) -> DataFrame:
     """Every ``k``-th pixel row and column of each tile (preview layers)."""
     return pixels.where((F.col("pixel_row") % k == 0) & (F.col("pixel_col") % k == 0))
+
+
+#: Target pixels on each side of the blocks that are matched with tiles first.
+_BLOCK = 32
+#: No degree of latitude or longitude is longer (metres).
+_DEGREE_M = 111_700
+
+
+def _raster_size(box: Box, step: float) -> tuple[int, int]:
+    """Rows and columns of a degree raster whose pixels have their centre in the box."""
+
+    def count(side: float) -> int:
+        n = math.floor(side / step + 0.5)
+        return n - 1 if (n - 0.5) * step > side else n
+
+    return count(box.north - box.south), count(box.east - box.west)
+
+
+def _blocks_on_tiles(tiles: DataFrame, box: Box, step: float) -> DataFrame:
+    """Every block of target pixels (block_row, block_col) with each tile that it may touch.
+
+    Blocks and tiles meet in squares as wide as the largest tile and a block together. A block reaches
+    no farther from its centre than its own height, so no tile is missed.
+    """
+    rows, cols = (math.ceil(n / _BLOCK) for n in _raster_size(box, step))
+    reach = _BLOCK * step * _DEGREE_M
+    corners = [(F.col("width") * c, F.col("height") * r) for c in (0, 1) for r in (0, 1)]
+    xs = [F.col("x_origin") + c * F.col("x_step") + r * F.col("x_skew") for c, r in corners]
+    ys = [F.col("y_origin") + c * F.col("y_skew") + r * F.col("y_step") for c, r in corners]
+    ends = {"x0": F.least(*xs), "x1": F.greatest(*xs), "y0": F.least(*ys), "y1": F.greatest(*ys)}
+    tiles = tiles.withColumns({c: e + (reach if c[1] == "1" else -reach) for c, e in ends.items()})
+    side = tiles.agg(F.max(F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")))).first()[0] or 1.0
+    square = lambda c: F.floor(F.col(c) / side)
+    spread = tiles.withColumn("sx", F.explode(F.sequence(square("x0"), square("x1"))))
+    spread = spread.withColumn("sy", F.explode(F.sequence(square("y0"), square("y1"))))
+    blocks = tiles.sparkSession.range(rows * cols).select(
+        F.floor(F.col("id") / max(cols, 1)).cast("int").alias("block_row"), (F.col("id") % max(cols, 1)).cast("int").alias("block_col")
+    )
+    middle = lambda c: (F.col(c) + 0.5) * _BLOCK * step
+    blocks = blocks.withColumns({"lat": box.north - middle("block_row"), "lon": box.west + middle("block_col")})
+    blocks = with_wgs84_to_laea(blocks, "lon", "lat").drop("lat", "lon").withColumns({"sx": square("x"), "sy": square("y")})
+    near = F.col("x").between(F.col("x0"), F.col("x1")) & F.col("y").between(F.col("y0"), F.col("y1"))
+    return blocks.join(spread, ["sx", "sy"]).where(near).drop("x", "y", "x0", "x1", "y0", "y1", "sx", "sy")
+
+
+def _source_pixels(tiles: DataFrame, box: Box, step: float) -> DataFrame:
+    """Target pixels (row, col, lat, lon) with the tile_id, pixel_row and pixel_col that hold their centre."""
+    rows, cols = _raster_size(box, step)
+    within = F.sequence(F.lit(0), F.lit(_BLOCK - 1))
+    at = _blocks_on_tiles(tiles, box, step).withColumn("row", F.explode(within)).withColumn("col", F.explode(within))
+    at = at.withColumns({"row": F.col("block_row") * _BLOCK + F.col("row"), "col": F.col("block_col") * _BLOCK + F.col("col")})
+    at = at.where((F.col("row") < rows) & (F.col("col") < cols))
+    at = at.withColumns({"lat": box.north - (F.col("row") + 0.5) * step, "lon": box.west + (F.col("col") + 0.5) * step})
+    at = with_wgs84_to_laea(at, "lon", "lat")
+    dx, dy = F.col("x") - F.col("x_origin"), F.col("y") - F.col("y_origin")
+    area = F.col("x_step") * F.col("y_step") - F.col("x_skew") * F.col("y_skew")
+    across, down = (dx * F.col("y_step") - dy * F.col("x_skew")) / area, (dy * F.col("x_step") - dx * F.col("y_skew")) / area
+    at = at.withColumns({"pixel_row": F.floor(down).cast("int"), "pixel_col": F.floor(across).cast("int")})
+    inside = F.col("pixel_row").between(0, F.col("height") - 1) & F.col("pixel_col").between(0, F.col("width") - 1)
+    return at.where(inside).select("row", "col", "lat", "lon", "tile_id", "pixel_row", "pixel_col", "nodata")
+
+
+def warp_to_degrees(tiles: DataFrame, pixels: DataFrame, layer: str, box: Box, step: float) -> DataFrame:
+    """A metre-projected layer as a regular degree raster: each pixel takes the source value at its centre.
+
+    Rows and columns count from the box's north-west corner. The work runs backwards, from the target
+    pixels near a tile to the one source pixel that each of them needs. Pixels of tiles outside the box are
+    dropped where they are read. Where tiles overlap, the lowest tile id with a value counts;
+    missing values give no row.
+    """
+    own = tiles.where((F.col("layer") == layer) & (F.col("epsg") == LAEA_EUROPE))
+    met = _blocks_on_tiles(own, box, step).select("tile_id").distinct()
+    source = pixels.where((F.col("band") == 1) & ~F.isnan("value")).join(met, "tile_id", "left_semi")
+    found = _source_pixels(own, box, step).join(source, ["tile_id", "pixel_row", "pixel_col"])
+    found = found.where(F.col("nodata").isNull() | (F.col("value") != F.col("nodata")))
+    return found.groupBy("row", "col", "lat", "lon").agg(F.min_by("value", "tile_id").alias("value"))

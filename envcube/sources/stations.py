@@ -57,6 +57,11 @@ def cell_polygons_wkt(cells: DataFrame, level: int) -> DataFrame:
     return poly.select("cell_id", s2.token("cell_id").alias("token"), s2.vertices_wkt("v").alias("wkt"))
 
 
+def cell_grid(cells: DataFrame, level: int) -> DataFrame:
+    """``cell_id, token, lat, lon, wkt`` of each distinct cell: centre and polygon, for vector output."""
+    return cell_polygons_wkt(cells, level).join(cell_centres(cells, level), "cell_id").select("cell_id", "token", "lat", "lon", "wkt")
+
+
 def sample_dates(date_from: str, date_to: str, n: int = 200) -> list[dt.date]:
     """``n`` evenly spaced days of a closed period: from + round(k * span / (n - 1))."""
     d0, d1 = dt.date.fromisoformat(date_from), dt.date.fromisoformat(date_to)

@@ -193,6 +193,21 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("potential_et", T.DoubleType()),
         ]
     ),
+    "gw_quality_points": T.StructType(
+        [
+            T.StructField("point_id", T.LongType()),
+            T.StructField("easting", T.DoubleType()),
+            T.StructField("northing", T.DoubleType()),
+            T.StructField("sampled_on", T.StringType()),
+            T.StructField("aquifer_top_m", T.StringType()),
+            T.StructField("ec", T.StringType()),
+            T.StructField("ph", T.StringType()),
+            T.StructField("arsenic", T.StringType()),
+            T.StructField("chlorides", T.StringType()),
+            T.StructField("magnesium", T.StringType()),
+            T.StructField("phosphates", T.StringType()),
+        ]
+    ),
     "pages": T.StructType(
         [
             T.StructField("page_id", T.LongType()),
