@@ -11,9 +11,11 @@ pairing the (parameter, day) groups with the bounded target grid.
   hide outside the searched square). Unresolved targets retry with buckets three
   times wider. No known x target pair list is ever formed.
 * Linear: piecewise-linear interpolation on the Delaunay triangulation of the known
-  cell centres of each (parameter, day), nearest value outside the hull or when
-  fewer than three non-collinear points exist. Each group is triangulated in an
-  Arrow-batched ``applyInPandas`` task.
+  cell centres, nearest value outside their hull or when fewer than three of them span a
+  triangle. Triangles depend on where values are known, not on the values, so the (parameter, day)
+  groups are first told apart by their set of known cells. Each different set is triangulated once,
+  and its weights (up to three known cells for each target) are stored; a join applies them to all
+  groups of the set. A task holds the known cells of one set, never the target grid.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import types as T
 
 from envcube.functions import s2
 from envcube.operators.joins import bounded_broadcast
-from envcube.plans.storage import shared_dir
+from envcube.plans.storage import run_dir, shared_dir
 
 #: Largest target grid shipped whole to every task.
 MAX_TARGETS = 5_000_000
@@ -57,8 +59,16 @@ def interpolate_nearest(cube: DataFrame, targets: DataFrame, level: int, bucket_
     g = float(bucket_deg)
     # Inputs of every round are written once to the checkpoint folder (lineage cut),
     # so later rounds never recompute the cube or the target grid.
-    known = known.checkpoint()
-    todo = dense_grid(cube, targets).join(tgt, "t_cell").checkpoint()
+    todo = dense_grid(cube, targets).join(tgt, "t_cell")
+    best = _nearest(known.checkpoint(), todo.checkpoint(), ["parameter", "day"], g)
+    return best.select("parameter", F.col("t_cell").alias("cell_id"), "day", "value")
+
+
+def _nearest(known: DataFrame, todo: DataFrame, keys: list[str], g: float) -> DataFrame:
+    """Nearest known cell and its value for each target of ``todo`` (keys, t_cell, t_lat, t_lon).
+
+    Both tables are read once a round; ``g`` is the width of the first buckets in degrees.
+    """
     ring = F.sequence(F.lit(-1), F.lit(1))
     done = None
     while True:
@@ -68,21 +78,20 @@ def interpolate_nearest(cube: DataFrame, targets: DataFrame, level: int, bucket_
         cand = todo.withColumns({"tbx": F.floor(F.col("t_lon") / g), "tby": F.floor(F.col("t_lat") / g)})
         cand = cand.withColumn("dx", F.explode(ring)).withColumn("dy", F.explode(ring))
         cand = cand.withColumns({"bx": F.col("tbx") + F.col("dx"), "by": F.col("tby") + F.col("dy")})
-        cand = cand.join(kb, ["parameter", "day", "bx", "by"])
+        cand = cand.join(kb, [*keys, "bx", "by"])
         d2 = F.pow(F.col("lat") - F.col("t_lat"), 2) + F.pow(F.col("lon") - F.col("t_lon"), 2)
-        best = cand.groupBy("parameter", "day", "t_cell").agg(
+        best = cand.groupBy(*keys, "t_cell").agg(
             F.min_by(F.struct("cell_id", "value"), F.struct(d2.alias("d2"), F.col("cell_id"))).alias("b"),
             F.min(d2).alias("d2"),
         )
         ok = best if final else best.where(F.col("d2") < g * g)
-        ok = ok.select("parameter", F.col("t_cell").alias("cell_id"), "day", F.col("b.value").alias("value"))
+        ok = ok.select(*keys, "t_cell", "b.cell_id", "b.value")
         if not final:
             ok = ok.checkpoint()
         done = ok if done is None else done.unionByName(ok)
         if final:
             break
-        resolved = ok.select("parameter", "day", F.col("cell_id").alias("t_cell"))
-        todo = todo.join(resolved, ["parameter", "day", "t_cell"], "left_anti").checkpoint()
+        todo = todo.join(ok.select(*keys, "t_cell"), [*keys, "t_cell"], "left_anti").checkpoint()
         if todo.isEmpty():
             break
         # Unresolved targets lie in sparse areas: search again with buckets three times wider.
@@ -90,136 +99,120 @@ def interpolate_nearest(cube: DataFrame, targets: DataFrame, level: int, bucket_
     return done
 
 
-_OUT = T.StructType(
-    [
-        T.StructField("parameter", T.StringType()),
-        T.StructField("cell_id", T.LongType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("value", T.DoubleType()),
-    ]
+_TRIANGLES = T.StructType(
+    [T.StructField("set_id", T.LongType())]
+    + [T.StructField(f"{c}{i}", t) for i in range(3) for c, t in (("cell", T.LongType()), ("x", T.DoubleType()), ("y", T.DoubleType()))]
 )
 
 
-def _delaunay(pts: np.ndarray) -> np.ndarray:
-    """Bowyer-Watson triangulation; returns (m, 3) vertex indices (empty when degenerate).
+def _turn(a: np.ndarray, b: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Positive where ``p`` lies left of the way from ``a`` to ``b``."""
+    return (b[..., 0] - a[..., 0]) * (p[..., 1] - a[..., 1]) - (b[..., 1] - a[..., 1]) * (p[..., 0] - a[..., 0])
 
-    Each insertion tests all current triangles at once with numpy: the triangles whose
-    circumcircle holds the new point are removed and the boundary of the hole they
-    leave (edges used once) is joined to the point.
-    """
-    n = len(pts)
-    lo, hi = pts.min(axis=0), pts.max(axis=0)
-    span = max(float((hi - lo).max()), 1e-9)
-    mid = (lo + hi) / 2
-    big = np.array([[mid[0] - 20 * span, mid[1] - 20 * span], [mid[0] + 20 * span, mid[1] - 20 * span], [mid[0], mid[1] + 20 * span]])
-    p = np.vstack([pts, big])
-    tris = np.array([[n, n + 1, n + 2]], dtype=np.int64)
-    base = n + 3
-    for i in range(n):
-        x, y = p[i]
-        a, b, c = p[tris[:, 0]], p[tris[:, 1]], p[tris[:, 2]]
-        ax, ay, bx, by, cx, cy = a[:, 0] - x, a[:, 1] - y, b[:, 0] - x, b[:, 1] - y, c[:, 0] - x, c[:, 1] - y
-        det = (ax * ax + ay * ay) * (bx * cy - cx * by) - (bx * bx + by * by) * (ax * cy - cx * ay) + (cx * cx + cy * cy) * (ax * by - bx * ay)
-        orient = (b[:, 0] - a[:, 0]) * (c[:, 1] - a[:, 1]) - (b[:, 1] - a[:, 1]) * (c[:, 0] - a[:, 0])
-        bad = det * np.sign(orient) > 0
-        hole = tris[bad]
-        edges = np.sort(np.concatenate([hole[:, [0, 1]], hole[:, [1, 2]], hole[:, [2, 0]]]), axis=1)
-        keys, counts = np.unique(edges[:, 0] * base + edges[:, 1], return_counts=True)
-        rim = keys[counts == 1]
-        new = np.column_stack([rim // base, rim % base, np.full(len(rim), i, dtype=np.int64)])
-        tris = np.concatenate([tris[~bad], new])
-    out = tris[(tris < n).all(axis=1)]
-    if len(out):
-        a, b, c = p[out[:, 0]], p[out[:, 1]], p[out[:, 2]]
-        area = (b[:, 0] - a[:, 0]) * (c[:, 1] - a[:, 1]) - (b[:, 1] - a[:, 1]) * (c[:, 0] - a[:, 0])
-        out = out[np.abs(area) > 1e-15 * span * span]
-    return out
-
-
-#: Largest (targets x triangles) or (targets x known points) block evaluated at once.
-_BLOCK = 4_000_000
-
-
-def linear_weights(known_xy: np.ndarray, target_xy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Barycentric interpolation indices and weights (targets x 3); -1 where outside the hull.
-
-    A target inside several triangles (on a shared edge) takes the first of them.
+
+def delaunay(points: np.ndarray) -> np.ndarray:
+    """Delaunay triangulation of the whole convex hull: (m, 3) vertex indices, counter-clockwise.
+
+    Empty if all points lie on a line. Points are added one by one; the triangles whose circumcircle
+    holds the new point make way for new ones around it. Beyond each edge of the hull stands a triangle with
+    a corner at infinity (index -1), whose circle is the half-plane outside that edge, so the
+    hull has no gaps at any point. Each step tests all triangles at once.
     """
-    idx = np.full((len(target_xy), 3), -1, dtype=np.int64)
-    w = np.zeros((len(target_xy), 3))
-    if len(known_xy) < 3 or len(target_xy) == 0:
-        return idx, w
-    tris = _delaunay(known_xy)
-    if len(tris) == 0:
-        return idx, w
-    a, b, c = known_xy[tris[:, 0]], known_xy[tris[:, 1]], known_xy[tris[:, 2]]
-    det = (b[:, 1] - c[:, 1]) * (a[:, 0] - c[:, 0]) + (c[:, 0] - b[:, 0]) * (a[:, 1] - c[:, 1])
-    step = max(1, _BLOCK // len(tris))
-    tol = -1e-12
-    for s0 in range(0, len(target_xy), step):
-        x = target_xy[s0:s0 + step, 0:1]
-        y = target_xy[s0:s0 + step, 1:2]
-        l1 = ((b[:, 1] - c[:, 1]) * (x - c[:, 0]) + (c[:, 0] - b[:, 0]) * (y - c[:, 1])) / det
-        l2 = ((c[:, 1] - a[:, 1]) * (x - c[:, 0]) + (a[:, 0] - c[:, 0]) * (y - c[:, 1])) / det
-        l3 = 1 - l1 - l2
-        inside = (l1 >= tol) & (l2 >= tol) & (l3 >= tol)
-        hit = inside.any(axis=1)
-        j = inside.argmax(axis=1)
-        rows = np.nonzero(hit)[0]
-        jj = j[rows]
-        idx[s0 + rows] = tris[jj]
-        w[s0 + rows] = np.column_stack([l1[rows, jj], l2[rows, jj], l3[rows, jj]])
-    return idx, w
-
-
-def _nearest_values(kxy: np.ndarray, kval: np.ndarray, kcell: np.ndarray, txy: np.ndarray) -> np.ndarray:
-    """Value of the nearest known point of each target; equal distances go to the smallest cell id."""
-    order = np.argsort(kcell, kind="stable")
-    kxy, kval = kxy[order], kval[order]
-    out = np.empty(len(txy))
-    step = max(1, _BLOCK // max(len(kxy), 1))
-    for s0 in range(0, len(txy), step):
-        t = txy[s0:s0 + step]
-        d2 = (kxy[:, 0] - t[:, 0:1]) ** 2 + (kxy[:, 1] - t[:, 1:2]) ** 2
-        out[s0:s0 + step] = kval[d2.argmin(axis=1)]
-    return out
-
-
-def _interpolate_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    known = pdf[pdf["is_known"]]
-    tg = pdf[~pdf["is_known"]]
-    kxy = known[["lon", "lat"]].to_numpy(dtype=float)
-    txy = tg[["lon", "lat"]].to_numpy(dtype=float)
-    kval = known["value"].to_numpy(dtype=float)
-    kcell = known["cell_id"].to_numpy()
-    idx, w = linear_weights(kxy, txy)
-    out = np.empty(len(tg))
-    inside = idx[:, 0] >= 0
-    out[inside] = (w[inside] * kval[idx[inside]]).sum(axis=1)
-    if (~inside).any():
-        out[~inside] = _nearest_values(kxy, kval, kcell, txy[~inside])
-    return pd.DataFrame(
-        {"parameter": tg["parameter"].to_numpy(), "cell_id": tg["cell_id"].to_numpy(), "day": tg["day"].to_numpy(), "value": out}
-    )
+    none = np.zeros((0, 3), np.int64)
+    if len(points) < 3:
+        return none
+    p = (points - points.mean(axis=0)) / max(float(np.ptp(points, axis=0).max()), 1e-12)
+    far = int(np.argmax(((p - p[0]) ** 2).sum(axis=1)))
+    off = np.abs(_turn(p[0], p[far], p))
+    third = int(off.argmax())
+    if off[third] < 1e-12:
+        return none
+    a, b, c = (0, far, third) if _turn(p[0], p[far], p[third]) > 0 else (far, 0, third)
+    tris = np.array([[a, b, c], [b, a, -1], [c, b, -1], [a, c, -1]])
+    n = len(p) + 1
+    for i in range(len(p)):
+        if i in (a, b, c):
+            continue
+        q = p[i]
+        d = p[tris] - q
+        real = tris[:, 2] >= 0
+        lift = (d**2).sum(axis=2)
+        (x0, y0), (x1, y1), (x2, y2) = (d[:, k].T for k in range(3))
+        circle = lift[:, 0] * (x1 * y2 - x2 * y1) - lift[:, 1] * (x0 * y2 - x2 * y0) + lift[:, 2] * (x0 * y1 - x1 * y0)
+        side = x0 * y1 - x1 * y0  # of the hull edge, as seen from the new point
+        on_edge = (np.abs(side) <= 1e-15) & (x0 * x1 + y0 * y1 < 0)
+        gone = np.where(real, circle > 1e-15, (side > 1e-15) | on_edge)
+        hole = tris[gone]
+        start, end = hole.ravel() + 1, np.roll(hole, -1, axis=1).ravel() + 1
+        rim = ~np.isin(start * n + end, end * n + start)
+        start, end = start[rim] - 1, end[rim] - 1
+        new = np.column_stack([start, end, np.full(len(start), i)])
+        new[start < 0] = new[start < 0][:, [1, 2, 0]]  # the corner at infinity comes last
+        new[end < 0] = new[end < 0][:, [2, 0, 1]]
+        tris = np.concatenate([tris[~gone], new])
+    return tris[tris[:, 2] >= 0]
+
+
+def _triangulated(members: pd.DataFrame) -> pd.DataFrame:
+    members = members.sort_values("cell_id")
+    xy, cells = members[["lon", "lat"]].to_numpy(float), members["cell_id"].to_numpy()
+    corners = delaunay(xy)
+    columns = {"set_id": np.full(len(corners), members["set_id"].iloc[0])}
+    for i in range(3):
+        at = corners[:, i]
+        columns |= {f"cell{i}": cells[at], f"x{i}": xy[at, 0], f"y{i}": xy[at, 1]}
+    return pd.DataFrame(columns)
+
+
+def _inside_weights(triangles: DataFrame, targets: DataFrame, g: float) -> DataFrame:
+    """``set_id, t_cell, shares`` of the targets inside a triangle; on a common edge the first triangle counts."""
+    xs, ys = [F.col(f"x{i}") for i in range(3)], [F.col(f"y{i}") for i in range(3)]
+    square = lambda c: F.floor(c / g)
+    spread = triangles.withColumn("bx", F.explode(F.sequence(square(F.least(*xs)), square(F.greatest(*xs)))))
+    spread = spread.withColumn("by", F.explode(F.sequence(square(F.least(*ys)), square(F.greatest(*ys)))))
+    met = targets.withColumns({"bx": square(F.col("t_lon")), "by": square(F.col("t_lat"))}).join(spread, ["bx", "by"])
+    x, y = F.col("t_lon"), F.col("t_lat")
+    area = lambda ax, ay, bx, by, cx, cy: (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
+    whole = area(xs[0], ys[0], xs[1], ys[1], xs[2], ys[2])
+    met = met.withColumns({f"w{i}": area(xs[i - 2], ys[i - 2], xs[i - 1], ys[i - 1], x, y) / whole for i in range(3)})
+    met = met.where(F.least("w0", "w1", "w2") >= -1e-9)
+    shares = F.array(*(F.struct(F.col(f"cell{i}").alias("cell_id"), F.col(f"w{i}").alias("w")) for i in range(3)))
+    return met.groupBy("set_id", "t_cell").agg(F.min_by(shares, F.struct("cell0", "cell1", "cell2")).alias("shares"))
+
+
+#: Parts in which the targets of a set are handled, for one set may serve every day.
+_PARTS = 32
 
 
 def interpolate_linear(cube: DataFrame, targets: DataFrame, level: int) -> DataFrame:
-    """Linear interpolation on the known-cell triangulation of each (parameter, day)."""
-    known = cube.where(F.col("value").isNotNull()).groupBy("parameter", "cell_id", "day").agg(F.avg("value").alias("value"))
-    known = _centres(known, level).withColumn("is_known", F.lit(True))
-    tgt = _centres(targets.select("cell_id").distinct(), level)
-    grid = dense_grid(cube, targets).join(tgt.withColumnRenamed("cell_id", "t_cell"), "t_cell")
-    grid = grid.select(
-        "parameter", F.col("t_cell").alias("cell_id"), "day", F.lit(None).cast("double").alias("value"), "lat", "lon",
-        F.lit(False).alias("is_known"),
-    )
-    rows = known.select("parameter", "cell_id", "day", "value", "lat", "lon", "is_known").unionByName(grid)
-    # The group function and its helpers travel with the task, so Python workers
-    # need not have this package installed.
+    """Linear interpolation on the triangulation of the known cells of each (parameter, day)."""
+    spark = cube.sparkSession
+    folder = run_dir(spark, "interpolation_weights")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    known = cube.where(F.col("value").isNotNull()).groupBy("parameter", "day", "cell_id").agg(F.avg("value").alias("value"))
+    known = stored(known, "known")
+    prints = [F.bit_xor(F.xxhash64("cell_id", F.lit(i))) for i in range(2)]
+    groups = known.groupBy("parameter", "day").agg(F.xxhash64(F.count("*"), *prints).alias("set_id"))
+    groups = stored(groups, "groups")
+    example = groups.groupBy("set_id").agg(F.min(F.struct("parameter", "day")).alias("e")).select("set_id", "e.parameter", "e.day")
+    members = stored(_centres(known.join(example, ["parameter", "day"]).select("set_id", "cell_id"), level), "members")
+    # The group function travels with its task, so workers need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    # Triangulation is CPU work per group: spread the groups over a fixed number of
-    # partitions (adaptive execution would merge a small input into one task), and the
-    # grouping reuses this partitioning without another shuffle.
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartition(parts, "parameter", "day")
-    return rows.groupBy("parameter", "day").applyInPandas(_interpolate_group, _OUT)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    triangles = members.repartition(parts, "set_id").groupBy("set_id").applyInPandas(_triangulated, _TRIANGLES)
+
+    g = max(4 * s2.mean_cell_edge_m(level) / 111_000.0, 1e-6)
+    grid = stored(_centres(targets.select("cell_id").distinct(), level, "t_lat", "t_lon").withColumnRenamed("cell_id", "t_cell"), "targets")
+    inside = stored(_inside_weights(triangles, grid, g), "inside")
+    rest = example.select("set_id").crossJoin(grid).join(inside, ["set_id", "t_cell"], "left_anti")
+    nearest = _nearest(members.withColumn("value", F.lit(1.0)), rest.checkpoint(), ["set_id"], g)
+    weights = inside.select("set_id", "t_cell", F.inline("shares")).unionByName(nearest.select("set_id", "t_cell", "cell_id", F.col("value").alias("w")))
+    weights = stored(weights.withColumn("part", F.pmod(F.xxhash64("t_cell"), F.lit(_PARTS))), "weights")
+
+    shared = groups.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_PARTS - 1).cast("long"))))
+    terms = shared.join(weights, ["set_id", "part"]).join(known, ["parameter", "day", "cell_id"])
+    return terms.groupBy("parameter", F.col("t_cell").alias("cell_id"), "day").agg(F.sum(F.col("w") * F.col("value")).alias("value"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from envcube.functions import s2
 from envcube.operators import fill, interpolate
+from envcube.operators.cover import target_grid
 
 D0 = dt.date(2023, 1, 1)
 
@@ -80,16 +81,64 @@ def test_nearest_matches_brute_force(spark):
     assert len(got) == len(tc)
 
 
-def test_linear_reproduces_affine_field():
+def _areas(points, corners):
+    a, b, c = (points[corners[:, i]] for i in range(3))
+    return ((b[:, 0] - a[:, 0]) * (c[:, 1] - a[:, 1]) - (b[:, 1] - a[:, 1]) * (c[:, 0] - a[:, 0])) / 2
+
+
+def _hull_area(points):
+    """Area of the convex hull, from the upper and lower chain of the sorted points."""
+    chain = []
+    for ordered in (sorted(map(tuple, points)), sorted(map(tuple, points), reverse=True)):
+        part = []
+        for p in ordered:
+            while len(part) > 1 and (part[-1][0] - part[-2][0]) * (p[1] - part[-2][1]) <= (part[-1][1] - part[-2][1]) * (p[0] - part[-2][0]):
+                part.pop()
+            part.append(p)
+        chain += part[:-1]
+    return abs(sum(a[0] * b[1] - a[1] * b[0] for a, b in zip(chain, chain[1:] + chain[:1]))) / 2
+
+
+@pytest.mark.parametrize("kind", ["random", "lattice", "flat rim", "ring"])
+def test_triangles_fill_the_hull_and_have_empty_circles(kind):
+    rnd = np.random.default_rng(5)
+    if kind == "random":
+        points = rnd.uniform(0, 10, size=(300, 2))
+    elif kind == "lattice":
+        points = np.array([(x, y) for x in range(12) for y in range(9)], float)
+    elif kind == "flat rim":  # points that almost lie on a line make long thin triangles
+        points = np.array([(x, 1e-5 * (x - 10) ** 2) for x in range(20)] + [(9.5, 8.0), (3.3, 4.0)])
+    else:
+        points = np.array([(np.cos(t), np.sin(t)) for t in np.linspace(0, 2 * np.pi, 24, endpoint=False)])
+    corners = interpolate.delaunay(points)
+    areas = _areas(points, corners)
+    assert (areas > 0).all() and areas.sum() == pytest.approx(_hull_area(points), rel=1e-9)
+    for a, b, c in points[corners]:
+        m = np.linalg.solve(2 * np.array([b - a, c - a]), [(b @ b) - (a @ a), (c @ c) - (a @ a)])
+        assert (np.linalg.norm(points - m, axis=1) >= np.linalg.norm(a - m) * (1 - 1e-6) - 1e-9).all()
+
+
+def test_points_on_a_line_have_no_triangle():
+    assert len(interpolate.delaunay(np.array([(i, 2.0 * i) for i in range(9)]))) == 0
+    assert len(interpolate.delaunay(np.zeros((0, 2)))) == 0
+
+
+def test_linear_reproduces_a_plane_inside_the_hull(spark):
+    level = 7
     rnd = np.random.default_rng(2)
-    known = rnd.uniform(0, 10, size=(30, 2))
-    targets = rnd.uniform(2, 8, size=(40, 2))
-    f = lambda xy: 3.0 + 2.0 * xy[:, 0] - 0.5 * xy[:, 1]
-    idx, w = interpolate.linear_weights(known, targets)
-    inside = idx[:, 0] >= 0
-    assert inside.mean() > 0.9
-    vals = (w[inside] * f(known)[idx[inside]]).sum(axis=1)
-    assert np.allclose(vals, f(targets[inside]), atol=1e-9)
+    known = _known_cells(spark, [(float(la), float(lo), 0.0) for la, lo in rnd.uniform((45, 5), (52, 15), size=(40, 2))], level)
+    places = s2.with_cell_center(known.select("cell_id").distinct(), "cell_id", level)
+    plane = 3.0 + 2.0 * F.col("lat") - 0.5 * F.col("lon")
+    day = lambda i: F.lit(D0 + dt.timedelta(days=i))
+    # Three days know the same cells, a fourth one fewer.
+    cube = places.select(F.lit("T").alias("parameter"), "cell_id", F.explode(F.array(*map(day, range(3)))).alias("day"), plane.alias("value"))
+    fewer = places.orderBy("cell_id").limit(20).select(F.lit("T").alias("parameter"), "cell_id", day(3).alias("day"), plane.alias("value"))
+    box = spark.createDataFrame([(50.0, 47.0, 12.0, 8.0)], "north double, south double, east double, west double")
+    grid = target_grid(box, level)
+    found = s2.with_cell_center(interpolate.interpolate_linear(cube.unionByName(fewer), grid, level), "cell_id", level)
+    found = found.withColumn("off", F.abs(F.col("value") - plane)).collect()
+    assert len(found) == 4 * grid.count()
+    assert max(r.off for r in found if r.day != D0 + dt.timedelta(days=3)) < 1e-6
 
 
 def test_linear_falls_back_to_nearest_with_two_points(spark):
