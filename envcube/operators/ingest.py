@@ -9,22 +9,27 @@ arrival order never change the result, and a merge of a batch into the table is
 same reduction over table ∪ batch.
 
 The table is Parquet partitioned by ``source`` and ``obs_year``. A merge rewrites
-only the partitions a batch touches (dynamic partition overwrite) and records the
-highest ``received_at`` merged, so a restarted loader resumes after it.
+only the partitions a batch touches. It first writes them whole to a staging folder and notes that
+they are ready, and then puts them into the table. A stop at any point so leaves the old partitions or
+a complete copy of the new ones, and the next merge puts that copy in place before it reads the
+table. The notes also hold the highest ``received_at`` merged, so that a restarted loader can
+resume after it.
 """
 
 from __future__ import annotations
 
-import json
+import datetime as dt
+import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envcube.functions.common import norm_code
 from envcube.operators.joins import bounded_broadcast
+from envcube.plans.storage import path_exists
 
 KEY = ["station_id", "parameter", "obs_time"]
+PARTITIONS = ["source", "obs_year"]
 COLUMNS = ["station_id", "source", "parameter", "obs_time", "value", "unit", "quality", "received_at"]
 
 
@@ -89,17 +94,62 @@ def ingest_readings(
     }
 
 
-def _state_path(table_path: str) -> str:
-    return table_path.rstrip("/") + "_state"
+_NOTES = "batch_id string, step string, staging string, high_water long, at long"
 
 
-def merged_high_water(spark: SparkSession, table_path: str):
+def _notes(spark: SparkSession, table_path: str) -> DataFrame:
+    """What merges into the table noted so far; ``at`` puts the notes in order."""
+    path = table_path.rstrip("/") + "_state"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], _NOTES)
+    return spark.read.schema(_NOTES).json(path)
+
+
+def _note(spark: SparkSession, table_path: str, batch_id: str, step: str, staging: str, high_water: int | None) -> None:
+    row = (batch_id, step, staging, high_water, time.time_ns())
+    spark.createDataFrame([row], _NOTES).coalesce(1).write.mode("append").json(table_path.rstrip("/") + "_state")
+
+
+def merged_high_water(spark: SparkSession, table_path: str) -> dt.datetime | None:
     """Highest received_at merged into the table so far (None before the first merge)."""
-    try:
-        row = spark.read.json(_state_path(table_path)).agg(F.max("high_water")).first()
-    except Exception:
+    micros = _notes(spark, table_path).where("step = 'merged'").agg(F.max("high_water")).first()[0]
+    return None if micros is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
+def _put_in_place(spark: SparkSession, staging: str, table_path: str, columns: list[str]) -> None:
+    """Replace the table's partitions that a complete staging copy holds; doing it again changes nothing."""
+    staged = spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    staged.partitionBy(*columns).parquet(table_path)
+
+
+def finish_interrupted(spark: SparkSession, table_path: str, columns: list[str]) -> None:
+    """Put the partitions in place that a stopped merge had ready."""
+    last = _notes(spark, table_path).orderBy(F.desc("at")).first()
+    if last is not None and last.step == "ready":
+        _put_in_place(spark, last.staging, table_path, columns)
+        _note(spark, table_path, last.batch_id, "merged", last.staging, last.high_water)
+
+
+def replace_partitions(rows: DataFrame, table_path: str, columns: list[str], staging: str, batch_id: str, high_water: int | None = None) -> None:
+    """Replace the partitions (by ``columns``) that ``rows`` hold whole, so that a stop loses nothing.
+
+    ``rows`` may be computed from the table itself.
+    """
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").partitionBy(*columns).parquet(staging)
+    _note(spark, table_path, batch_id, "ready", staging, high_water)
+    _put_in_place(spark, staging, table_path, columns)
+    _note(spark, table_path, batch_id, "merged", staging, high_water)
+
+
+def current_partitions(spark: SparkSession, table_path: str, touched: list[tuple]) -> DataFrame | None:
+    """The table's rows in the given (source, year) partitions; None if there is no table yet."""
+    if not path_exists(spark, table_path):
         return None
-    return row[0] if row else None
+    held = F.lit(False)
+    for source, year in touched:
+        held = held | ((F.col("source") == source) & (F.col("obs_year") == year))
+    return spark.read.parquet(table_path).where(held)
 
 
 def merge_batch(
@@ -110,41 +160,26 @@ def merge_batch(
     quarantine_path: str,
     staging_path: str,
     batch_id: str,
+    in_order: bool = False,
 ) -> None:
     """Upsert a batch into the keyed table; re-applying a batch changes nothing.
 
-    Steps: validate and reduce the batch; read only the table partitions it touches;
-    reduce table ∪ batch per key; stage the result; overwrite the touched partitions
-    from the staging copy; record the batch's highest received_at.
+    The touched partitions are read, reduced per key together with the batch, and replaced. With
+    ``in_order``, batches arrive by ``received_at``: rows up to the highest one merged are skipped, so a
+    restarted loader may start again from the beginning.
     """
     spark = batch.sparkSession
+    finish_interrupted(spark, table_path, PARTITIONS)
+    if in_order and (merged := merged_high_water(spark, table_path)):
+        batch = batch.where(F.col("received_at") > F.lit(merged))
     good, bad = clean_observations(batch, stations, code_map)
     bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
     good = _utc_year(good)
     # The set of touched partitions is at most sources x years: tiny and bounded.
-    touched = [(r.source, r.obs_year) for r in good.select("source", "obs_year").distinct().collect()]
+    touched = good.groupBy(*PARTITIONS).agg(F.max(F.unix_micros("received_at")).alias("latest")).collect()
     if not touched:
         return
-    cond = F.lit(False)
-    for s, y in touched:
-        cond = cond | ((F.col("source") == s) & (F.col("obs_year") == y))
-    try:
-        current = spark.read.parquet(table_path).where(cond)
-        merged_in = current.select(*COLUMNS, "obs_year").unionByName(good.select(*COLUMNS, "obs_year"))
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise  # only a table that does not exist yet is empty
-        merged_in = good.select(*COLUMNS, "obs_year")
-    merged = latest_per_key(merged_in.select(*COLUMNS))
+    current = current_partitions(spark, table_path, [(r.source, r.obs_year) for r in touched])
+    rows = good.select(*COLUMNS) if current is None else current.select(*COLUMNS).unionByName(good.select(*COLUMNS))
     stage = f"{staging_path.rstrip('/')}/{batch_id}"
-    write_table(merged, stage)
-    (
-        spark.read.parquet(stage)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source", "obs_year")
-        .parquet(table_path)
-    )
-    hw = good.agg(F.max("received_at")).first()[0]
-    state = {"batch_id": batch_id, "high_water": hw.isoformat() if hw else None}
-    spark.createDataFrame([json.dumps(state)], "string").write.mode("append").text(_state_path(table_path))
+    replace_partitions(_utc_year(latest_per_key(rows)), table_path, PARTITIONS, stage, batch_id, max(r.latest for r in touched))

@@ -45,12 +45,16 @@ def _clipped(catalog: DataFrame, req: Request) -> DataFrame:
 
 
 def cell_completeness(per_source: DataFrame, catalog: DataFrame, req: Request) -> DataFrame:
-    """Share of the cells expected in a source's box (clipped to the request) that it delivered."""
+    """Share of the cells expected in a source's box (clipped to the request) that it delivered.
+
+    One row for each source of ``catalog``; null where nothing is expected.
+    """
     expected = s2_cover_sources(catalog, req.box, req.level)
     delivered = per_source.select("source", "cell_id").distinct().withColumn("hit", F.lit(1))
     joined = expected.join(delivered, ["source", "cell_id"], "left")
     agg = joined.groupBy("source").agg(F.count("*").alias("n_expected"), F.count("hit").alias("n_hit"))
-    return agg.select("source", (F.col("n_hit") / F.col("n_expected")).alias("completeness"))
+    shares = agg.select("source", (F.col("n_hit") / F.col("n_expected")).alias("completeness"))
+    return catalog.select("source").join(shares, "source", "left")
 
 
 def _cube_sizes(per_source: DataFrame) -> DataFrame:

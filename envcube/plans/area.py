@@ -192,25 +192,3 @@ def area_request_interpolated(spark: SparkSession, base: str, req: Request, out_
     path = f"{out_dir}/interpolated"
     out.write.mode("overwrite").partitionBy("parameter").parquet(path)
     return spark.read.parquet(path).select("parameter", "cell_id", "day", "value")
-
-
-def wide_cube_export(cube: DataFrame, path: str, max_columns: int) -> DataFrame:
-    """Write the cube as a wide day x (parameter|token) CSV; fail above ``max_columns`` pairs.
-
-    The pivot values are the distinct pairs (bounded by the check before pivoting), the
-    wide table has one row per day with any value. Returns the long form of what was
-    written: day, parameter, token, value per non-null cell.
-    """
-    from envcube.functions.s2 import token
-
-    present = cube.where(F.col("value").isNotNull()).withColumn("token", token("cell_id"))
-    present = present.withColumn("column", F.concat(F.col("parameter"), F.lit("|"), F.col("token")))
-    pairs = present.select("parameter", "token", "column").distinct()
-    n = pairs.limit(max_columns + 1).count()
-    if n > max_columns:
-        raise ValueError(f"{n}+ (parameter, cell) columns exceed the limit of {max_columns}")
-    # At most max_columns names: the pivot needs them on the driver to fix the schema.
-    names = [r.column for r in pairs.orderBy("parameter", "token").collect()]
-    wide = present.groupBy("day").pivot("column", names).agg(F.first("value")).orderBy("day")
-    wide.write.mode("overwrite").option("header", True).csv(path)
-    return present.select("day", "parameter", "token", "value")

@@ -59,13 +59,19 @@ def country_cells(countries: DataFrame, codes, level: int) -> DataFrame:
     return cover_boxes(box.select(F.lit("box").alias("key"), *(F.col(c).alias(a) for c, a in names.items())), level).select("cell_id")
 
 
+def country_boxes(countries: DataFrame) -> DataFrame:
+    """``key`` (= country code), ``n, s, e, w`` of every European country with a complete bounding box."""
+    corners = {"n": "bbox.ne.lat", "s": "bbox.sw.lat", "e": "bbox.ne.lon", "w": "bbox.sw.lon"}
+    own = countries.where(F.col("region") == "Europe").select(F.col("code").alias("key"), *(F.col(c).alias(a) for a, c in corners.items()))
+    return own.dropna()
+
+
 def source_boxes(catalog: DataFrame, box: Box) -> DataFrame:
-    """``key`` (= source), ``n, s, e, w``: each enabled source's box clipped to the request box.
+    """``key`` (= source), ``n, s, e, w``: each source's box clipped to the request box.
 
     Sources whose box misses the request box (touching counts as meeting) drop.
     """
-    c = catalog.where(F.col("enabled"))
-    c = c.select(
+    c = catalog.select(
         F.col("source").alias("key"),
         F.least("north", F.lit(box.north)).alias("n"),
         F.greatest("south", F.lit(box.south)).alias("s"),
@@ -76,7 +82,7 @@ def source_boxes(catalog: DataFrame, box: Box) -> DataFrame:
 
 
 def s2_cover_sources(catalog: DataFrame, box: Box, level: int) -> DataFrame:
-    """``source, cell_id``: cells of each enabled source's box clipped to the request box."""
+    """``source, cell_id``: cells of each source's box clipped to the request box."""
     return cover_boxes(source_boxes(catalog, box), level).withColumnRenamed("key", "source")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from envcube.operators import combine, cover, fill, ingest, interpolate, mapdata, quality, reshape
+from envcube.operators import combine, cover, fill, ingest, interpolate, mapdata, quality, reshape, wide
 from envcube.plans import area, catalog, registry, storage
 from envcube.plans import request as rq
 from envcube.sources import farm, html, hydrometry, rasters, reanalysis, surveys
@@ -292,7 +292,7 @@ def resolve_factor_codes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def s2_cover_box(spark: SparkSession, base: str) -> DataFrame:
-    return catalog.s2_cover_sources(_t(spark, base).catalog, rq.STATIONS.box, COVER_LEVEL)
+    return catalog.s2_cover_sources(_t(spark, base).catalog.where("enabled"), rq.STATIONS.box, COVER_LEVEL)
 
 
 def target_grid_cells(spark: SparkSession, base: str) -> DataFrame:
@@ -347,10 +347,11 @@ def interpolate_linear(spark: SparkSession, base: str) -> DataFrame:
 
 def _quality_inputs(spark: SparkSession, base: str):
     t = _t(spark, base)
-    kept = catalog.prune_sources(t.catalog, rq.STATIONS).select("source")
     storage.shared_dir(spark)
     # Every figure reads the per-source cube: compute it once and cut the lineage.
     per_source = station_cell_day_mean(spark, base).checkpoint()
+    # Sources that a request would keep, and those that deliver all the same, such as disabled ones.
+    kept = catalog.prune_sources(t.catalog, rq.STATIONS).select("source").union(per_source.select("source")).distinct()
     cat_rows = t.catalog.join(kept, "source", "left_semi")
     return per_source, cat_rows, kept
 
@@ -409,7 +410,14 @@ def rasterize_cells(spark: SparkSession, base: str) -> DataFrame:
 
 def wide_cube_export(spark: SparkSession, base: str) -> DataFrame:
     path = storage.run_dir(spark, "wide_cube_export")
-    return area.wide_cube_export(combine_sources(spark, base), path, WIDE_MAX_COLUMNS)
+    return wide.write_wide_cube(combine_sources(spark, base), path, WIDE_MAX_COLUMNS)
+
+
+def cube_to_long_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """The combined station cube, written as a wide table and read back."""
+    path = storage.run_dir(spark, "cube_to_long_roundtrip")
+    wide.write_wide_cube(combine_sources(spark, base), path, WIDE_MAX_COLUMNS)
+    return wide.read_wide_cube(spark, path)
 
 
 # --- yearly, dekadal and survey sources ------------------------------------------------
@@ -494,12 +502,14 @@ def stream_readings_to_obs(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def batch_country_requests(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return sr.cubes_of_boxes(t.readings, t.stations, t.code_map, catalog.country_boxes(t.countries), rq.STATIONS).withColumnRenamed("key", "country_code")
+
+
 def stream_hydro_daily(spark: SparkSession, base: str) -> DataFrame:
     run = storage.run_dir(spark, "stream_hydro_daily")
-    out = hydro_stream.run(
-        spark, table_path(base, "hydro_readings"), _t(spark, base).hydro_readings, f"{run}/daily", f"{run}/checkpoint"
-    )
-    return out
+    return hydro_stream.run(spark, table_path(base, "hydro_readings"), f"{run}/daily", f"{run}/checkpoint")
 
 
 # --- whole requests -----------------------------------------------------------------

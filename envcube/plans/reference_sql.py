@@ -223,12 +223,13 @@ SELECT station_id, source, parameter, obs_time, value, unit, quality, received_a
 
 
 # Quality figures of the station request: the per-source cube of each source and the
-# catalog rows of the sources the request keeps, with the period clipped to the request.
+# catalog rows of the sources the request keeps or that deliver, with the period clipped to the request.
 _QUALITY_CTES = f"""{_station_cell_day_mean_ctes(S)},
 kept AS (SELECT source FROM catalog
          WHERE enabled AND south <= {S.box.north} AND north >= {S.box.south} AND west <= {S.box.east} AND east >= {S.box.west}
            AND t_from <= DATE '{S.date_to}' AND coalesce(t_to, DATE '{S.as_of}') >= DATE '{S.date_from}'
-           AND len(list_filter(factors, lambda f: f IN ({_list(S.factors)}))) > 0),
+           AND len(list_filter(factors, lambda f: f IN ({_list(S.factors)}))) > 0
+         UNION SELECT source FROM scdm),
 cat AS (SELECT c.source, c.factors, greatest(c.t_from, DATE '{S.date_from}') AS clip_from,
                least(coalesce(c.t_to, DATE '{S.date_to}'), DATE '{S.date_to}') AS clip_to
         FROM catalog c JOIN kept USING (source)),
@@ -620,6 +621,23 @@ SELECT station_id, trim(station_code) AS station_code, n AS n_measurements FROM
 WHERE n >= 10 AND {_in_box_f32(rq.STATIONS)} AND start_date <= DATE '{rq.STATIONS.date_from}'
   AND (end_date IS NULL OR end_date >= DATE '{rq.STATIONS.date_from}')"""
 
+BATCH_COUNTRY_REQUESTS_SQL = f"""WITH codes AS (
+    SELECT DISTINCT source, lower(trim(raw_code)) AS code, label FROM code_map WHERE factor IN ({_list(S.factors)})
+), boxes AS (
+    SELECT code AS country_code, bbox.ne.lat AS n, bbox.sw.lat AS s, bbox.ne.lon AS e, bbox.sw.lon AS w FROM countries
+    WHERE region = 'Europe' AND n + s + e + w IS NOT NULL
+), pts AS (
+    SELECT country_code, station_id, CAST(CAST(latitude AS FLOAT) AS DOUBLE) AS lat, CAST(CAST(longitude AS FLOAT) AS DOUBLE) AS lon
+    FROM stations JOIN boxes ON CAST(latitude AS FLOAT) BETWEEN CAST(s AS FLOAT) AND CAST(n AS FLOAT)
+                            AND CAST(longitude AS FLOAT) BETWEEN CAST(w AS FLOAT) AND CAST(e AS FLOAT)
+), {cell_ctes("c", "pts", S.level)}, r AS (
+    SELECT DISTINCT r.*, label FROM readings r JOIN codes ON r.source = codes.source AND lower(trim(r.parameter)) = code
+    WHERE {_nan_null("r.value")} IS NOT NULL AND {_period(S, "r.obs_time")}
+), per AS (
+    SELECT country_code, source, label, cell_id, {_day("obs_time")} AS day, avg(value) AS v FROM r JOIN c USING (station_id) GROUP BY ALL
+)
+SELECT country_code, label AS parameter, cell_id, day, avg(v) AS value FROM per GROUP BY ALL"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "stations_in_box": STATIONS_IN_BOX_SQL,
@@ -676,4 +694,6 @@ REFERENCE_SQL = {
     "distinct_tuple_mean": DISTINCT_TUPLE_MEAN_SQL,
     "select_stations": SELECT_STATIONS_SQL,
     "request_with_added_source": REQUEST_WITH_ADDED_SOURCE_SQL,
+    "batch_country_requests": BATCH_COUNTRY_REQUESTS_SQL,
+    "cube_to_long_roundtrip": COMBINE_SOURCES_SQL,
 }

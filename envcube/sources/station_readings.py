@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from envcube.functions.common import in_box_f32, nan_to_null, norm_code, utc_day
 from envcube.operators.joins import bounded_broadcast
 from envcube.plans.request import Box, Request
-from envcube.sources.stations import station_cells, with_point_cell
+from envcube.sources.stations import station_cells, stations_in_boxes, with_point_cell
 
 READING_COLUMNS = ["station_id", "source", "parameter", "obs_time", "value", "unit", "quality", "received_at"]
 
@@ -76,6 +76,21 @@ def station_cell_day_mean(readings: DataFrame, stations: DataFrame, code_map: Da
     return r.groupBy("source", F.col("label").alias("parameter"), "cell_id", "day").agg(F.avg("value").alias("value"))
 
 
+def cubes_of_boxes(readings: DataFrame, stations: DataFrame, code_map: DataFrame, boxes: DataFrame, req: Request) -> DataFrame:
+    """The combined station cube of every box in one job: key, parameter, cell_id, day, value.
+
+    Readings are summed up per station and day first; only these sums are repeated for each of the
+    boxes (key, n, s, e, w) that hold their station. ``req`` gives the dates, level and factors.
+    """
+    r = valid_values(readings_in_period(readings, req)).withColumn("code", norm_code("parameter"))
+    r = r.join(requested_codes(code_map, req.factors), ["source", "code"]).dropDuplicates([*READING_COLUMNS, "label"])
+    daily = r.groupBy("source", "label", "station_id", "day").agg(F.sum("value").alias("total"), F.count("*").alias("n"))
+    placed = daily.join(stations_in_boxes(stations, boxes, req.level), "station_id")
+    cube = ["key", F.col("label").alias("parameter"), "cell_id", "day"]
+    per_source = placed.groupBy(*cube, "source").agg((F.sum("total") / F.sum("n")).alias("value"))
+    return per_source.groupBy("key", "parameter", "cell_id", "day").agg(F.avg("value").alias("value"))
+
+
 def _station_daily(
     readings: DataFrame,
     stations: DataFrame,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from envcube.functions import s2
 from envcube.functions.common import f32, in_box_f32
+from envcube.operators.cover import cover_boxes
 from envcube.plans.request import Box
 
 
@@ -30,6 +31,23 @@ def station_cells(stations: DataFrame, box: Box, level: int) -> DataFrame:
     return with_point_cell(stations_in_box(stations, box), "lat", "lon", level)
 
 
+#: Level of the cells through which points and many boxes find each other.
+MEETING_LEVEL = 5
+
+
+def stations_in_boxes(stations: DataFrame, boxes: DataFrame, level: int) -> DataFrame:
+    """``key, station_id, cell_id`` of each station in each closed box (key, n, s, e, w) that holds it.
+
+    A station is compared only with boxes that meet its own coarse cell, so any number of boxes
+    takes one equality join.
+    """
+    placed = stations.select("station_id", f32("latitude").alias("lat"), f32("longitude").alias("lon")).dropna()
+    placed = with_point_cell(with_point_cell(placed, "lat", "lon", level), "lat", "lon", MEETING_LEVEL, "near")
+    near = cover_boxes(boxes, MEETING_LEVEL).withColumnRenamed("cell_id", "near").join(boxes, "key")
+    inside = F.col("lat").between(f32("s"), f32("n")) & F.col("lon").between(f32("w"), f32("e"))
+    return placed.join(near, "near").where(inside).select("key", "station_id", "cell_id")
+
+
 def assign_cells(stations: DataFrame, level: int) -> DataFrame:
     """Cell id and token of every station with both coordinates."""
     st = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())

@@ -1,46 +1,57 @@
 """Streaming daily aggregation of real-time river-gauge readings.
 
-Event-time tumbling windows of one UTC day with a two-day watermark; windows are
-appended to the sink once the watermark passes them. When the input is a bounded
-table and the stream has consumed all of it, the windows still open are final too:
-:func:`finish` appends them from the same definition, so the sink ends equal to the
-batch result. Progress and window state live in the checkpoint, so a restarted
-query resumes where it stopped.
+Event-time tumbling windows of one UTC day with a two-day watermark; each window is appended to
+the sink once, when the watermark passes it. Progress and window state live in the checkpoint, so a
+restarted query resumes where it stopped.
+
+The watermark follows the readings, so the last days of a gauge table stay open for as long as
+more may come. ``close`` says that nothing will: it leaves a closing mark, a time stamp beyond all
+days, in a folder that the same query reads as its second input. The mark moves the watermark past
+every open window and the stream itself appends them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from envcube.functions.common import utc_day
-from envcube.sources.hydrometry import ACCEPTED_QUALIFICATIONS, realtime_to_daily
+from envcube.sources.hydrometry import ACCEPTED_QUALIFICATIONS
 from envcube.sources.tables import SCHEMAS, read_stream
 
 WATERMARK = "2 days"
+#: Later than any reading; its own window never closes.
+END_OF_TIME = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
+_SCHEMA = SCHEMAS["hydro_readings"]
+
 
+def _marks(checkpoint_path: str) -> str:
+    return checkpoint_path.rstrip("/") + "_closing"
 
-def daily_windows(stream: DataFrame) -> DataFrame:
+
+def daily_windows(stream: DataFrame, marks: DataFrame) -> DataFrame:
     """Closed daily windows of valid real-time rows: max level (H), mean flow (Q)."""
     rt = stream.where(
         (F.col("series") == "realtime")
         & F.col("qualification").isin(*ACCEPTED_QUALIFICATIONS)
         & F.col("value").isNotNull()
     )
-    rt = rt.withWatermark("obs_time", WATERMARK).dropDuplicates(list(SCHEMAS["hydro_readings"].fieldNames()))
+    rt = rt.unionByName(marks).withWatermark("obs_time", WATERMARK).dropDuplicates(_SCHEMA.fieldNames())
     value = F.when(F.col("measure") == "H", F.max("value")).otherwise(F.avg("value"))
     agg = rt.groupBy(F.window("obs_time", "1 day"), "station_code", "measure").agg(value.alias("value"))
-    return agg.select(
-        "station_code", "measure", utc_day("window.start").alias("day"), "value",
-        F.col("window.start").alias("window_start"),
-    )
+    return agg.select("station_code", "measure", utc_day("window.start").alias("day"), "value")
 
 
-def start(spark: SparkSession, hydro_path: str, sink_path: str, checkpoint_path: str, files_per_batch: int = 1):
-    """Start the append-mode query over the gauge files available now."""
+def start(spark: SparkSession, hydro_path: str, sink_path: str, checkpoint_path: str, files_per_batch: int = 1) -> StreamingQuery:
+    """Start the append-mode query over the gauge files and closing marks available now."""
+    spark.createDataFrame([], _SCHEMA).write.mode("ignore").parquet(_marks(checkpoint_path))
     stream = read_stream(spark, hydro_path, "hydro_readings", files_per_batch)
+    marks = spark.readStream.schema(_SCHEMA).parquet(_marks(checkpoint_path))
     return (
-        daily_windows(stream)
+        daily_windows(stream, marks)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", sink_path)
@@ -50,32 +61,24 @@ def start(spark: SparkSession, hydro_path: str, sink_path: str, checkpoint_path:
     )
 
 
-def finish(spark: SparkSession, hydro: DataFrame, sink_path: str) -> DataFrame:
-    """Append the windows the watermark has not closed yet, once the bounded input is consumed.
+def close(spark: SparkSession, checkpoint_path: str) -> None:
+    """Let the next run of the query append all open windows; readings that come later are late.
 
-    The still-open windows are those missing from the sink; they are computed with
-    the batch definition and written to a separate folder, so rerunning ``finish``
-    rewrites that folder instead of duplicating rows.
+    Closing again changes nothing.
     """
-    emitted = spark.read.parquet(sink_path).select("station_code", "measure", "day")
-    rest = realtime_to_daily(hydro).join(emitted, ["station_code", "measure", "day"], "left_anti")
-    rest.write.mode("overwrite").parquet(sink_path.rstrip("/") + "_final")
-    return read_result(spark, sink_path)
-
-
-def read_result(spark: SparkSession, sink_path: str) -> DataFrame:
-    cols = ["station_code", "measure", "day", "value"]
-    closed = spark.read.parquet(sink_path).select(*cols)
-    try:
-        tail = spark.read.parquet(sink_path.rstrip("/") + "_final").select(*cols)
-    except Exception:
-        return closed
-    return closed.unionByName(tail)
-
-
-def run(spark: SparkSession, hydro_path: str, hydro: DataFrame, sink_path: str, checkpoint_path: str) -> DataFrame:
-    q = start(spark, hydro_path, sink_path, checkpoint_path)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return finish(spark, hydro, sink_path)
+    marked = spark.read.schema(_SCHEMA).parquet(_marks(checkpoint_path))
+    if marked.isEmpty():
+        mark = {f: None for f in _SCHEMA.fieldNames()} | {"obs_time": END_OF_TIME}
+        spark.createDataFrame([mark], _SCHEMA).coalesce(1).write.mode("append").parquet(_marks(checkpoint_path))
+
+
+def run(spark: SparkSession, hydro_path: str, sink_path: str, checkpoint_path: str) -> DataFrame:
+    """Consume a complete gauge table and return its daily values; a run that was stopped is taken up again."""
+    for closing in (False, True):
+        if closing:
+            close(spark, checkpoint_path)
+        query = start(spark, hydro_path, sink_path, checkpoint_path)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+    return spark.read.parquet(sink_path).select("station_code", "measure", "day", "value")

@@ -1,4 +1,5 @@
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,7 +51,38 @@ def test_ingest_merge_and_idempotence(spark, tmp_path):
     for attempt in ("b1", "b1-again"):
         ingest.merge_batch(late, stations, code_map, table, str(tmp_path / "q3"), str(tmp_path / "stage"), attempt)
         assert _rows(ingest.read_table(spark, table)) == full
-    assert ingest.merged_high_water(spark, table).startswith("2023-02-03")
+    assert ingest.merged_high_water(spark, table) == dt.datetime(2023, 2, 3, tzinfo=UTC)
+
+
+class Stop(Exception):
+    """Stands for a lost driver."""
+
+
+@pytest.mark.parametrize("point", ["before", "between delete and rename", "after"])
+def test_a_stopped_merge_loses_nothing(spark, tmp_path, monkeypatch, point):
+    readings, stations, code_map = _inputs(spark)
+    cut = F.lit(dt.datetime(2023, 2, 1, tzinfo=UTC))
+    table, args = str(tmp_path / "table"), (str(tmp_path / "q"), str(tmp_path / "stage"))
+    ingest.ingest_readings(readings, stations, code_map, str(tmp_path / "all"), str(tmp_path / "aq"))
+    ingest.ingest_readings(readings.where(F.col("received_at") <= cut), stations, code_map, table, str(tmp_path / "tq"))
+    put = ingest._put_in_place
+
+    def stopped(spark, staging, table_path, columns):
+        if point == "between delete and rename":
+            for part in (tmp_path / "table").glob("source=*/obs_year=*"):
+                shutil.rmtree(part)  # as a swap does that got half way
+        elif point == "after":
+            put(spark, staging, table_path, columns)
+        raise Stop
+
+    late = readings.where(F.col("received_at") > cut)
+    monkeypatch.setattr(ingest, "_put_in_place", stopped)
+    with pytest.raises(Stop):
+        ingest.merge_batch(late, stations, code_map, table, *args, "b1")
+    monkeypatch.setattr(ingest, "_put_in_place", put)
+    # The restarted loader sends everything again, under the same name.
+    ingest.merge_batch(readings, stations, code_map, table, *args, "b1", in_order=True)
+    assert _rows(ingest.read_table(spark, table)) == _rows(ingest.read_table(spark, str(tmp_path / "all")))
 
 
 def test_stream_loader_equals_full_load(spark, tmp_path):

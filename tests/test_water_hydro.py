@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from envcube.functions.common import below_limit, parse_lab_number, utc_day
+from envcube.streaming import hydro as hydro_stream
 from envcube.sources import hydrometry, water_quality as wq
 from envcube.sources.tables import SCHEMAS
 
@@ -84,12 +85,14 @@ def test_merge_realtime_after_last_consolidated_day(spark):
     assert ("A", "H", 2) in got and ("B", "Q", 20) in got
 
 
-def test_stream_equals_batch(spark, tmp_path):
-    from envcube.streaming import hydro as hydro_stream
-
-    src = tmp_path / "hydro_readings.parquet"
-    _hydro(spark).coalesce(1).write.parquet(str(src))
-    out = hydro_stream.run(spark, str(src), _hydro(spark), str(tmp_path / "daily"), str(tmp_path / "ckpt"))
-    got = sorted((r.station_code, r.measure, r.day, round(r.value, 9)) for r in out.collect())
-    want = sorted((r.station_code, r.measure, r.day, round(r.value, 9)) for r in hydrometry.realtime_to_daily(_hydro(spark)).collect())
-    assert got == want
+def test_stream_emits_each_day_once_across_restarts(spark, tmp_path):
+    src, sink, checkpoint = tmp_path / "hydro_readings.parquet", str(tmp_path / "daily"), str(tmp_path / "ckpt")
+    rows = lambda df: sorted((r.station_code, r.measure, r.day, round(r.value, 9)) for r in df.collect())
+    early = F.col("obs_time") < F.lit(dt.datetime(2024, 12, 3, tzinfo=UTC))
+    _hydro(spark).where(early).coalesce(1).write.parquet(str(src))
+    hydro_stream.start(spark, str(src), sink, checkpoint).awaitTermination()
+    assert spark.read.parquet(sink).count() == 0  # the last two days stay open
+    _hydro(spark).where(~early).coalesce(1).write.mode("append").parquet(str(src))
+    want = rows(hydrometry.realtime_to_daily(_hydro(spark)))
+    for _ in range(2):  # running again changes nothing
+        assert rows(hydro_stream.run(spark, str(src), sink, checkpoint)) == want
