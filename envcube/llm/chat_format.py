@@ -41,10 +41,18 @@ def text_part(text: Column) -> Column:
     return F.array(part)
 
 
-def _visit(part: Column) -> Column:
-    """Content that one part leaves in the text."""
-    attached = part["type"].isin(*TOKENS_PER_UNIT)
-    return F.when(attached, F.concat(F.lit("<|"), part["type"], F.lit("|>"))).otherwise(escape(part["text"]))
+def _visited(parts: Column) -> Column:
+    """Content of a turn: texts escaped as one where they meet, so that no control string arises between them."""
+
+    def visit(done: Column, part: Column) -> Column:
+        text = F.concat(done["text"], F.coalesce(part["text"], F.lit("")))
+        closed = F.concat(done["content"], escape(done["text"]), F.lit("<|"), part["type"], F.lit("|>"))
+        attached = part["type"].isin(*TOKENS_PER_UNIT)
+        pair = lambda content, open_: F.struct(content.alias("content"), open_.alias("text"))
+        return F.when(attached, pair(closed, F.lit(""))).otherwise(pair(done["content"], text))
+
+    start = F.struct(F.lit("").alias("content"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, visit, lambda done: F.concat(done["content"], escape(done["text"])))
 
 
 def _attachment(part: Column) -> Column:
@@ -66,7 +74,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         "conv_id",
         "turn",
         F.concat(F.lit(_START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit(_LINE)), F.lit("\n")).alias("head"),
-        F.array_join(F.transform(parts, _visit), "").alias("content"),
+        _visited(parts).alias("content"),
         F.transform(F.filter(parts, lambda p: p["type"].isin(*TOKENS_PER_UNIT)), _attachment).alias("attached"),
         F.coalesce(F.col("role") == "assistant", F.lit(False)).alias("learnt"),
     )

@@ -32,6 +32,13 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, *paths: str) -> None:
+    """Delete tables that ``stored`` wrote in this run and that no later step reads."""
+    for path in paths:
+        where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, component) of every node of ``links`` (a long, b long); a component is its lowest id.
 

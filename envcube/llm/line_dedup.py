@@ -2,7 +2,7 @@
 
 An exact set-similarity join over the distinct words of each line, in DataFrame operations alone:
 
-1. Equal lines are joined first, so that a line that half the corpus shares is compared once.
+1. Lines with equal sets of words are joined first, so that a line that half the corpus shares is compared once.
 2. Words are ordered by rarity, and only the first few of a line, its prefix, can lead to a partner: two
    lines of similarity ``SIMILARITY`` share a word of their prefixes.
 3. Under each shared word, all lines are compared with its earliest and its most copied line. That settles
@@ -10,11 +10,11 @@ An exact set-similarity join over the distinct words of each line, in DataFrame
 4. Lines that are still unmatched are compared with all earlier lines under their words. Length, position and a
    bitmap of the words rule out most pairs before their texts are compared.
 
-Lines come in the order of doc_id, null first, and of their place in the text. A line goes if an earlier one of
-Jaccard similarity ``SIMILARITY`` or more exists, whether that one stays or not. Words
-stand between white space, without regard to case. A line of fewer than ``LEAST_WORDS`` words, or in a script without
-blanks, goes if an earlier one is exactly the same; lines without words stay. Null texts stay null. Rows that agree in doc_id and text count as one row and come
-out alike. An empty table stays empty.
+Lines come in the order of doc_id, null first, of their place in the text and, where rows share an id, of a
+hash of the row. A line goes if an earlier one of Jaccard similarity ``SIMILARITY`` or more exists, whether that one
+stays or not; the first of a group always stays. Words stand between white space, without regard to case, so short lines
+and those of scripts without blanks go if an earlier one has the same words. Lines without words stay. Null texts
+stay null. Rows that agree in doc_id and text count as one row and come out alike. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -23,65 +23,57 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.storage import run_dir
-from .components import stored
+from .components import discard, stored
 
 SIMILARITY = 0.9
-LEAST_WORDS = 5
+#: Lines of fewer different words resemble none but those with the same words.
+LEAST_SIZE = next(n for n in range(1, 1000) if n / (n + 1) >= SIMILARITY - 1e-9)
 #: Hashed words share so many counters; a collision makes a word look more frequent and no more.
 _COUNTERS = 1 << 16
 _WORD_BITS = 43
-_SPACES = r"\s\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+#: White space other than the blank and the line feed.
+_SPACES = "\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), f"[{_SPACES}]+"), "")
-
-
-def _long(line: Column) -> Column:
-    """Whether a line has ``LEAST_WORDS`` words or more."""
-    return line.rlike(f"^[{_SPACES}]*+(?:[^{_SPACES}]++[{_SPACES}]++){{{LEAST_WORDS - 1}}}[^{_SPACES}]")
+def _words(text: Column) -> Column:
+    """Hashes of the words of a text, repeated ones included."""
+    plain = F.translate(F.lower(text), _SPACES + "\n", " " * (len(_SPACES) + 1))
+    return F.array_remove(F.transform(F.split(plain, " "), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
 
 
 def _blank(line: Column) -> Column:
-    return ~line.rlike(f"[^{_SPACES}]")
-
-
-def _first_short(lines: DataFrame) -> DataFrame:
-    """(key, line) of the first of all equal short lines."""
-    short = lines.where(~_long(F.col("text")) & ~_blank(F.col("text")))
-    first = short.groupBy(F.xxhash64("text").alias("same")).agg(F.min(F.struct("doc_id", "line", "key")).alias("at"))
-    return first.select("at.key", "at.line")
+    return F.trim(F.translate(line, _SPACES, " " * len(_SPACES))) == ""
 
 
-def _magnitudes(lines: DataFrame) -> Column:
+def _magnitudes(documents: DataFrame) -> Column:
     """Binary digits in the number of occurrences under each counter, as a constant array."""
-    counter = F.pmod(F.xxhash64("word"), F.lit(_COUNTERS)).cast("int")
-    counted = lines.select(F.explode(_words(F.col("text"))).alias("word")).groupBy(counter.alias("id")).count()
+    words = documents.select(F.explode(_words(F.col("text"))).alias("word"))
+    counted = words.groupBy(F.pmod("word", F.lit(_COUNTERS)).cast("int").alias("id")).count()
     found = {r.id: r["count"].bit_length() for r in counted.collect()}  # a row for each counter at most
     return F.split(F.lit(",".join(str(found.get(i, 0)) for i in range(_COUNTERS))), ",").cast("array<int>")
 
 
 def _distinct_lines(lines: DataFrame, magnitude: Column) -> DataFrame:
-    """Each different line with its first place, number of copies, size, bitmap and prefix."""
+    """Each different set of words with its first place, number of copies, size, bitmap and prefix."""
 
     def rarity(h: Column) -> Column:
         seen = F.get(magnitude, F.pmod(h, F.lit(_COUNTERS)).cast("int")).cast("long")
         return F.shiftleft(seen, _WORD_BITS).bitwiseOR(h.bitwiseAND((1 << _WORD_BITS) - 1))
 
-    hashed = F.transform(_words(F.col("text")), lambda w: F.xxhash64(w))
-    ordered = lines.select("key", "doc_id", "line", F.sort_array(F.array_distinct(F.transform(hashed, rarity))).alias("words"))
+    ranked = F.sort_array(F.array_distinct(F.transform(_words(F.col("text")), rarity)))
+    ordered = lines.select(F.struct("doc_id", "line", "key").alias("at"), ranked.alias("words")).where(F.size("words") > 0)
     bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))
     size = F.size("words")
+    prefix = F.slice("words", F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1)
     measured = ordered.select(
         F.xxhash64("words").alias("set"),
-        F.struct("doc_id", "line").alias("at"),
-        "key",
+        "at",
         size.alias("size"),
         F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseOR(bit(w))).alias("bits"),
-        F.slice("words", F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1).alias("prefix"),
+        F.when(size >= LEAST_SIZE, prefix).alias("prefix"),
     )
     same = [F.any_value(c).alias(c) for c in ("size", "bits", "prefix")]
-    return measured.groupBy("set").agg(F.min("at").alias("at"), F.min_by("key", "at").alias("key"), F.count("*").alias("copies"), *same)
+    return measured.groupBy("set").agg(F.min("at").alias("at"), F.count("*").cast("int").alias("copies"), *same)
 
 
 def _need() -> Column:
@@ -98,54 +90,59 @@ def _may_agree() -> Column:
     return (F.col("size") - lacking("bits", "other_bits") >= _need()) & (F.col("other_size") - lacking("other_bits", "bits") >= _need())
 
 
-def _similar(pairs: DataFrame, distinct: DataFrame, lines: DataFrame) -> DataFrame:
-    """Sets of the later lines of those ``pairs`` (a, b) that reach the similarity."""
+def _similar(pairs: DataFrame, distinct: DataFrame, documents: DataFrame, path: str) -> DataFrame:
+    """Sets of the later lines of those ``pairs`` (a, b) that reach the similarity, stored at ``path``."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    needed = distinct.select("set", "at", "key", F.col("at.line").alias("line")).join(needed, "set", "left_semi")
-    texts = lines.select("key", "line", "text").join(needed, ["key", "line"])
-    side = lambda name: texts.select(F.col("set").alias(name), F.col("at").alias(f"{name}_at"), F.col("text").alias(f"{name}_text"))
+    needed = distinct.select("set", "at").join(needed, "set", "left_semi")
+    # Texts are read from the documents and cut to the lines in question before anything is shuffled by line.
+    places = needed.groupBy("at.key").agg(F.collect_list(F.struct("at.line", "set", "at")).alias("places"))
+    found = documents.select("key", "text").join(places, "key").select(F.split("text", "\n").alias("lines"), F.inline("places"))
+    found = found.select("set", "at", F.array_distinct(_words(F.get("lines", F.col("line")))).alias("words"))
+    texts = stored(found.dropDuplicates(["set"]), f"{path}-texts")  # equal rows bring equal lines
+    side = lambda name: texts.select(F.col("set").alias(name), F.col("at").alias(f"{name}_at"), F.col("words").alias(f"{name}_words"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    words = {name: F.array_distinct(_words(F.col(f"{name}_text"))) for name in ("a", "b")}
-    both = both.select("a", "b", "a_at", "b_at", *(v.alias(f"{k}_words") for k, v in words.items()))
     common = F.size(F.array_intersect("a_words", "b_words"))
     union = F.size("a_words") + F.size("b_words") - common
-    return both.where(common >= SIMILARITY * union - 1e-9).select(F.when(F.col("a_at") > F.col("b_at"), F.col("a")).otherwise(F.col("b")).alias("set"))
+    later = F.when(F.col("a_at") > F.col("b_at"), F.col("a")).otherwise(F.col("b"))
+    found = stored(both.where(common >= SIMILARITY * union - 1e-9).select(later.alias("set")).distinct(), path)
+    discard(documents.sparkSession, f"{path}-texts")
+    return found
 
 
 def kept_lines(documents: DataFrame) -> DataFrame:
     """(key, kept): for each row of ``documents`` (key, doc_id, text) its lines with words that stay, by place."""
-    folder = run_dir(documents.sparkSession, "line_dedup")
+    spark = documents.sparkSession
+    folder = run_dir(spark, "line_dedup")
     lines = documents.select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    short = _first_short(lines)
-    lines = lines.where(_long(F.col("text")))
-    distinct = stored(_distinct_lines(lines, _magnitudes(lines)), f"{folder}/distinct")
+    distinct = stored(_distinct_lines(lines, _magnitudes(documents)), f"{folder}/distinct")
 
-    columns = ["set", "at", "size", "bits"]
-    words = distinct.select(*columns, "copies", F.posexplode("prefix").alias("place", "word"))
+    # Both the leaders of a word and its lines are taken from this one shuffle.
+    columns = ["set", "size", "bits"]
+    words = distinct.select(*columns, F.col("at.doc_id").alias("doc"), "copies", F.posexplode("prefix").alias("place", "word")).repartition("word")
     leaders = words.groupBy("word").agg(
-        F.min(F.struct("at", "size", "bits", "set")).alias("earliest"),
-        F.max(F.struct("copies", "size", "bits", "set")).alias("commonest"),
-        F.count("*").alias("n"),
+        F.min(F.struct("doc", *columns)).alias("earliest"), F.max(F.struct("copies", *columns)).alias("commonest"), F.count("*").alias("n")
     )
-    shared = words.drop("copies").join(leaders.where("n > 1"), "word")
-    leader = lambda name: F.struct(*(F.col(f"{name}.{c}").alias(c) for c in ("set", "size", "bits")))
-    led = shared.withColumn("leader", F.explode(F.array(leader("earliest"), leader("commonest"))))
-    led = led.select("*", *(F.col(f"leader.{c}").alias(f"other_{c}") for c in ("set", "size", "bits")))
-    led = led.where((F.col("set") != F.col("other_set")) & _may_agree()).select(F.col("set").alias("a"), F.col("other_set").alias("b"))
-    led = stored(led.distinct(), f"{folder}/led")
-    settled = stored(_similar(led, distinct, lines).distinct(), f"{folder}/settled")
+    shared = stored(words.join(leaders.where("n > 1"), "word"), f"{folder}/shared")
+    leader = lambda name: F.struct(*(F.col(f"{name}.{c}").alias(c) for c in columns))
+    led = shared.select(*columns, F.explode(F.array(leader("earliest"), leader("commonest"))).alias("leader"))
+    led = led.select(*columns, *(F.col(f"leader.{c}").alias(f"other_{c}") for c in columns))
+    led = led.where((F.col("set") != F.col("other_set")) & _may_agree())
+    led = stored(led.select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b")).distinct(), f"{folder}/led")
+    settled = _similar(led, distinct, documents, f"{folder}/settled")
 
     # Where two lines share a word, one of them is the earliest: that pair is settled.
-    shared = stored(words.drop("copies").join(leaders.where("n > 2").select("word"), "word", "left_semi"), f"{folder}/shared")
-    later = shared.select("word", "place", *columns).join(settled, "set", "left_anti")
-    earlier = shared.select("word", *(F.col(c).alias(f"other_{c}") for c in ("place", *columns)))
+    open_words = shared.where("n > 2").select("word", "place", "doc", *columns)
+    later = open_words.join(settled, "set", "left_anti")
+    earlier = open_words.select("word", *(F.col(c).alias(f"other_{c}") for c in ("place", "doc", *columns)))
     rest = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-    close = (F.col("other_at") < F.col("at")) & (rest + F.least("place", "other_place") >= _need()) & _may_agree()
+    before = F.col("other_doc").isNull() | (F.col("other_doc") <= F.col("doc"))  # within a document, their places decide later
+    close = before & (F.col("set") != F.col("other_set")) & (rest + F.least("place", "other_place") >= _need()) & _may_agree()
     open_pairs = later.join(earlier, "word").where(close).select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct()
     open_pairs = stored(open_pairs, f"{folder}/open")
-    matched = settled.unionByName(_similar(open_pairs, distinct, lines))
-    stays = distinct.select("set", "at", "key").join(matched, "set", "left_anti")
-    return stays.select("key", "at.line").unionByName(short).groupBy("key").agg(F.collect_list("line").alias("kept"))
+    discard(spark, f"{folder}/shared", f"{folder}/led")
+    matched = settled.unionByName(_similar(open_pairs, distinct, documents, f"{folder}/matched"))
+    stays = distinct.select("set", "at").join(matched, "set", "left_anti")
+    return stays.groupBy("at.key").agg(F.collect_list("at.line").alias("kept"))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:

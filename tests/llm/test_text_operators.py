@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from envcube.llm.components import components
@@ -105,9 +106,38 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
 
 def test_words_of_lines_stand_between_any_white_space(spark):
     tabbed = "\t".join(f"word{i}" for i in range(20))
-    rows = [(1, f"{tabbed}\n\n没有空格的一行文字"), (2, f"{tabbed}\tmore\n\n没有空格的一行文字\n \t"), (3, "Short\nshort\nShort")]
+    rows = [(1, f"{tabbed}\n\n没有空格的一行文字"), (2, f"{tabbed}\tmore\n\n没有空格的一行文字\n \t"), (3, "Short\nshorter\nshort")]
     found = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {1: rows[0][1], 2: "\n \t", 3: "Short\nshort"}
+    assert found == {1: rows[0][1], 2: "\n \t", 3: "Short\nshorter"}
+
+
+def test_lines_equal_brute_force_with_repeated_and_missing_ids(spark):
+    pick = random.Random(21)
+    vocabulary = [f"w{i}" for i in range(60)]
+    base = [pick.sample(vocabulary, pick.choice((1, 3, 9, 10, 20, 25))) for _ in range(12)]
+
+    def line():
+        words = list(pick.choice(base))
+        if pick.random() < 0.6:
+            words[pick.randrange(len(words))] = pick.choice(vocabulary)
+        if pick.random() < 0.3:
+            words.append(pick.choice(vocabulary))
+        return pick.choice((" ", "\t", "  ")).join(w.upper() if pick.random() < 0.1 else w for w in words)
+
+    # Ids repeat and are missing; the first two rows hold similar lines at the same place.
+    rows = [(7, " ".join(vocabulary[:20])), (7, " ".join([*vocabulary[:20], "more"])), (None, "a b c"), (None, "C b a")]
+    rows += [(pick.choice((None, *range(12))), "\n".join(line() for _ in range(pick.randint(1, 6)))) for _ in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    key = {(r.doc_id, r.text): r.key for r in docs.select("*", F.xxhash64("doc_id", "text").alias("key")).collect()}
+    placed = sorted(
+        ((i is not None, i or 0, n, key[i, t]), frozenset(part.lower().split()), (i, t)) for i, t in set(rows) for n, part in enumerate(t.split("\n"))
+    )
+    kept = {r: [] for r in rows}
+    for j, (at, words, row) in enumerate(placed):
+        if not any(len(words & w) >= 0.9 * len(words | w) - 1e-9 for _, w, _ in placed[:j]):
+            kept[row].append(row[1].split("\n")[at[2]])
+    found = sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in without_repeated_lines(docs).collect())
+    assert found == sorted((i is None, i or 0, "\n".join(kept[i, t])) for i, t in rows)
 
 
 def test_benchmark_passages_of_every_length(spark):
