@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from envcube.functions.common import in_box_f32, nan_to_null, utc_day
 from envcube.plans.request import Request
+from envcube.sources.station_readings import readings_in_period
 from envcube.sources.stations import with_point_cell
 
 KELVIN = 273.15
@@ -45,8 +46,8 @@ def reanalysis_daily_grid(grid: DataFrame) -> DataFrame:
 def normalize_reanalysis(grid: DataFrame, req: Request) -> DataFrame:
     """Daily temperature (°C), precipitation and soil water per cell for the requested factors."""
     b = req.box
-    g = grid.where(in_box_f32("latitude", "longitude", b.north, b.south, b.east, b.west))
-    daily = reanalysis_daily_grid(g).where(F.col("day").between(F.lit(req.day_from), F.lit(req.day_to)))
+    g = readings_in_period(grid, req, "valid_time").where(in_box_f32("latitude", "longitude", b.north, b.south, b.east, b.west))
+    daily = reanalysis_daily_grid(g)
     daily = with_point_cell(daily, "latitude", "longitude", req.level)
     wanted = [VARIABLES[f] for f in VARIABLES if f in req.factors]
     if not wanted:

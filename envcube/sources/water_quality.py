@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from envcube.functions.common import below_limit, in_box_f32, parse_lab_number, utc_day
 from envcube.operators.joins import bounded_broadcast
 from envcube.plans.request import Request
+from envcube.sources.station_readings import readings_in_period
 from envcube.sources.stations import with_point_cell
 
 #: Unit of phosphate results expressed as P2O5, and the factor converting them to P.
@@ -62,14 +63,15 @@ def _points_in_box(samples: DataFrame, req: Request) -> DataFrame:
     return with_point_cell(pts, "latitude", "longitude", req.level).select("point_code", "cell_id")
 
 
-def _in_period(df: DataFrame, req: Request) -> DataFrame:
-    return df.where(F.col("day").between(F.lit(req.day_from), F.lit(req.day_to)))
+def _in_period(samples: DataFrame, req: Request) -> DataFrame:
+    """Samples of the request's days; the bounds reach the scan."""
+    return readings_in_period(samples, req, "sampled_at").drop("day")
 
 
 def points_per_cell(samples: DataFrame, req: Request) -> DataFrame:
     """Distinct sampling points with a numeric result per (network, cell, day)."""
-    s = _with_result(samples).where(F.col("result").isNotNull()).withColumn("day", utc_day("sampled_at"))
-    s = _in_period(s, req).select("network", "point_code", "day")
+    s = _with_result(_in_period(samples, req)).where(F.col("result").isNotNull())
+    s = s.select("network", "point_code", utc_day("sampled_at").alias("day"))
     s = s.join(bounded_broadcast(_points_in_box(samples, req)), "point_code")
     return s.groupBy("network", "cell_id", "day").agg(F.countDistinct("point_code").alias("n_points"))
 
@@ -85,13 +87,12 @@ def _labels(code_map: DataFrame, source: str) -> DataFrame:
 def _french_quality(
     samples: DataFrame, code_map: DataFrame, req: Request, network: str, source: str, accepted=None
 ) -> DataFrame:
-    s = samples.where(F.col("network") == network)
+    s = _in_period(samples.where(F.col("network") == network), req)
     if accepted is not None:
         s = s.where(accepted)
     labels = bounded_broadcast(_labels(code_map, source))
     s = s.join(labels.select("param_code").distinct(), "param_code", "left_semi")
-    pivot = _in_period(substance_pivot(s), req)
-    pivot = pivot.withColumn(
+    pivot = substance_pivot(s).withColumn(
         "value", F.when(F.col("unit") == P2O5_UNIT, F.col("value") * P2O5_TO_P).otherwise(F.col("value"))
     )
     # Point positions come from all of the point's samples, not only the accepted ones.
@@ -114,10 +115,10 @@ def normalize_fr_sw_quality(samples: DataFrame, code_map: DataFrame, req: Reques
 
 def _row_cell_quality(samples: DataFrame, code_map: DataFrame, req: Request, network: str, source: str) -> DataFrame:
     b = req.box
-    s = samples.where(F.col("network") == network)
+    s = _in_period(samples.where(F.col("network") == network), req)
     s = s.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     s = s.join(bounded_broadcast(_labels(code_map, source)), "param_code").dropDuplicates()
-    s = _in_period(_with_result(s).withColumn("day", utc_day("sampled_at")), req)
+    s = _with_result(s).withColumn("day", utc_day("sampled_at"))
     s = s.where(in_box_f32("latitude", "longitude", b.north, b.south, b.east, b.west))
     s = with_point_cell(s, "latitude", "longitude", req.level)
     out = s.groupBy("parameter", "cell_id", "day").agg(F.avg("result").alias("value"))
