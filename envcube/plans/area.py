@@ -101,13 +101,13 @@ def stage_readings(t: Tables, req: Request, kept: list[str], path: str) -> Table
 
 
 def per_source_results(
-    t: Tables, req: Request, kept: list[str], added: SourceRegistry
+    t: Tables, req: Request, kept: list[str], added: SourceRegistry | None = None
 ) -> tuple[DataFrame | None, dict[str, str]]:
     """Union of the long results of the kept sources, and the status of each source."""
     status: dict[str, str] = {}
     parts = []
     for source in kept:
-        fn = added.reader(source) if source in added else NORMALISERS.get(source)
+        fn = added.reader(source) if added and source in added else NORMALISERS.get(source)
         if fn is None:
             status[source] = NOT_CELL_KEYED.get(source, "no normaliser")
             continue
