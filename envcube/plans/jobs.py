@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from envcube.operators import combine, cover, fill, ingest, interpolate, mapdata, quality, reshape, wide
-from envcube.plans import area, catalog, registry, storage
+from envcube.plans import area, catalog, registry, storage, weather
 from envcube.plans import request as rq
 from envcube.sources import farm, html, hydrometry, rasters, reanalysis, surveys
 from envcube.sources import station_readings as sr
@@ -141,6 +141,25 @@ def normalize_meteo_cz(spark: SparkSession, base: str) -> DataFrame:
     return sr.normalize_meteo_cz(t.readings, t.station_periods, rq.STATIONS)
 
 
+# --- climate across sources ----------------------------------------------------------
+
+
+def blend_climate_sources(spark: SparkSession, base: str) -> DataFrame:
+    return weather.blend_climate_sources(_t(spark, base), rq.CLIMATE)
+
+
+def compare_climate_sources(spark: SparkSession, base: str) -> DataFrame:
+    return weather.compare_climate_sources(_t(spark, base), rq.CLIMATE)
+
+
+def samples_with_rainfall(spark: SparkSession, base: str) -> DataFrame:
+    return weather.samples_with_rainfall(_t(spark, base), rq.SAMPLES)
+
+
+def plot_daily_weather(spark: SparkSession, base: str) -> DataFrame:
+    return weather.plot_daily_weather(_t(spark, base), rq.FARM)
+
+
 # --- water quality ------------------------------------------------------------------
 
 

@@ -181,6 +181,12 @@ CROPS = Request(box=Box(55.0, 49.0, 24.5, 14.0), date_from="2022-11-01", date_to
 #: Station networks with a factor that only an added source serves.
 ADDED = STATIONS.with_(factors=(*STATIONS.factors, "potential evaporation"))
 
+#: Temperature and precipitation from every climate source, over the area and year of the station networks.
+CLIMATE = STATIONS.with_(factors=("temperature", "precipitation"))
+
+#: Water samples of one year, to be set against the rain before them.
+SAMPLES = WATER.with_(date_from="2023-02-01", date_to="2023-12-31")
+
 #: Countries of a whole-area request.
 AREA_COUNTRIES = ("DE", "PL", "CZ", "AT", "FR", "IE", "XK")
 
