@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from envcube.operators import combine, cover, fill, ingest, interpolate, mapdata, quality, reshape, wide
-from envcube.plans import area, catalog, registry, storage, weather
+from envcube.plans import area, catalog, registry, storage, store, weather
 from envcube.plans import request as rq
 from envcube.sources import farm, html, hydrometry, rasters, reanalysis, surveys
 from envcube.sources import station_readings as sr
@@ -526,6 +526,14 @@ def batch_country_requests(spark: SparkSession, base: str) -> DataFrame:
     return sr.cubes_of_boxes(t.readings, t.stations, t.code_map, catalog.country_boxes(t.countries), rq.STATIONS).withColumnRenamed("key", "country_code")
 
 
+def publish_observation_store(spark: SparkSession, base: str) -> DataFrame:
+    """All cell-day observations of a year, stored in one table; the rain gauges are then loaded anew, as after a correction."""
+    path = storage.run_dir(spark, "observation_store")
+    store.load_sources(_t(spark, base), rq.EVERYTHING, path)
+    store.load_sources(_t(spark, base), rq.EVERYTHING, path, ["rain_daily"])
+    return store.read_store(spark, path)
+
+
 def stream_hydro_daily(spark: SparkSession, base: str) -> DataFrame:
     run = storage.run_dir(spark, "stream_hydro_daily")
     return hydro_stream.run(spark, table_path(base, "hydro_readings"), f"{run}/daily", f"{run}/checkpoint")

@@ -186,27 +186,32 @@ SELECT parameter, cell_id, day, coalesce(
 FROM g
 """
 
-NORMALIZE_METEO_CZ_SQL = f"""
+
+def meteo_cz_sql(req: rq.Request) -> str:
+    return f"""
 WITH pairs AS (
   SELECT r.station_id, upper(trim(r.parameter)) AS element, {_day('r.obs_time')} AS day,
          {_nan_null('r.value')} AS value, p.latitude, p.longitude
   FROM readings r JOIN station_periods p
     ON r.station_id = p.station_id AND upper(trim(r.parameter)) = p.element
    AND r.obs_time >= p.begin_time AND r.obs_time <= p.end_time
-  WHERE r.source = 'meteo_cz' AND upper(trim(r.parameter)) IN ('T', 'SRA') AND {_period(S, 'r.obs_time')}),
+  WHERE r.source = 'meteo_cz' AND upper(trim(r.parameter)) IN ('T', 'SRA') AND {_period(req, 'r.obs_time')}),
 daily AS (SELECT station_id, element, day, latitude, longitude,
                  CASE WHEN element = 'SRA' THEN coalesce(sum(value), 0.0) ELSE avg(value) END AS value
           FROM pairs GROUP BY station_id, element, day, latitude, longitude),
 pts AS (SELECT element, day, value, CAST(CAST(latitude AS FLOAT) AS DOUBLE) AS lat,
                CAST(CAST(longitude AS FLOAT) AS DOUBLE) AS lon
-        FROM daily WHERE {_in_box_f32(S)}),
-{cell_ctes("c", "pts", S.level)}
+        FROM daily WHERE {_in_box_f32(req)}),
+{cell_ctes("c", "pts", req.level)}
 SELECT CASE element WHEN 'SRA' THEN 'Precipitation [mm]' ELSE 'Air temperature [°C]' END AS parameter,
        cell_id, day, avg(value) AS value
 FROM c GROUP BY element, cell_id, day HAVING avg(value) IS NOT NULL
 """
 
 
+NORMALIZE_METEO_CZ_SQL = meteo_cz_sql(S)
+
+
 # The clean observation table; the batch load and the streaming loader both end in it.
 INGEST_READINGS_SQL = """
 WITH r AS (SELECT station_id, source, lower(trim(parameter)) AS parameter, obs_time, value, unit, quality, received_at
@@ -297,20 +302,30 @@ rl AS (SELECT r.*, lower(trim(r.parameter)) AS code, CASE lower(trim(r.parameter
               {_day('r.obs_time')} AS day FROM r)"""
 
 
-NORMALIZE_SYNOP_DAILY_SQL = f"""
-WITH {_station_cells(S)},
-{_source_readings("synop_daily", {"tmp_mean": "Mean daily temperature [°C]", "precip_sum": "Daily precipitation sum [mm]"}, S, True)}
+
+def synop_daily_sql(req: rq.Request) -> str:
+    return f"""
+WITH {_station_cells(req)},
+{_source_readings("synop_daily", {"tmp_mean": "Mean daily temperature [°C]", "precip_sum": "Daily precipitation sum [mm]"}, req, True)}
 SELECT rl.label AS parameter, st.cell_id, rl.day, avg(rl.value) AS value
 FROM rl JOIN st ON rl.station_id = st.station_id GROUP BY ALL
 """
 
-NORMALIZE_RAIN_DAILY_SQL = f"""
-WITH {_station_cells(S)},
-{_source_readings("rain_daily", {"rain": "Precipitation [mm]"}, S, True)}
+
+NORMALIZE_SYNOP_DAILY_SQL = synop_daily_sql(S)
+
+
+def rain_daily_sql(req: rq.Request) -> str:
+    return f"""
+WITH {_station_cells(req)},
+{_source_readings("rain_daily", {"rain": "Precipitation [mm]"}, req, True)}
 SELECT rl.label AS parameter, st.cell_id, rl.day, avg(rl.value) AS value
 FROM rl JOIN st ON rl.station_id = st.station_id GROUP BY ALL
 """
 
+
+NORMALIZE_RAIN_DAILY_SQL = rain_daily_sql(S)
+
 NORMALIZE_GW_LEVEL_SQL = f"""
 WITH {_station_cells(S, "height_m IS NOT NULL")},
 {_source_readings("gw_level", {"water_level": "Depth to groundwater [cm]"}, S, True)}
@@ -318,9 +333,11 @@ SELECT 'Depth to groundwater [cm]' AS parameter, st.cell_id, rl.day, avg((st.hei
 FROM rl JOIN st ON rl.station_id = st.station_id GROUP BY ALL
 """
 
-NORMALIZE_CLIMATE_DAILY_SQL = f"""
-WITH {_station_cells(S)},
-{_source_readings("climate_daily", {"temperature_air_mean_2m": "t", "precipitation_height": "p"}, S, False)},
+
+def climate_daily_sql(req: rq.Request) -> str:
+    return f"""
+WITH {_station_cells(req)},
+{_source_readings("climate_daily", {"temperature_air_mean_2m": "t", "precipitation_height": "p"}, req, False)},
 sd AS (SELECT station_id, day, avg(CASE WHEN label = 't' THEN value END) AS t, avg(CASE WHEN label = 'p' THEN value END) AS p
        FROM rl GROUP BY ALL HAVING t IS NOT NULL AND p IS NOT NULL),
 tup AS (SELECT DISTINCT st.cell_id, sd.day, sd.t, sd.p FROM sd JOIN st ON sd.station_id = st.station_id),
@@ -329,12 +346,17 @@ SELECT 'Mean air temperature [°C]' AS parameter, cell_id, day, temp AS value FR
 UNION ALL SELECT 'Precipitation [mm]', cell_id, day, precip FROM cube
 """
 
-NORMALIZE_ALPINE_DAILY_SQL = f"""
-WITH {_station_cells(S)},
+
+NORMALIZE_CLIMATE_DAILY_SQL = climate_daily_sql(S)
+
+
+def alpine_daily_sql(req: rq.Request) -> str:
+    return f"""
+WITH {_station_cells(req)},
 r AS (SELECT station_id, lower(trim(parameter)) AS code, {_day('obs_time')} AS day,
              {_nan_null('value')} AS value
       FROM readings WHERE source = 'alpine_daily' AND lower(trim(parameter)) IN ('tl_mittel', 'rr')
-        AND {_period(S, 'obs_time')}),
+        AND {_period(req, 'obs_time')}),
 sd AS (SELECT station_id, day, avg(CASE WHEN code = 'tl_mittel' THEN value END) AS t,
               avg(CASE WHEN code = 'rr' THEN value END) AS p
        FROM r GROUP BY ALL HAVING t IS NOT NULL AND p IS NOT NULL),
@@ -343,6 +365,9 @@ SELECT 'Mean air temperature [°C]' AS parameter, cell_id, day, temp AS value FR
 UNION ALL SELECT 'Precipitation [mm]', cell_id, day, precip FROM cube
 """
 
+
+NORMALIZE_ALPINE_DAILY_SQL = alpine_daily_sql(S)
+
 VALIDITY_JOIN_READINGS_SQL = f"""
 SELECT r.station_id, upper(trim(r.parameter)) AS element, r.obs_time,
        {_nan_null('r.value')} AS value, p.begin_time, p.latitude, p.longitude
@@ -455,11 +480,12 @@ GROUP BY ALL
 
 REANALYSIS_DAILY_GRID_SQL = _REANALYSIS_DAILY
 
-_R = rq.REANALYSIS
-NORMALIZE_REANALYSIS_SQL = f"""
+
+def reanalysis_sql(req: rq.Request) -> str:
+    return f"""
 WITH g AS (SELECT *, CAST(latitude AS DOUBLE) AS lat, CAST(longitude AS DOUBLE) AS lon
-           FROM ({_REANALYSIS_DAILY}) WHERE {_in_box_f32(_R)} AND day BETWEEN DATE '{_R.date_from}' AND DATE '{_R.date_to}'),
-{cell_ctes("gc", "g", _R.level)},
+           FROM ({_REANALYSIS_DAILY}) WHERE {_in_box_f32(req)} AND day BETWEEN DATE '{req.date_from}' AND DATE '{req.date_to}'),
+{cell_ctes("gc", "g", req.level)},
 cube AS (SELECT cell_id, day, avg(t2m) - 273.15 AS t, avg(tp) * 86400 AS p, avg(swvl1) AS w FROM gc GROUP BY ALL)
 SELECT * FROM (
   SELECT '2 metre temperature [°C]' AS parameter, cell_id, day, t AS value FROM cube
@@ -468,6 +494,9 @@ SELECT * FROM (
 ) WHERE value IS NOT NULL
 """
 
+
+NORMALIZE_REANALYSIS_SQL = reanalysis_sql(rq.REANALYSIS)
+
 RASTER_PIXEL_CENTRES_SQL = """
 SELECT p.tile_id, p.band, p.pixel_row, p.pixel_col,
        t.x_origin + (p.pixel_col + 0.5) * t.x_step + (p.pixel_row + 0.5) * t.x_skew AS x,

@@ -187,6 +187,12 @@ CLIMATE = STATIONS.with_(factors=("temperature", "precipitation"))
 #: Water samples of one year, to be set against the rain before them.
 SAMPLES = WATER.with_(date_from="2023-02-01", date_to="2023-12-31")
 
+#: The whole Earth.
+EARTH = Box(90.0, -90.0, 180.0, -180.0)
+
+#: All sources over one year, for the stored table of observations.
+EVERYTHING = Request(box=EARTH, date_from="2023-01-01", date_to="2023-12-31", level=8, factors=FACTORS)
+
 #: Countries of a whole-area request.
 AREA_COUNTRIES = ("DE", "PL", "CZ", "AT", "FR", "IE", "XK")
 

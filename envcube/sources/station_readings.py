@@ -60,8 +60,8 @@ def requested_codes(code_map: DataFrame, factors) -> DataFrame:
     )
 
 
-def station_cell_day_mean(readings: DataFrame, stations: DataFrame, code_map: DataFrame, req: Request) -> DataFrame:
-    """Mean raw value per (source, parameter label, cell, day) over mapped station readings.
+def counted_cell_day_mean(readings: DataFrame, stations: DataFrame, code_map: DataFrame, req: Request) -> DataFrame:
+    """Mean raw value per (source, parameter label, cell, day) and the number of readings behind it.
 
     Identical reading rows count once; readings without a known station, without a
     requested code mapping, or with a null/NaN value do not count. Filters and the
@@ -73,7 +73,13 @@ def station_cell_day_mean(readings: DataFrame, stations: DataFrame, code_map: Da
     r = valid_values(readings_in_period(readings, req)).withColumn("code", norm_code("parameter"))
     r = r.join(codes, ["source", "code"]).join(cells, "station_id")
     r = r.dropDuplicates(READING_COLUMNS + ["label"])
-    return r.groupBy("source", F.col("label").alias("parameter"), "cell_id", "day").agg(F.avg("value").alias("value"))
+    cube = r.groupBy("source", F.col("label").alias("parameter"), "cell_id", "day")
+    return cube.agg(F.avg("value").alias("value"), F.count("*").alias("n_readings"))
+
+
+def station_cell_day_mean(readings: DataFrame, stations: DataFrame, code_map: DataFrame, req: Request) -> DataFrame:
+    """Mean raw value per (source, parameter label, cell, day) over mapped station readings."""
+    return counted_cell_day_mean(readings, stations, code_map, req).drop("n_readings")
 
 
 def cubes_of_boxes(readings: DataFrame, stations: DataFrame, code_map: DataFrame, boxes: DataFrame, req: Request) -> DataFrame:
