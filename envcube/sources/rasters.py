@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envcube.functions.common import in_box_f32
@@ -45,9 +45,44 @@ def reproject_pixel_centres(tiles: DataFrame, pixels: DataFrame) -> DataFrame:
     return c.select("tile_id", "band", "pixel_row", "pixel_col", "lon", "lat")
 
 
-def _degree_points(tiles: DataFrame, pixels: DataFrame) -> DataFrame:
-    """Pixel centres of degree tiles as lon/lat, with layer, band and value."""
-    c = raster_pixel_centres(tiles.where(F.col("epsg") == WGS84), pixels)
+#: Metres a degree of latitude has at least, and how much the projection may stretch a tile.
+_SHORTEST_DEGREE_M = 110_500
+_STRETCH = 1.2
+
+
+def _tile_reach() -> tuple[Column, Column, Column]:
+    """Middle (x, y) of a tile in its own units, and the distance from there to its farthest corner."""
+    across, down = F.col("width") / 2, F.col("height") / 2
+    x = F.col("x_origin") + across * F.col("x_step") + down * F.col("x_skew")
+    y = F.col("y_origin") + across * F.col("y_skew") + down * F.col("y_step")
+    dx = across * F.abs("x_step") + down * F.abs("x_skew")
+    dy = across * F.abs("y_skew") + down * F.abs("y_step")
+    return x, y, F.sqrt(dx * dx + dy * dy)
+
+
+def _tiles_near(tiles: DataFrame, box: Box) -> DataFrame:
+    """Tiles of one projection without those that surely miss the box, so that their pixels are never placed.
+
+    A tile counts as the circle around it, a little widened; pixels are tested one by one later.
+    """
+    x, y, reach = _tile_reach()
+    placed = tiles.withColumns({"__x": x, "__y": y, "__reach": reach})
+    metres = with_laea_to_wgs84(placed, "__x", "__y", "__lon", "__lat")
+    in_metres = F.col("epsg") == LAEA_EUROPE
+    lat = F.when(in_metres, F.col("__lat")).otherwise(F.col("__y"))
+    lon = F.when(in_metres, F.col("__lon")).otherwise(F.col("__x"))
+    up = F.when(in_metres, F.col("__reach") * _STRETCH / _SHORTEST_DEGREE_M).otherwise(F.col("__reach")) + 1e-3
+    farthest = F.abs(lat) + up
+    aside = F.when(in_metres, up / F.cos(F.radians(F.least(farthest, F.lit(89.0))))).otherwise(up)
+    near = lat.between(box.south - up, box.north + up) & lon.between(box.west - aside, box.east + aside)
+    # Around a pole and across the date line, degrees of longitude tell nothing.
+    unsure = in_metres & ((farthest >= 89) | (F.abs(lon) + aside >= 180))
+    return metres.where(near | unsure).select(*tiles.columns)
+
+
+def _degree_points(tiles: DataFrame, pixels: DataFrame, box: Box) -> DataFrame:
+    """Pixel centres of the degree tiles near a box as lon/lat, with layer, band and value."""
+    c = raster_pixel_centres(_tiles_near(tiles.where(F.col("epsg") == WGS84), box), pixels)
     return c.withColumnsRenamed({"x": "lon", "y": "lat"})
 
 
@@ -68,7 +103,7 @@ def normalize_land_cover(tiles: DataFrame, pixels: DataFrame, req: Request) -> D
     lc = tiles.where(
         (F.col("layer") == "land_cover") & (F.col("census_to") >= year) & (F.col("census_from") < year)
     )
-    pts = _cells_in_box(_degree_points(lc, pixels), req)
+    pts = _cells_in_box(_degree_points(lc, pixels, req.box), req)
     per_cell = pts.groupBy(F.concat(F.lit("band_"), F.col("band").cast("string")).alias("parameter"), "cell_id").agg(
         F.avg("value").alias("value")
     )
@@ -88,28 +123,29 @@ def expand_census_to_days(tiles: DataFrame, req: Request) -> DataFrame:
 
 def normalize_raster_layer(tiles: DataFrame, pixels: DataFrame, req: Request, layer: str) -> DataFrame:
     """Mean of a degree-gridded layer per cell, repeated over the request days."""
-    pts = _cells_in_box(_degree_points(tiles.where(F.col("layer") == layer), pixels), req)
+    pts = _cells_in_box(_degree_points(tiles.where(F.col("layer") == layer), pixels, req.box), req)
     per_cell = pts.groupBy(F.lit(layer).alias("parameter"), "cell_id").agg(F.avg("value").alias("value"))
     return _over_days(per_cell, req)
 
 
-def _metre_points(tiles: DataFrame, pixels: DataFrame, layer: str) -> DataFrame:
-    """Pixel centres of a metre-projected layer as lon/lat, with band and value."""
-    c = raster_pixel_centres(tiles.where((F.col("layer") == layer) & (F.col("epsg") == LAEA_EUROPE)), pixels)
+def _metre_points(tiles: DataFrame, pixels: DataFrame, layer: str, box: Box | None = None) -> DataFrame:
+    """Pixel centres of a metre-projected layer as lon/lat, with band and value; with a box, of the tiles near it."""
+    own = tiles.where((F.col("layer") == layer) & (F.col("epsg") == LAEA_EUROPE))
+    c = raster_pixel_centres(_tiles_near(own, box) if box else own, pixels)
     return with_laea_to_wgs84(c, "x", "y", "lon", "lat")
 
 
 def normalize_conductivity(tiles: DataFrame, pixels: DataFrame, req: Request) -> DataFrame:
     """Mean hydraulic conductivity per cell, repeated over the request days."""
     valid = pixels.where((F.col("band") == 1) & ~F.isnan("value"))
-    pts = _cells_in_box(_metre_points(tiles, valid, "conductivity"), req)
+    pts = _cells_in_box(_metre_points(tiles, valid, "conductivity", req.box), req)
     per_cell = pts.groupBy(F.lit(CONDUCTIVITY_LABEL).alias("parameter"), "cell_id").agg(F.avg("value").alias("value"))
     return _over_days(per_cell, req)
 
 
 def normalize_env_zones(tiles: DataFrame, pixels: DataFrame, req: Request) -> DataFrame:
     """Environmental zone per cell: cell mean rounded half-to-even, repeated over the request days."""
-    pts = _cells_in_box(_metre_points(tiles, pixels, "env_zones"), req)
+    pts = _cells_in_box(_metre_points(tiles, pixels, "env_zones", req.box), req)
     per_cell = pts.groupBy(F.lit(ENV_ZONE_LABEL).alias("parameter"), "cell_id").agg(
         F.bround(F.avg("value"), 0).alias("value")
     )

@@ -288,7 +288,8 @@ def select_stations(
     if active_on is not None:
         day = F.lit(active_on)
         kept = kept.where((F.col("start_date") <= day) & (F.col("end_date").isNull() | (F.col("end_date") >= day)))
-    measured = valid_values(readings).select("station_id", norm_code("parameter").alias("code"), "obs_time").distinct()
+    own = valid_values(readings).join(kept.select("station_id"), "station_id", "left_semi")  # others need no counting
+    measured = own.select("station_id", norm_code("parameter").alias("code"), "obs_time").distinct()
     counts = measured.groupBy("station_id").agg(F.count("*").alias("n_measurements"))
     out = kept.join(counts, "station_id", "left").select("station_id", "station_code", F.coalesce("n_measurements", F.lit(0)).alias("n_measurements"))
     return out if least_measurements is None else out.where(F.col("n_measurements") >= least_measurements)

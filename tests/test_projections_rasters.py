@@ -1,6 +1,7 @@
 """Projections, warped rasters and projected groundwater points on small rows with known answers."""
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -107,3 +108,26 @@ def test_crop_codes_repeat_over_the_days_of_their_year(spark):
     req = Request(Box(55.0, 49.0, 24.5, 14.0), "2021-12-30", "2023-01-02", 8)
     days = surveys.normalize_crop_codes(plots, req).groupBy(F.year("day").alias("y"), "value").count().collect()
     assert {(r.y, r.value, r["count"]) for r in days} == {(2022, 2.0, 365), (2023, 5.0, 2)}
+
+
+def test_no_tile_with_a_pixel_in_the_box_is_passed_over(spark):
+    # Tiles all over Europe in metres, and others in degrees; every tile has one pixel in each corner.
+    rng = random.Random(11)
+    tiles, pixels = [], []
+    for i in range(400):
+        metres = i % 2 == 0
+        x, y = (rng.uniform(2.5e6, 6.5e6), rng.uniform(1.5e6, 5.2e6)) if metres else (rng.uniform(-180, 180), rng.uniform(-89, 90))
+        step = rng.choice([100.0, 9000.0]) if metres else rng.choice([0.01, 0.2])
+        tiles.append((i, "made up", 3035 if metres else 4326, x, step, 0.0, y, 0.0, -step, 20, 10, 1, None, None, None))
+        pixels += [(i, 1, r, c, 1.0) for r in (0, 9) for c in (0, 19)]
+    names = "tile_id layer epsg x_origin x_step x_skew y_origin y_skew y_step width height bands nodata census_from census_to".split()
+    types = {f.name: f.dataType.simpleString() for f in SCHEMAS["tiles"].fields}
+    tiles = spark.createDataFrame(tiles, ", ".join(f"{n} {types[n]}" for n in names))
+    pixels = spark.createDataFrame(pixels, SCHEMAS["pixels"])
+    in_degrees, box = rasters._degree_points, Box(55.0, 45.0, 20.0, 5.0)
+    near = {e: {r.tile_id for r in rasters._tiles_near(tiles.where(f"epsg = {e}"), box).collect()} for e in (3035, 4326)}
+    inside = f"lat between {box.south} and {box.north} and lon between {box.west} and {box.east}"
+    hit = {3035: rasters._metre_points(tiles, pixels, "made up"), 4326: in_degrees(tiles, pixels, Box(90.0, -90.0, 180.0, -180.0))}
+    for epsg, points in hit.items():
+        assert {r.tile_id for r in points.where(inside).select("tile_id").distinct().collect()} <= near[epsg]
+        assert 0 < len(near[epsg]) < 150
