@@ -181,7 +181,7 @@ def train_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``documents`` with a column toxicity (double, 0 to 1) in place of any of that name."""
+    """``documents`` with a column toxicity (double, 0 to 1) in place of any of that name; null texts stay null."""
     spark: SparkSession = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
     kept = [c for c in documents.columns if c.lower() != "toxicity"]
@@ -189,8 +189,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     target = to_arrow_schema(schema)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches, "text"):
-            yield batch.append_column("toxicity", pa.array(shared.value.scores(batch["text"]))).cast(target)
+        for batch in batches:
+            scores = [shared.value.scores(block["text"]) for block in text_blocks([batch], "text")]
+            yield batch.append_column("toxicity", pa.array(np.concatenate([np.zeros(0), *scores]))).cast(target)
 
     return documents.select(*kept).mapInArrow(score, schema)
 
