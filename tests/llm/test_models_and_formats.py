@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from envcube.llm.chat_format import conversation_digests, format_conversations, read_turns
 from envcube.llm.cross_entropy import cross_entropy_difference, train_models
-from envcube.llm.hamming_search import nearest_codes
+from envcube.llm.hamming_search import nearest_codes, sign_codes
 from envcube.llm.toxicity import score_toxicity, train_toxicity
 from envcube.llm.url_filter import judge_urls
 
@@ -87,6 +87,21 @@ def test_nearest_codes_equal_brute_force(spark):
         assert [found[i][k] for k in range(1, 6)] == [divmod(x, 1000) for x in best]
 
 
+def test_every_component_of_long_vectors_counts(spark):
+    pick = random.Random(9)
+    vectors = [[pick.choice((-1.0, 1.0)) for _ in range(150)] for _ in range(40)]
+    # Variants differ from an original beyond the first 64 components alone.
+    vectors += [[-x if j in pick.sample(range(64, 150), 9) else x for j, x in enumerate(vectors[i % 2])] for i in range(40)]
+    vectors.append(vectors[0][:64])  # a shorter vector ends in zeros
+    frame = spark.createDataFrame([*enumerate(vectors), (500, None)], "id long, vector array<double>")
+    codes = frame.select("id", sign_codes(F.col("vector")).alias("code"))
+    found = {(r.query_id, r["rank"]): (r.distance, r.neighbour_id) for r in nearest_codes(codes, codes.where("id % 20 = 0"), k=4).collect()}
+    signs = [[x > 0 for x in v] + [False] * (150 - len(v)) for v in vectors]
+    for i in range(0, len(signs), 20):
+        best = sorted((sum(a != b for a, b in zip(signs[i], s)), j) for j, s in enumerate(signs) if j != i)[:4]
+        assert [found[i, n] for n in range(1, 5)] == best
+
+
 def test_rules_come_before_templates(spark):
     bad = [(i, f"http://a.shop.example/ads/{i}") for i in range(40)]
     good = [(100 + i, f"http://a.shop.example/news/{i}?q#x") for i in range(40)]
