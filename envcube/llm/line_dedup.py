@@ -3,12 +3,12 @@
 An exact set-similarity join over the distinct words of each line, in DataFrame operations alone:
 
 1. Lines with equal sets of words are joined first, so that a line that half the corpus shares is compared once.
-2. Words are ordered by rarity, and only the first few of a line, its prefix, can lead to a partner: two
-   lines of similarity ``SIMILARITY`` share a word of their prefixes.
-3. Under each shared word, all lines are compared with its earliest and its most copied line. That settles
+2. The words of a line are dealt over parts by their hashes. Two lines of similarity ``SIMILARITY`` differ in fewer words
+   than there are parts, so they agree in all words of at least one part: equal parts are the keys under which lines meet.
+3. Under each shared part, all lines are compared with its earliest and its most copied line. That settles
    large groups of variants without comparing their members with each other.
-4. Lines that are still unmatched are compared with all earlier lines under their words. Length, position and a
-   bitmap of the words rule out most pairs before their texts are compared.
+4. Lines that are still unmatched are compared with all earlier lines under their parts. Length and the parities of the
+   words' hashes rule out most pairs before their texts are compared.
 
 Lines come in the order of doc_id, null first, of their place in the text and, where rows share an id, of a
 hash of the row. A line goes if an earlier one of Jaccard similarity ``SIMILARITY`` or more exists, whether that one
@@ -19,6 +19,8 @@ stay null. Rows that agree in doc_id and text count as one row and come out alik
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +30,11 @@ from .components import discard, stored
 SIMILARITY = 0.9
 #: Lines of fewer different words resemble none but those with the same words.
 LEAST_SIZE = next(n for n in range(1, 1000) if n / (n + 1) >= SIMILARITY - 1e-9)
-#: Hashed words share so many counters; a collision makes a word look more frequent and no more.
-_COUNTERS = 1 << 16
-_WORD_BITS = 43
+#: Lines of up to so many times ``LEAST_SIZE`` words, exclusive, have as many parts at least. Similar lines differ in one word at
+#: most for every ``LEAST_SIZE`` words of the shorter one.
+PARTS = [2]
+while PARTS[-1] * LEAST_SIZE < 1 << 30:
+    PARTS.append(max(PARTS[-1] + 1, PARTS[-1] * 13 // 10))
 #: White space other than the blank and the line feed.
 _SPACES = "\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
@@ -45,49 +49,58 @@ def _blank(line: Column) -> Column:
     return F.trim(F.translate(line, _SPACES, " " * len(_SPACES))) == ""
 
 
-def _magnitudes(documents: DataFrame) -> Column:
-    """Binary digits in the number of occurrences under each counter, as a constant array."""
-    words = documents.select(F.explode(_words(F.col("text"))).alias("word"))
-    counted = words.groupBy(F.pmod("word", F.lit(_COUNTERS)).cast("int").alias("id")).count()
-    found = {r.id: r["count"].bit_length() for r in counted.collect()}  # a row for each counter at most
-    return F.split(F.lit(",".join(str(found.get(i, 0)) for i in range(_COUNTERS))), ",").cast("array<int>")
+def _number_of_parts(size: Column) -> Column:
+    return reduce(lambda when, p: when.when(size < p * LEAST_SIZE, p), PARTS, F)
+
 
+def _parts(n: str) -> Column:
+    """Hashes of the ``n`` parts of the sorted set ``words``.
+
+    Words are dealt in two steps of about the square root of ``n`` each, so that a long line is not read once for each part.
+    """
+    deal = lambda ws, place, many: F.transform(F.sequence(F.lit(0), F.col(many) - 1), lambda i: F.filter(ws, lambda w: place(w) == i))
+    coarse = deal(F.col("words"), lambda w: F.pmod(w, F.col(f"{n}_steps")), f"{n}_steps")
+    coarse = F.when(F.col(f"{n}_steps") == 1, F.array("words")).otherwise(coarse)
+    fine = F.transform(coarse, lambda ws: deal(ws, lambda w: F.pmod(F.shiftright(w, 20), F.col(f"{n}_inner")), f"{n}_inner"))
+    return F.transform(F.flatten(fine), lambda ws, i: F.xxhash64(F.col(n), i, ws))
 
-def _distinct_lines(lines: DataFrame, magnitude: Column) -> DataFrame:
-    """Each different set of words with its first place, number of copies, size, bitmap and prefix."""
 
-    def rarity(h: Column) -> Column:
-        seen = F.get(magnitude, F.pmod(h, F.lit(_COUNTERS)).cast("int")).cast("long")
-        return F.shiftleft(seen, _WORD_BITS).bitwiseOR(h.bitwiseAND((1 << _WORD_BITS) - 1))
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each different set of words with its first place, number of copies, size, parities and parts.
 
-    ranked = F.sort_array(F.array_distinct(F.transform(_words(F.col("text")), rarity)))
-    ordered = lines.select(F.struct("doc_id", "line", "key").alias("at"), ranked.alias("words")).where(F.size("words") > 0)
+    The shorter of two lines sets the number of parts. Lines just long enough for more parts are therefore also cut into the
+    number that slightly shorter ones have.
+    """
+    words = F.sort_array(F.array_distinct(_words(F.col("text"))))
+    ordered = lines.select(F.struct("doc_id", "line", "key").alias("at"), words.alias("words"))
+    sized = ordered.select("*", F.size("words").alias("size"))
+    sized = sized.select("*", _number_of_parts(F.col("size")).alias("own"), _number_of_parts(F.ceil(F.col("size") * SIMILARITY - 1e-9)).alias("less"))
+    for n in ("own", "less"):
+        sized = sized.withColumn(f"{n}_steps", F.floor(F.sqrt(n)).cast("int"))
+        sized = sized.withColumn(f"{n}_inner", F.ceil(F.col(n) / F.col(f"{n}_steps")).cast("int"))
     bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))
-    size = F.size("words")
-    prefix = F.slice("words", F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1)
-    measured = ordered.select(
+    parts = F.when(F.col("own") == F.col("less"), _parts("own")).otherwise(F.concat(_parts("own"), _parts("less")))
+    measured = sized.select(
         F.xxhash64("words").alias("set"),
         "at",
-        size.alias("size"),
-        F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseOR(bit(w))).alias("bits"),
-        F.when(size >= LEAST_SIZE, prefix).alias("prefix"),
+        "size",
+        F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(bit(w))).alias("bits"),
+        F.when(F.col("size") >= LEAST_SIZE, parts).alias("parts"),
     )
-    same = [F.any_value(c).alias(c) for c in ("size", "bits", "prefix")]
-    return measured.groupBy("set").agg(F.min("at").alias("at"), F.count("*").cast("int").alias("copies"), *same)
-
-
-def _need() -> Column:
-    """Common words that two lines (``size`` and ``other_size``) need for the similarity."""
-    return F.ceil(SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) - 1e-9)
+    same = [F.any_value(c).alias(c) for c in ("size", "bits", "parts")]
+    # Lines without words go last: Spark would split all lines twice to drop them first.
+    return measured.groupBy("set").agg(F.min("at").alias("at"), F.count("*").cast("int").alias("copies"), *same).where("size > 0")
 
 
 def _may_agree() -> Column:
-    """Whether the bitmaps ``bits`` and ``other_bits`` leave room for the common words.
+    """Whether sizes and parities (``bits`` and ``other_bits``) leave room for the similarity.
 
-    A bit that only one line has stands for at least one word that the other lacks.
+    Each word that only one of the lines has turns one bit.
     """
-    lacking = lambda a, b: F.bit_count(F.col(a).bitwiseAND(F.bitwise_not(F.col(b))))
-    return (F.col("size") - lacking("bits", "other_bits") >= _need()) & (F.col("other_size") - lacking("other_bits", "bits") >= _need())
+    both = F.col("size") + F.col("other_size")
+    common = F.ceil(SIMILARITY / (1 + SIMILARITY) * both - 1e-9)
+    apart = F.greatest(F.abs(F.col("size") - F.col("other_size")), F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))))
+    return apart <= both - 2 * common
 
 
 def _similar(pairs: DataFrame, distinct: DataFrame, documents: DataFrame, path: str) -> DataFrame:
@@ -114,15 +127,15 @@ def kept_lines(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     folder = run_dir(spark, "line_dedup")
     lines = documents.select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    distinct = stored(_distinct_lines(lines, _magnitudes(documents)), f"{folder}/distinct")
+    distinct = stored(_distinct_lines(lines), f"{folder}/distinct")
 
-    # Both the leaders of a word and its lines are taken from this one shuffle.
+    # Both the leaders of a part and its lines are taken from this one shuffle.
     columns = ["set", "size", "bits"]
-    words = distinct.select(*columns, F.col("at.doc_id").alias("doc"), "copies", F.posexplode("prefix").alias("place", "word")).repartition("word")
-    leaders = words.groupBy("word").agg(
+    parts = distinct.select(*columns, F.col("at.doc_id").alias("doc"), "copies", F.explode("parts").alias("part")).repartition("part")
+    leaders = parts.groupBy("part").agg(
         F.min(F.struct("doc", *columns)).alias("earliest"), F.max(F.struct("copies", *columns)).alias("commonest"), F.count("*").alias("n")
     )
-    shared = stored(words.join(leaders.where("n > 1"), "word"), f"{folder}/shared")
+    shared = stored(parts.join(leaders.where("n > 1"), "part"), f"{folder}/shared")
     leader = lambda name: F.struct(*(F.col(f"{name}.{c}").alias(c) for c in columns))
     led = shared.select(*columns, F.explode(F.array(leader("earliest"), leader("commonest"))).alias("leader"))
     led = led.select(*columns, *(F.col(f"leader.{c}").alias(f"other_{c}") for c in columns))
@@ -130,14 +143,13 @@ def kept_lines(documents: DataFrame) -> DataFrame:
     led = stored(led.select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b")).distinct(), f"{folder}/led")
     settled = _similar(led, distinct, documents, f"{folder}/settled")
 
-    # Where two lines share a word, one of them is the earliest: that pair is settled.
-    open_words = shared.where("n > 2").select("word", "place", "doc", *columns)
-    later = open_words.join(settled, "set", "left_anti")
-    earlier = open_words.select("word", *(F.col(c).alias(f"other_{c}") for c in ("place", "doc", *columns)))
-    rest = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    # Where two lines share a part, one of them is the earliest: that pair is settled.
+    open_parts = shared.where("n > 2").select("part", "doc", *columns)
+    later = open_parts.join(settled, "set", "left_anti")
+    earlier = open_parts.select("part", *(F.col(c).alias(f"other_{c}") for c in ("doc", *columns)))
     before = F.col("other_doc").isNull() | (F.col("other_doc") <= F.col("doc"))  # within a document, their places decide later
-    close = before & (F.col("set") != F.col("other_set")) & (rest + F.least("place", "other_place") >= _need()) & _may_agree()
-    open_pairs = later.join(earlier, "word").where(close).select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct()
+    close = before & (F.col("set") != F.col("other_set")) & _may_agree()
+    open_pairs = later.join(earlier, "part").where(close).select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct()
     open_pairs = stored(open_pairs, f"{folder}/open")
     discard(spark, f"{folder}/shared", f"{folder}/led")
     matched = settled.unionByName(_similar(open_pairs, distinct, documents, f"{folder}/matched"))

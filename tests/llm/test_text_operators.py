@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from envcube.llm.components import components
 from envcube.llm.decontamination import benchmark_hits, words_in
-from envcube.llm.line_dedup import without_repeated_lines
+from envcube.llm.line_dedup import _distinct_lines, without_repeated_lines
 from envcube.llm.near_duplicates import near_duplicates
 from envcube.llm.packing import deal_within, pack
 from envcube.llm.token_store import pack_ids, read_token_store, unpack_ids, write_token_store
@@ -140,6 +140,26 @@ def test_lines_equal_brute_force_with_repeated_and_missing_ids(spark):
     assert found == sorted((i is None, i or 0, "\n".join(kept[i, t])) for i, t in rows)
 
 
+def test_only_similar_lines_are_compared(spark):
+    pick = random.Random(5)
+    pairs = []
+    for size in (9, 17, 18, 20, 26, 35, 36, 40, 70, 300, 2000):
+        words = [f"w{pick.getrandbits(40)}" for _ in range(size)]
+        fewer = words[: -(-size * 9 // 10)]
+        changed = words[: size - size // 20] + [f"x{i}" for i in range(size // 20)]
+        pairs += [(words, other) for other in (fewer, changed) if len({*words} & {*other}) >= 0.9 * len({*words} | {*other})]
+    # The number of the pair tells equal lines of different pairs apart.
+    rows = [(2 * i + j, 0, 0, " ".join([f"pair{i}", *line])) for i, pair in enumerate(pairs) for j, line in enumerate(pair)]
+    lines = spark.createDataFrame(rows, "doc_id long, key long, line int, text string")
+    found = {r["at"].doc_id: set(r.parts or ()) for r in _distinct_lines(lines).collect()}
+    assert all(found[2 * i] & found[2 * i + 1] for i, (a, b) in enumerate(pairs) if a != b)
+    strangers = spark.createDataFrame(
+        [(i, 0, 0, " ".join(["common", *(f"w{pick.getrandbits(40)}" for _ in range(30))])) for i in range(200)], lines.schema
+    )
+    parts = [p for r in _distinct_lines(strangers).collect() for p in r.parts]
+    assert len(parts) == len(set(parts))
+
+
 def test_benchmark_passages_of_every_length(spark):
     item = prose(5, 14)
     rows = [
