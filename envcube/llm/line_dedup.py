@@ -164,7 +164,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     kept = kept_lines(documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text"))
     both = keyed.join(kept.withColumnRenamed("key", "__key"), "__key", "left")
     lines = F.split("__row.text", "\n")
-    stays = lambda line, i: _blank(line) | F.coalesce(F.array_contains("kept", i), F.lit(False))
+    stays = lambda line, i: F.coalesce(F.array_contains("kept", i), F.lit(False)) | _blank(line)  # the quicker test first
     both = both.withColumn("__left", F.filter(lines, stays))
     text = F.array_join("__left", "\n")
     return both.select(
