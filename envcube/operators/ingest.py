@@ -3,7 +3,7 @@
 Rows are validated (value present and not NaN, known station, mapped code); bad rows
 go to a quarantine table with a reason. Good rows are reduced to one row per key
 ``(station_id, parameter, obs_time)``: the latest ``received_at`` wins, ties go to
-the larger value, then to unit, quality and source. The reduction is a ``max_by``
+the larger value, then to unit, quality and source. The reduction is a ``max``
 aggregate, which is partial+final and order independent, so exact repeats and
 arrival order never change the result, and a merge of a batch into the table is the
 same reduction over table ∪ batch.
@@ -54,8 +54,9 @@ def latest_per_key(good: DataFrame) -> DataFrame:
     ordered by unit, quality and source, a present value above a missing one, so the
     result never depends on the order rows arrive in.
     """
-    best = F.max_by(F.struct(*COLUMNS), F.struct("received_at", "value", "unit", "quality", "source"))
-    return good.groupBy(*KEY).agg(best.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in COLUMNS])
+    # What decides is all that a row has besides its key, so nothing is shuffled twice.
+    best = F.max(F.struct("received_at", "value", "unit", "quality", "source"))
+    return good.groupBy(*KEY).agg(best.alias("r")).select(*KEY, "r.*").select(*COLUMNS)
 
 
 def clean_observations(readings: DataFrame, stations: DataFrame, code_map: DataFrame) -> tuple[DataFrame, DataFrame]:

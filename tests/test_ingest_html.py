@@ -54,6 +54,12 @@ def test_ingest_merge_and_idempotence(spark, tmp_path):
     assert ingest.merged_high_water(spark, table) == dt.datetime(2023, 2, 3, tzinfo=UTC)
 
 
+def test_a_reading_is_shuffled_without_a_second_copy(spark):
+    readings, _, _ = _inputs(spark)
+    plan = ingest.latest_per_key(readings)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("named_struct(") + plan.count("struct(") <= 1 and "max_by" not in plan
+
+
 class Stop(Exception):
     """Stands for a lost driver."""
 
