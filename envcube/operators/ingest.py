@@ -173,9 +173,10 @@ def merge_batch(
     finish_interrupted(spark, table_path, PARTITIONS)
     if in_order and (merged := merged_high_water(spark, table_path)):
         batch = batch.where(F.col("received_at") > F.lit(merged))
-    good, bad = clean_observations(batch, stations, code_map)
-    bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-    good = _utc_year(good)
+    checked = validate(batch, stations, code_map)
+    checked.where("reason is not null").write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+    # The batch is reduced once, together with the rows it meets.
+    good = _utc_year(checked.where("reason is null"))
     # The set of touched partitions is at most sources x years: tiny and bounded.
     touched = good.groupBy(*PARTITIONS).agg(F.max(F.unix_micros("received_at")).alias("latest")).collect()
     if not touched:

@@ -54,6 +54,15 @@ def test_ingest_merge_and_idempotence(spark, tmp_path):
     assert ingest.merged_high_water(spark, table) == dt.datetime(2023, 2, 3, tzinfo=UTC)
 
 
+def test_a_merge_reduces_its_batch_once(spark, tmp_path, monkeypatch):
+    readings, stations, code_map = _inputs(spark)
+    reduced, reduce = [], ingest.latest_per_key
+    monkeypatch.setattr(ingest, "latest_per_key", lambda rows: reduced.append(rows) or reduce(rows))
+    ingest.merge_batch(readings, stations, code_map, str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "stage"), "b1")
+    assert len(reduced) == 1
+    assert [r[3] for r in _rows(ingest.read_table(spark, str(tmp_path / "t")))] == [5.0, 7.0]
+
+
 def test_a_reading_is_shuffled_without_a_second_copy(spark):
     readings, _, _ = _inputs(spark)
     plan = ingest.latest_per_key(readings)._jdf.queryExecution().optimizedPlan().toString()
