@@ -23,6 +23,8 @@ from envcube.sources.hydrometry import ACCEPTED_QUALIFICATIONS
 from envcube.sources.tables import SCHEMAS, read_stream
 
 WATERMARK = "2 days"
+#: Of files in a batch. Every batch has the cost of its tasks, however small it is, and keeps its rows as state until the next.
+BATCH_BYTES = 16 << 20
 #: Later than any reading; its own window never closes.
 END_OF_TIME = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
 _SCHEMA = SCHEMAS["hydro_readings"]
@@ -45,10 +47,10 @@ def daily_windows(stream: DataFrame, marks: DataFrame) -> DataFrame:
     return agg.select("station_code", "measure", utc_day("window.start").alias("day"), "value")
 
 
-def start(spark: SparkSession, hydro_path: str, sink_path: str, checkpoint_path: str, files_per_batch: int = 1) -> StreamingQuery:
+def start(spark: SparkSession, hydro_path: str, sink_path: str, checkpoint_path: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Start the append-mode query over the gauge files and closing marks available now."""
     spark.createDataFrame([], _SCHEMA).write.mode("ignore").parquet(_marks(checkpoint_path))
-    stream = read_stream(spark, hydro_path, "hydro_readings", files_per_batch)
+    stream = read_stream(spark, hydro_path, "hydro_readings", files_per_batch, BATCH_BYTES)
     marks = spark.readStream.schema(_SCHEMA).parquet(_marks(checkpoint_path))
     return (
         daily_windows(stream, marks)

@@ -96,3 +96,12 @@ def test_stream_emits_each_day_once_across_restarts(spark, tmp_path):
     want = rows(hydrometry.realtime_to_daily(_hydro(spark)))
     for _ in range(2):  # running again changes nothing
         assert rows(hydro_stream.run(spark, str(src), sink, checkpoint)) == want
+
+
+def test_small_gauge_files_share_a_batch(spark, tmp_path):
+    src, checkpoint = tmp_path / "hydro_readings.parquet", tmp_path / "ckpt"
+    for _ in range(3):
+        _hydro(spark).coalesce(1).write.mode("append").parquet(str(src))
+    hydro_stream.start(spark, str(src), str(tmp_path / "daily"), str(checkpoint)).awaitTermination()
+    read = [p for p in (checkpoint / "sources" / "0").iterdir() if p.name.isdigit()]
+    assert len(read) == 1
