@@ -23,10 +23,13 @@ def start_readings_stream(
     table_path: str,
     quarantine_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
-    """Start the loader; returns the StreamingQuery."""
+    """Start the loader; returns the StreamingQuery.
+
+    A batch rewrites the partitions it touches, so it takes all files that wait, unless ``files_per_batch`` bounds them.
+    """
     stream = read_stream(spark, readings_path, "readings", files_per_batch)
 
     def merge(batch: DataFrame, epoch: int) -> None:

@@ -111,6 +111,7 @@ def test_stream_loader_equals_full_load(spark, tmp_path):
     )
     ingest.ingest_readings(readings, stations, code_map, str(tmp_path / "full"), str(tmp_path / "fq"))
     assert _rows(out) == _rows(ingest.read_table(spark, str(tmp_path / "full")))
+    assert len(list((tmp_path / "q").glob("batch_id=*"))) == 1  # all files that wait are merged at once
 
 
 # Landing pages below are made up for the test.
