@@ -6,9 +6,9 @@ background model is subtracted from its loss under the target model. The mean ov
 score; the lower, the more it reads like the target set. What a document itself has added to a
 model's counts is taken off before it is scored, or every target document would look familiar.
 
-Counts are tables by the 64-bit hashes of words and pairs, so they grow with the corpus and no word takes the counts of
-another. Each document brings every different pair once, with how often it occurs, and meets the counts in a join.
-Nothing but the number of words is gathered.
+Words and pairs are known by 64-bit hashes, and no word takes the counts of another. Documents are dealt into parts of a few
+megabytes. A part asks once for each of its different words and pairs, and gets back the counts alone, in the order of
+its questions. So a pair of words crosses the network as one hash, and tables of counts stay smaller than the texts.
 
 Texts without words, null ones included, have no losses and no score. Without target documents the target
 model knows the shared vocabulary alone. Repeated rows are counted and scored each for itself.
@@ -16,89 +16,183 @@ model knows the shared vocabulary alone. Repeated rows are counted and scored ea
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.storage import run_dir
 from .components import stored
-from .words import PUNCTUATION, split_words, text_blocks
+from .words import PUNCTUATION, mix, split_words
 
 #: Words that the shorter context weighs as much as.
 SMOOTHING = 4.0
 
+#: Bytes of text that ask for their counts together.
+PART = 8 << 20
+
+#: Words and pairs are counted in this many turns, so that only a share of them is on its way at a time.
+TURNS = 2
+
 #: Stands before the first word of a text.
 _START = np.uint64(0)
-_PAIRS = "key long, target boolean, before long, word long, n int, own_before int, own_word int, own_total int"
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_KINDS = ("word", "before", "pair")
+_MODELS = ("background", "target")
+_ASKED = "kind string, bucket long, part long, events array<long>, background array<long>, target array<long>"
+#: The last three stand on one row of each bucket and are 0 on the others.
+_COUNTED = "kind string, bucket long, part long, background array<long>, target array<long>, known long, all_background long, all_target long"
+_SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double"
+
+
+def _read(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, dict[str, tuple[np.ndarray, np.ndarray]]]:
+    """Number of words of each text, the text of each word, and the different hashes of each kind with their places in the texts."""
+    words = split_words(texts.cast(pa.large_string()).combine_chunks(), PUNCTUATION)
+    different, word = np.unique(words.hashes, return_inverse=True)
+    before = np.roll(word, 1) + 1
+    before[words.rows[:-1][words.counts > 0]] = 0
+    contexts = np.append(_START, different)
+    pairs = np.unique(mix(contexts[before] * _FACTOR + words.hashes), return_inverse=True)
+    row = np.repeat(np.arange(len(words.counts)), words.counts)
+    return words.counts, row, {"word": (different, word), "before": (contexts, before), "pair": pairs}
+
+
+def _own(n_tokens: np.ndarray, row: np.ndarray, places: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """How often each word, the one before it and both occur in their own text."""
+    own = {}
+    for kind in ("word", "pair"):
+        _, each, n = np.unique(row * (len(row) + 1) + places[kind], return_inverse=True, return_counts=True)
+        own[kind] = n[each]
+    # A text's last word stands before no other.
+    last = places["word"][np.cumsum(n_tokens)[row] - 1]
+    own["before"] = np.where(places["before"] == 0, 1, np.roll(own["word"], 1) - (places["before"] == last + 1))
+    return own
+
+
+@dataclass(frozen=True)
+class _Different:
+    """What a part asks for: ``place[i]`` is where its i-th word or pair stands among the different ones.
+
+    These stand by bucket, then by their counts in the part, since equal counts in a row compress well.
+    """
 
+    hashes: np.ndarray
+    bucket: np.ndarray
+    counts: tuple[np.ndarray, np.ndarray]
+    place: np.ndarray
 
-def _keyed(documents: DataFrame) -> DataFrame:
-    """``documents`` with a key that equal rows share."""
-    return documents.select("doc_id", "text", "target", F.xxhash64("doc_id", "text", "target").alias("key"))
 
+def _different(different: np.ndarray, found: np.ndarray, in_target: np.ndarray, buckets: int) -> _Different:
+    background, target = (np.bincount(x, minlength=len(different)) for x in (found, found[in_target]))
+    bucket = (different % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort((bucket << 16) + (np.minimum(background, 255) << 8) + np.minimum(target, 255), kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return _Different(different[order], bucket[order], (background[order], target[order]), place[found])
 
-def _own(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """How often each word's hash occurs in its own text."""
-    _, value = np.unique(hashes, return_inverse=True)
-    _, each, counts = np.unique(row * (len(hashes) + 1) + value, return_inverse=True, return_counts=True)
-    return counts[each]
 
+def _buckets(parts: int) -> int:
+    return TURNS * (parts // (2 * TURNS) + 1)
 
-def _document_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different pairs of each text with their own counts and those of both words in the text."""
-    names = [c.split()[0] for c in _PAIRS.split(", ")]
-    for batch in text_blocks(batches, "text"):
-        words = split_words(batch["text"], PUNCTUATION)
-        row = np.repeat(np.arange(len(words.counts)), words.counts)
-        before = np.roll(words.hashes, 1)
-        before[words.rows[:-1][words.counts > 0]] = _START
-        order = np.lexsort((words.hashes, before, row))
-        new = np.ones(len(order), bool)
-        new[1:] = np.any([x[order][1:] != x[order][:-1] for x in (row, before, words.hashes)], axis=0)
-        first = order[new]
-        n = np.diff(np.append(np.flatnonzero(new), len(order)))
-        own = [n, _own(row, before)[first], _own(row, words.hashes)[first], words.counts[row[first]]]
-        rows = batch.select(["key", "target"]).take(pa.array(row[first]))
-        hashes = [pa.array(x[first].view(np.int64)) for x in (before, words.hashes)]
-        pairs = pa.RecordBatch.from_arrays([*rows.columns, *hashes, *(pa.array(x.astype(np.int32)) for x in own)], names=names)
-        for i in range(0, len(pairs), 1 << 17):
-            yield pairs.slice(i, 1 << 17)
 
+def _questions(buckets: int, turn: int) -> Callable[[pa.Table], pa.Table]:
+    """The different words and pairs of a part in the buckets of this turn, with their counts in the part."""
 
-def _text_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_blocks(batches, "text"):
-        counts = pa.array(split_words(batch["text"], PUNCTUATION).counts)
-        yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), batch["key"], counts], names=["doc_id", "key", "n_tokens"])
+    def asked(documents: pa.Table) -> pa.Table:
+        _, row, events = _read(documents["text"])
+        in_target = documents["target"].to_numpy()[row]
+        rows = []
+        for kind in _KINDS:
+            new = _different(*events[kind], in_target, buckets)
+            used, first = np.unique(new.bucket, return_index=True)
+            bounds = pa.array(np.append(first, len(new.bucket)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (new.hashes.view(np.int64), *new.counts)]
+            part = pa.array(np.full(len(used), documents["part"][0].as_py(), np.int64))
+            table = pa.table([pa.array([kind] * len(used), pa.string()), pa.array(used), part, *lists], names=_names(_ASKED))
+            rows.append(table.filter(pa.array(used % TURNS == turn)))
+        return pa.concat_tables(rows)
+
+    return asked
+
+
+def _names(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
+
+
+def _answers(asked: pa.Table) -> pa.Table:
+    """Counts in all parts of what each part asks for, in the same order."""
+    asked = asked.combine_chunks()
+    lengths = pc.list_value_length(asked["events"]).to_numpy()
+    bounds = pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32))
+    different, place = np.unique(pc.list_flatten(asked["events"]).to_numpy(), return_inverse=True)
+    counts = [np.bincount(place, pc.list_flatten(asked[m]).to_numpy()).astype(np.int64) for m in _MODELS]
+    lists = [pa.ListArray.from_arrays(bounds, pa.array(x[place])) for x in counts]
+    once = [pa.array(np.append(n, np.zeros(len(asked) - 1)).astype(np.int64)) for n in (len(different), *(x.sum() for x in counts))]
+    return pa.table([*(asked[c] for c in ("kind", "bucket", "part")), *lists, *once], names=_names(_COUNTED))
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Counts of both models: a row for each pair of words, with the counts of the pair and of its words."""
+    """Counts of both models, as the ``parts`` of the documents asked for them."""
 
     counts: DataFrame
+    parts: int
     total: dict[str, int]
     known: int
 
 
-def _pairs(documents: DataFrame) -> DataFrame:
-    return _keyed(documents).select("key", "target", "text").mapInArrow(_document_pairs, _PAIRS)
+def _dealt(documents: DataFrame, parts: int) -> DataFrame:
+    return documents.select("doc_id", "text", "target", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("long").alias("part"))
 
 
 def train_models(documents: DataFrame) -> LanguageModels:
     """Both models from ``documents`` (doc_id, text, target boolean)."""
     folder = run_dir(documents.sparkSession, "cross_entropy")
-    sums = lambda name: [F.sum(m if name == "pair" else f"pair_{m}").alias(f"{name}_{m}") for m in ("background", "target")]
-    read = _pairs(documents).select("before", "word", F.col("n").cast("long").alias("background"), F.expr("if(target, n, 0L)").alias("target"))
-    pairs = stored(read.groupBy("before", "word").agg(*sums("pair")), f"{folder}/pairs")
-    words = stored(pairs.groupBy("word").agg(*sums("word")), f"{folder}/words")
-    contexts = pairs.groupBy("before").agg(*sums("before"))
-    counts = pairs.join(words.hint("merge"), "word").join(contexts.hint("merge"), "before")
-    total = words.agg(F.count("*").alias("known"), *(F.coalesce(F.sum(f"word_{m}"), F.lit(0)).alias(m) for m in ("background", "target"))).first()
-    return LanguageModels(stored(counts, f"{folder}/counts"), {m: total[m] for m in ("background", "target")}, max(total["known"], 1))
+    size = stored(documents.agg(F.sum(F.octet_length("text").cast("long")).alias("bytes")), f"{folder}/size").first()["bytes"]
+    parts = (size or 0) // PART + 1
+    turns = []
+    for turn in range(TURNS):
+        asked = _dealt(documents, parts).groupBy("part").applyInArrow(_questions(_buckets(parts), turn), _ASKED)
+        turns.append(stored(asked.groupBy("kind", "bucket").applyInArrow(_answers, _COUNTED), f"{folder}/counts-{turn}"))
+    counts = reduce(DataFrame.unionByName, turns)
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("known", "all_background", "all_target")]
+    total = counts.where("kind = 'word'").agg(*sums).first()
+    return LanguageModels(counts, parts, {m: total[f"all_{m}"] for m in _MODELS}, max(total["known"], 1))
+
+
+def _scores(models: LanguageModels) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Mean losses of a part's documents from the counts that the part asked for."""
+
+    buckets, total, known = _buckets(models.parts), models.total, models.known
+
+    def scored(documents: pa.Table, counts: pa.Table) -> pa.Table:
+        n_tokens, row, events = _read(documents["text"])
+        in_target = documents["target"].to_numpy()[row]
+        counts = counts.sort_by("bucket")
+        own = _own(n_tokens, row, {kind: place for kind, (_, place) in events.items()})
+        found = {}
+        for kind in _KINDS:
+            place = _different(*events[kind], in_target, buckets).place
+            answers = counts.filter(pc.equal(counts["kind"], kind))
+            found[kind] = {m: pc.list_flatten(answers[m]).to_numpy()[place] for m in _MODELS}
+        losses = {}
+        for model in _MODELS:
+            # 1 where the model has counted the word's own document
+            counted = in_target.astype(np.int64) if model == "target" else 1
+            others = {kind: found[kind][model] - own[kind] * counted for kind in _KINDS}
+            single = (others["word"] + 1) / (total[model] - n_tokens[row] * counted + known)
+            loss = -np.log((others["pair"] + SMOOTHING * single) / (others["before"] + SMOOTHING))
+            mean = np.bincount(row, loss, len(n_tokens)) / np.maximum(n_tokens, 1)
+            losses[model] = pa.array(mean, mask=n_tokens == 0)
+        columns = [documents["doc_id"].cast(pa.int64()), pa.array(n_tokens.astype(np.int64)), losses["target"], losses["background"]]
+        return pa.table(columns, names=_names(_SCORES))
+
+    return scored
 
 
 def cross_entropy_difference(documents: DataFrame, models: LanguageModels) -> DataFrame:
@@ -106,19 +200,9 @@ def cross_entropy_difference(documents: DataFrame, models: LanguageModels) -> Da
 
     These are the documents that the models have counted.
     """
-
-    def loss(model: str, counted: Column) -> Column:
-        """Loss of all occurrences of a pair; ``counted``: 1 if the model has counted the document, else 0."""
-        others = lambda of, own: F.col(f"{of}_{model}") - F.col(own) * counted
-        single = (others("word", "own_word") + 1) / (F.lit(models.total[model]) - F.col("own_total") * counted + models.known)
-        return -F.col("n") * F.log((others("pair", "n") + SMOOTHING * single) / (others("before", "own_before") + SMOOTHING))
-
-    met = _pairs(documents).join(models.counts.hint("merge"), ["before", "word"])
-    losses = met.select("key", "n", loss("target", F.col("target").cast("int")).alias("target"), loss("background", F.lit(1)).alias("background"))
-    # Equal rows share a key: their losses and words add up alike, and the mean stays.
-    means = losses.groupBy("key").agg(*((F.sum(m) / F.sum("n")).alias(f"{m}_loss") for m in ("target", "background")))
-    rows = _keyed(documents).select("doc_id", "key", "text").mapInArrow(_text_lengths, "doc_id long, key long, n_tokens long")
-    scored = rows.join(means.hint("merge"), "key", "left").select("doc_id", "n_tokens", "target_loss", "background_loss")
+    parts = _dealt(documents, models.parts).groupBy("part")
+    counts = models.counts.select("kind", "bucket", "part", *_MODELS).groupBy("part")
+    scored = parts.cogroup(counts).applyInArrow(_scores(models), _SCORES)
     return scored.withColumn("score", F.expr("target_loss - background_loss"))
 
 
@@ -126,5 +210,6 @@ def quality_cross_entropy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score of every document against those labelled as good, the target set."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
-    marked = documents.join(good.hint("merge"), "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
+    marked = documents.join(good, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
+    marked = stored(marked, f"{run_dir(spark, 'quality_cross_entropy')}/marked")
     return cross_entropy_difference(marked, train_models(marked))

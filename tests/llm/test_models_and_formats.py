@@ -1,6 +1,7 @@
 """Models, searches and formats on small tables. All texts, chat turns and labels are made up for the tests."""
 
 import math
+import os
 import random
 from collections import Counter
 
@@ -74,6 +75,14 @@ def test_losses_of_a_large_vocabulary_equal_brute_force(spark):
             assert math.isclose(found[i][name], sum(losses) / len(text), rel_tol=1e-9)
 
 
+def test_counts_take_less_room_than_the_texts(spark):
+    pick = random.Random(9)
+    texts = [" ".join(f"w{pick.randrange(3000)}" for _ in range(500)) for _ in range(200)]
+    docs = spark.createDataFrame([(i, t, i < 10) for i, t in enumerate(texts)], "doc_id long, text string, target boolean")
+    files = train_models(docs).counts.inputFiles()
+    assert 0 < sum(os.path.getsize(f.removeprefix("file://")) for f in files) < sum(map(len, texts))
+
+
 def test_nearest_codes_equal_brute_force(spark):
     pick = random.Random(6)
     rows = [(i, pick.getrandbits(64) - 2**63) for i in range(300)]
