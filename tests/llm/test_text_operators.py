@@ -5,9 +5,11 @@ All texts, chat turns and labels here are made up for the tests.
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,6 +22,7 @@ from envcube.llm.packing import deal_within, pack
 from envcube.llm.token_store import pack_ids, read_token_store, unpack_ids, write_token_store
 from envcube.llm.tokens import WordEncoder, tokenizer_file
 from envcube.llm.words import PUNCTUATION, split_words
+from envcube.plans.storage import shared_dir
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -81,6 +84,15 @@ def test_components_of_a_long_chain_and_of_loops(spark):
     assert found == {**{i: 1 for i in range(1, 61)}, 100: 100, 150: 150, 200: 150}
 
 
+def test_finished_components_are_written_once(spark):
+    folder = Path(shared_dir(spark)) / "envcube" / "components"
+    before = set(folder.glob("*"))
+    links = [(i, i + 1) for i in range(1, 40)] + [(i, i) for i in range(100, 3100)]
+    assert components(spark.createDataFrame(links, "a long, b long")).count() == 3040
+    (run,) = set(folder.glob("*")) - before
+    assert sum(pq.read_metadata(f).num_rows for f in run.rglob("*.parquet")) < 2 * 3040
+
+
 def test_repeated_lines_go_and_first_ones_stay(spark):
     line = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty"
     close = line.replace("twenty", "twenty more")
