@@ -55,6 +55,22 @@ def test_nearest_on_earth_equals_brute_force(spark):
         assert r.id == nearest or i == 201  # both sides of the date line are equally near
 
 
+def test_nearest_search_gathers_no_points_on_the_driver(spark, monkeypatch):
+    # Tables that look small enough to be sent to every task.
+    known = spark.range(9).selectExpr("'a' k", "id", "45D + id lat", "5D lon", "1D value")
+    targets = spark.range(20).selectExpr("'a' k", "id target_id", "40D + id lat", "5.1D lon")
+    plans, checkpoint = [], type(known).checkpoint
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(known), "checkpoint", noted)
+    assert nearest_on_earth(known, targets, ["k"]).count() == 20
+    joins = [line for plan in plans for line in plan.splitlines() if "Join [" in line and ("cx#" in line or "target_id#" in line)]
+    assert joins and not any("Broadcast" in line for line in joins)
+
+
 def test_plots_take_the_nearest_reporting_station(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     con = duckdb_views(base)
