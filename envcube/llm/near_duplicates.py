@@ -13,6 +13,10 @@ its bands, which is the original where a band holds its variants. Documents that
 need no further comparison with each other, so a large group of copies costs as many comparisons as
 it has members. Only those that are still apart from their band's leader are then compared with
 the rest of the band.
+
+In a large band these would be too many pairs, and most of them only share what they have from the leader.
+There, documents meet again under single shingles in which they differ from the leader. No link is lost
+by this; ``differences`` says why.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..plans.storage import run_dir
@@ -33,12 +37,15 @@ BANDS, ROWS = 40, 5
 #: More than the bands need: variants of one original are often 0.5 to 0.6 alike, which sketches must tell from 0.75.
 SAMPLES = 400
 SKETCH_BITS = 2048
+#: Members of a band that are compared pair by pair; those of larger bands must differ from the leader in the same way.
+SMALL_BAND = 50
 
 _random = np.random.RandomState(11)
 _FLIPS = _random.randint(0, 2**32, SAMPLES, dtype=np.uint32)
 _FACTORS = _random.randint(0, 2**31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 SIGNATURES = "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>, sketch array<long>"
+DIFFERENCES = "leader long, shingle long, doc_id long, own long, texts long, size long, most long, enough long"
 
 
 def _distinct_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,13 +128,23 @@ def _alike(limit: int) -> Column:
     return sum(different[1:], different[0]) <= limit
 
 
+def _row_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only where both the shingle and the row are."""
+    return mix(hashes + np.repeat(mix(np.arange(1, len(bounds), dtype=np.uint64)), np.diff(bounds)))
+
+
+def _row_sums(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes))])
+    return sums[bounds[1:]] - sums[bounds[:-1]]
+
+
 def confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets reach the similarity."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, "text"):
             sets = [_distinct_sets(batch[c]) for c in ("text", "other_text")]
-            keys = [mix(h + np.repeat(mix(np.arange(1, len(b), dtype=np.uint64)), np.diff(b))) for h, b in sets]
+            keys = [_row_keys(*x) for x in sets]
             both = np.isin(keys[0], keys[1])
             row = np.repeat(np.arange(batch.num_rows), np.diff(sets[0][1]))
             common = np.bincount(row[both], minlength=batch.num_rows)
@@ -139,6 +156,65 @@ def confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame
     return pairs.join(texts, "a").join(others, "b").select("a", "b", "text", "other_text").mapInArrow(compared, "a long, b long")
 
 
+def differences(members: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Shingles under which ``members`` (doc_id, leader, own, led) that are apart from their leader meet all they are linked with.
+
+    A document x is linked with y if they share ``percent / (100 + percent)`` of the sum of their sizes. Say that x is
+    not linked with the leader, and shares with y only what the leader has, too. Then x shares no more with y than with
+    the leader, so y must be smaller than the leader. Of the leader's shingles that y lacks, x has less than that share of
+    the difference in size. So x and y have in common a shingle that the leader lacks, or lack one
+    of any so many that y lacks.
+
+    ``size`` is that of a document to be found under a shingle. ``most`` is the largest size that a document apart
+    from its leader looks for there. Either is null where it does not apply. As linked documents lack
+    few of each other's shingles, it is ``enough`` to look under any so many of those that the leader lacks; null means all.
+    ``texts`` tells apart the texts of documents that share an id.
+    """
+
+    def told_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches, "text"):
+            (hashes, bounds), (led, led_bounds) = (_distinct_sets(batch[c]) for c in ("text", "leader_text"))
+            keys, led_keys = _row_keys(hashes, bounds), _row_keys(led, led_bounds)
+            sizes, led_sizes, rows = np.diff(bounds), np.diff(led_bounds), np.arange(batch.num_rows)
+            new, lacking = ~np.isin(keys, led_keys), ~np.isin(led_keys, keys)
+            new_row, lacking_row = np.repeat(rows, sizes)[new], np.repeat(rows, led_sizes)[lacking]
+            shared = sizes - np.bincount(new_row, minlength=len(rows))
+            lacked = -(-percent * np.maximum(led_sizes - sizes, 0) // (100 + percent))
+            place = np.arange(len(lacking_row)) - np.searchsorted(lacking_row, lacking_row)
+            texts = mix(_row_sums(hashes, bounds)) ^ _row_sums(led, led_bounds)
+            enough = sizes - -(-percent * sizes // 100) + 1
+            largest = sizes * 100 // percent
+            largest_without_new = (100 + percent) * shared // percent - sizes
+
+            row = np.concatenate([new_row, lacking_row])
+            most = np.concatenate([largest[new_row], largest_without_new[lacking_row]])
+            found = np.concatenate([np.ones(len(new_row), bool), place < lacked[lacking_row]])
+            looks = batch["apart"].to_numpy(zero_copy_only=False)[row] & (100 * most >= percent * sizes[row])
+            use = found | looks
+            leader, doc_id, own = (batch[c].take(pa.array(row)) for c in ("leader", "doc_id", "own"))
+            shingle = np.concatenate([hashes[new], led[lacking]])
+            numbers = [pa.array(sizes[row], mask=~found), pa.array(most, mask=~looks), pa.array(enough[row], mask=np.arange(len(row)) >= len(new_row))]
+            columns = [leader, pa.array(shingle.view(np.int64)), doc_id, own, pa.array(texts[row].view(np.int64)), *numbers]
+            yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in DIFFERENCES.split(", ")]).filter(pa.array(use))
+
+    texts = documents.select("doc_id", "text")
+    leaders = documents.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text"))
+    both = members.withColumn("apart", F.expr("own <> led")).join(texts, "doc_id").join(leaders, "leader")
+    return both.select("doc_id", "leader", "own", "apart", "text", "leader_text").mapInArrow(told_apart, DIFFERENCES)
+
+
+def _differing_alike(differing: DataFrame) -> DataFrame:
+    """Pairs (doc_id, other) that meet in ``differing``; each document looks under its rarest shingles."""
+    under = ["leader", "shingle"]
+    found = differing.where("size is not null")
+    rarest = Window.partitionBy("leader", "doc_id", "texts", "enough").orderBy("n", "shingle")
+    looking = differing.where("most is not null").drop("size").join(found.groupBy(*under).agg(F.count("*").alias("n")), under)
+    looking = looking.withColumn("place", F.dense_rank().over(rarest)).where("enough is null or place <= enough")
+    others = found.select(*under, F.col("doc_id").alias("other"), F.col("own").alias("other_own"), "size")
+    pairs = looking.join(others, under).where("own <> other_own and size <= most")
+    return pairs.select(F.least("doc_id", "other").alias("doc_id"), F.greatest("doc_id", "other").alias("other")).distinct()
+
+
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     """doc_id, n_shingles and component_id of each row of ``documents`` (doc_id, text).
 
@@ -161,29 +237,39 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     met = stored(banded.join(shared.where("lowest < highest").select("band", "n"), "band"), f"{folder}/met")
     known = met.groupBy("doc_id").agg(F.sum("n").alias("known"))
     leaders = met.join(known, "doc_id").groupBy("band").agg(F.max(F.struct("known", "doc_id")).getField("doc_id").alias("leader"))
-    banded = stored(met.select("doc_id", "band").join(leaders, "band"), f"{folder}/banded")
+    banded = stored(met.join(leaders, "band"), f"{folder}/banded")
     sketches = firsts.select("doc_id", "sketch")
     others = firsts.select(F.col("doc_id").alias("other"), F.col("sketch").alias("other_sketch"))
     near = banded.where("doc_id <> leader").select(F.least("doc_id", "leader").alias("doc_id"), F.greatest("doc_id", "leader").alias("other")).distinct()
     near = near.join(sketches, "doc_id").join(others, "other").where(_alike(limit))
     links = stored(confirmed(near.select(F.col("doc_id").alias("a"), F.col("other").alias("b")), documents, percent), f"{folder}/links")
 
-    reached = components(links)
+    reached = stored(components(links.unionByName(copies)), f"{folder}/reached")
     of = lambda c, name: reached.select(F.col("id").alias(c), F.col("component").alias(name))
-    placed = banded.join(of("doc_id", "own"), "doc_id", "left").join(of("leader", "led"), "leader", "left")
-    placed = placed.select("band", "doc_id", F.coalesce("own", "doc_id").alias("own"), F.coalesce("led", "leader").alias("led"))
-    apart = stored(placed.where("own <> led").join(sketches, "doc_id"), f"{folder}/apart")
-    mixed = apart.select("band").distinct()
-    members = placed.join(mixed, "band", "left_semi").select("band", F.col("doc_id").alias("other"), F.col("own").alias("other_own"))
-    members = members.where("other_own is not null").join(others, "other")
-    late = apart.join(members, "band").where((F.col("own") != F.col("other_own")) & _alike(limit))
-    late = late.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-    late = stored(confirmed(late, documents, percent), f"{folder}/late_links")
-
-    found = components(links.unionByName(late).unionByName(copies)).withColumnRenamed("id", "doc_id")
-    return signed.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-    )
+    placed = banded.join(of("doc_id", "own"), "doc_id").join(of("leader", "led"), "leader").select("band", "n", "doc_id", "own", "led")
+    mixed = placed.where("own <> led").select("band").distinct()
+    placed = stored(placed.join(mixed, "band", "left_semi"), f"{folder}/placed")
+
+    small = placed.where(F.col("n") <= SMALL_BAND)
+    members = small.select("band", F.col("doc_id").alias("other"), F.col("own").alias("other_own")).join(others, "other")
+    late = small.where("own <> led").join(sketches, "doc_id").join(members, "band").where((F.col("own") != F.col("other_own")) & _alike(limit))
+    late = late.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+
+    # A large band's leader gives way to the one of its component that meets most documents: fewer members are far from it.
+    hubs = known.join(of("doc_id", "led"), "doc_id").groupBy("led").agg(F.max(F.struct("known", "doc_id")).getField("doc_id").alias("leader"))
+    large = placed.where(F.col("n") > SMALL_BAND).select("doc_id", "own", "led").distinct().join(hubs, "led").where("doc_id <> leader")
+    large = stored(large, f"{folder}/large")
+    if not large.isEmpty():
+        alike = _differing_alike(stored(differences(large, documents, percent), f"{folder}/differing"))
+        led = large.where("own <> led").select(F.least("doc_id", "leader").alias("doc_id"), F.greatest("doc_id", "leader").alias("other"))
+        alike = alike.unionByName(led).join(sketches, "doc_id").join(others, "other").where(_alike(limit))
+        late = late.unionByName(alike.select(F.col("doc_id").alias("a"), F.col("other").alias("b")))
+    late = stored(confirmed(late.distinct(), documents, percent), f"{folder}/late_links")
+
+    joined = components(late.join(of("a", "own"), "a").join(of("b", "other_own"), "b").select(F.col("own").alias("a"), F.col("other_own").alias("b")))
+    found = reached.join(joined.select(F.col("id").alias("component"), F.col("component").alias("lowest")), "component", "left")
+    found = found.select(F.col("id").alias("doc_id"), F.coalesce("lowest", "component").alias("component_id"))
+    return signed.select("doc_id", "n_shingles").join(found, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

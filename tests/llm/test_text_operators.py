@@ -14,10 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from envcube.llm import near_duplicates as near_duplicates_module
 from envcube.llm.components import components
 from envcube.llm.decontamination import benchmark_hits, words_in
 from envcube.llm.line_dedup import _distinct_lines, without_repeated_lines
-from envcube.llm.near_duplicates import near_duplicates
+from envcube.llm.near_duplicates import _differing_alike, differences, near_duplicates
 from envcube.llm.packing import deal_within, pack
 from envcube.llm.token_store import pack_ids, read_token_store, unpack_ids, write_token_store
 from envcube.llm.tokens import WordEncoder, tokenizer_file
@@ -78,6 +79,54 @@ def test_near_duplicates_equal_brute_force(documents):
     assert expected[2] == expected[3] == 1 and expected[8] == 7
 
 
+def variants(n: int) -> list[list[str]]:
+    """A text, and made-up variants of it: words replaced at random, ends cut off, and variants of variants."""
+    pick, out = random.Random(5), [prose(4, 120)]
+    for i in range(1, n):
+        words = list(out[0] if i % 5 else pick.choice(out))
+        for k in range(pick.randint(0, 9)):
+            words[pick.randrange(len(words))] = f"new{i}x{k}"
+        out.append(words[: -pick.randint(1, 40)] if i % 7 == 0 and len(words) > 80 else words)
+    return out
+
+
+def links_of(texts: list[list[str]]) -> set[tuple[int, int]]:
+    sets = [{tuple(x[i : i + 5]) for i in range(len(x) - 4)} for x in texts]
+    pairs = ((a, b) for b in range(len(sets)) for a in range(b))
+    return {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+
+
+def test_documents_apart_from_their_leader_meet_all_their_links(spark):
+    texts = variants(500)
+    source = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    links = links_of(texts)
+    near = {b for a, b in links if a == 0}
+    rows = [(i, 0, 0 if i in near else i, 0) for i in range(1, len(texts))]
+    members = spark.createDataFrame(rows, "doc_id long, leader long, own long, led long")
+    met = {(r.doc_id, r.other) for r in _differing_alike(differences(members, source, 75)).collect()}
+    wanted = {(a, b) for a, b in links if a and not {a, b} <= near}
+    assert len(wanted) > 50 and wanted <= met
+
+
+def test_a_large_group_of_variants_takes_few_comparisons(spark, monkeypatch):
+    texts, compared = variants(600), []
+    confirmed = near_duplicates_module.confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates_module, "confirmed", counted)
+    source = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(source).collect()}
+    expected = list(range(len(texts)))
+    for a, b in sorted(links_of(texts)):
+        low, high = sorted((expected[a], expected[b]))
+        expected = [low if x == high else x for x in expected]
+    assert found == dict(enumerate(expected)) and len(set(expected)) > 50
+    assert sum(compared) < 6 * len(texts)
+
+
 def test_components_of_a_long_chain_and_of_loops(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 100), (200, 150), (150, 200), (None, 3)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
