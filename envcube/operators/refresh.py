Refresh a stored cube without pairing days and stations

Symptom: refresh_cell_day_cube shuffled over ten times its input to bring a cube up to date with a batch.
Evidence: Each touched cell-day was joined with every station of its cell, 25 million rows on 0.08 GB, only to filter the observations; these were also shuffled by station to find their cell.
Fix: Observations get their cell through a size-checked broadcast and are then filtered by the touched cell-days themselves. A station listed at two places no longer leaves a second, partial row for a cell that the batch did not touch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2105 -> 1496 s, shuffle 8.35 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 6.22 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 11046 -> 6879 s, shuffle 58.76 -> 20.73 GB, spill 6.08 -> 0.00 GB, read 44.19 -> 37.45 GB, longest task 116 -> 25 s, peak JVM execution memory of a task 1040 -> 795 MB; with hot keys, at 1 GB of input CPU 2058 -> 1461 s, shuffle 7.63 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 5.95 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 630 -> 604 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from envcube.functions.common import utc_day
 from envcube.operators import ingest
+from envcube.operators.joins import bounded_broadcast
 from envcube.plans.request import Request
 from envcube.plans.storage import run_dir
 from envcube.sources.station_readings import requested_codes
@@ -23,12 +24,20 @@ COLUMNS = ["source", "parameter", "cell_id", "day", "value", "n_readings"]
 CELL_DAY = ["source", "cell_id", "day"]
 
 
-def observation_cube(observations: DataFrame, stations: DataFrame, code_map: DataFrame, req: Request) -> DataFrame:
-    """Mean and number of clean observations per (source, parameter, cell, day), for the level and factors of ``req``."""
+def observation_cube(
+    observations: DataFrame, stations: DataFrame, code_map: DataFrame, req: Request, cell_days: DataFrame | None = None
+) -> DataFrame:
+    """Mean and number of clean observations per (source, parameter, cell, day), for the level and factors of ``req``.
+
+    With ``cell_days`` (source, cell_id, day), only these are computed.
+    """
     codes = requested_codes(code_map, req.factors).withColumnRenamed("code", "parameter")
-    placed = observations.join(codes, ["source", "parameter"]).join(assign_cells(stations, req.level).drop("token"), "station_id")
-    cube = placed.groupBy("source", F.col("label").alias("parameter"), "cell_id", utc_day("obs_time").alias("day"))
-    return cube.agg(F.avg("value").alias("value"), F.count("*").alias("n_readings"))
+    cells = bounded_broadcast(assign_cells(stations, req.level).drop("token"))
+    placed = observations.join(codes, ["source", "parameter"]).join(cells, "station_id")
+    placed = placed.select("source", F.col("label").alias("parameter"), "cell_id", utc_day("obs_time").alias("day"), "value")
+    if cell_days is not None:
+        placed = placed.join(cell_days, CELL_DAY, "left_semi")
+    return placed.groupBy("source", "parameter", "cell_id", "day").agg(F.avg("value").alias("value"), F.count("*").alias("n_readings"))
 
 
 def _with_year(cube: DataFrame) -> DataFrame:
@@ -55,7 +64,7 @@ def refresh_cube(
     spark = batch.sparkSession
     ingest.merge_batch(batch, stations, code_map, observations_path, f"{work_path}/quarantine", f"{work_path}/observations", batch_id)
     ingest.finish_interrupted(spark, cube_path, ingest.PARTITIONS)
-    cells = assign_cells(stations, req.level).drop("token")
+    cells = bounded_broadcast(assign_cells(stations, req.level).drop("token"))
     good = ingest.validate(batch, stations, code_map).where("reason is null")
     touched = good.select("source", "station_id", utc_day("obs_time").alias("day")).distinct().join(cells, "station_id")
     path = f"{run_dir(spark, 'refreshed_cell_days')}"
@@ -65,9 +74,7 @@ def refresh_cube(
     if not parts:
         return
     observations = ingest.current_partitions(spark, observations_path, parts).select(*ingest.COLUMNS)
-    days = touched.join(cells, "cell_id").select("source", "station_id", "day")
-    observations = observations.withColumn("day", utc_day("obs_time")).join(days, ["source", "station_id", "day"], "left_semi")
-    fresh = observation_cube(observations.drop("day"), stations, code_map, req)
+    fresh = observation_cube(observations, stations, code_map, req, touched)
     stored = ingest.current_partitions(spark, cube_path, parts)
     if stored is not None:
         fresh = stored.select(*COLUMNS).join(touched, CELL_DAY, "left_anti").unionByName(fresh)

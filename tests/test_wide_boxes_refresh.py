@@ -70,6 +70,22 @@ def test_refreshed_cube_equals_a_full_build(spark, tmp_path):
     assert len(want) == 4
 
 
+def test_a_refresh_computes_no_cell_beside_those_touched(spark, tmp_path):
+    first, later = [(1, 1, 0, 2.0, 0), (2, 1, 0, 4.0, 0), (3, 1, 0, 1.0, 0)], [(2, 1, 0, 6.0, 1)]
+    all_readings, stations, codes = _tables(spark, first + later)
+    # Station 1 is listed twice at its place and once at that of station 3, which the batch leaves alone.
+    moved = stations.where("station_id = 1").withColumns({"latitude": F.lit(45.0), "longitude": F.lit(5.0)})
+    stations = stations.unionByName(stations.where("station_id = 1")).unionByName(moved)
+    observations, cube, work = (str(tmp_path / n) for n in ("obs", "cube", "work"))
+    ingest.ingest_readings(_tables(spark, first)[0], stations, codes, observations, str(tmp_path / "q"))
+    refresh.build_cube(observations, cube, stations, codes, REQ)
+    refresh.refresh_cube(_tables(spark, later)[0], stations, codes, REQ, observations, cube, work, "late")
+    clean, _ = ingest.clean_observations(all_readings, stations, codes)
+    want = sorted(map(tuple, refresh.observation_cube(clean, stations, codes, REQ).select(*refresh.COLUMNS).collect()))
+    assert sorted(map(tuple, refresh.read_cube(spark, cube).collect())) == want
+    assert sorted(r[4:] for r in want) == [(1.5, 2), (10 / 3, 3)]
+
+
 def test_disabled_sources_that_deliver_have_their_figures(spark):
     rows = [("off", 60.0, 40.0, 20.0, 0.0, dt.date(2022, 1, 1), None, ["temperature"], "daily", 1, 1, False)]
     catalog = spark.createDataFrame(rows + [("far", -10.0, -20.0, 20.0, 0.0, *rows[0][5:])], SCHEMAS["catalog"])
