@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from envcube.functions.common import norm_code
@@ -59,10 +59,16 @@ def latest_per_key(good: DataFrame) -> DataFrame:
     return good.groupBy(*KEY).agg(best.alias("r")).select(*KEY, "r.*").select(*COLUMNS)
 
 
-def clean_observations(readings: DataFrame, stations: DataFrame, code_map: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean table rows, quarantined rows with reason) of a batch of readings."""
+def clean_observations(
+    readings: DataFrame, stations: DataFrame, code_map: DataFrame, checked: Observation | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(clean table rows, quarantined rows with reason) of a batch of readings.
+
+    Writing the quarantined rows also counts all readings and the quarantined ones into ``checked``.
+    """
     v = validate(readings, stations, code_map)
-    return latest_per_key(v.where(F.col("reason").isNull()).select(*COLUMNS)), v.where(F.col("reason").isNotNull())
+    counted = v if checked is None else v.observe(checked, F.count("*").alias("read"), F.count("reason").alias("quarantined"))
+    return latest_per_key(v.where(F.col("reason").isNull()).select(*COLUMNS)), counted.where(F.col("reason").isNotNull())
 
 
 def _utc_year(df: DataFrame) -> DataFrame:
@@ -84,15 +90,12 @@ def ingest_readings(
     readings: DataFrame, stations: DataFrame, code_map: DataFrame, table_path: str, quarantine_path: str
 ) -> dict:
     """Validate, reduce and write a full load; returns the counts read, kept and quarantined."""
-    spark = readings.sparkSession
-    good, bad = clean_observations(readings, stations, code_map)
+    checked = Observation()
+    good, bad = clean_observations(readings, stations, code_map, checked)
     write_table(good, table_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
-    return {
-        "read": readings.count(),
-        "kept": spark.read.parquet(table_path).count(),
-        "quarantined": spark.read.parquet(quarantine_path).count(),
-    }
+    kept = readings.sparkSession.read.parquet(table_path).count()
+    return {"read": checked.get["read"], "kept": kept, "quarantined": checked.get["quarantined"]}
 
 
 _NOTES = "batch_id string, step string, staging string, high_water long, at long"
@@ -174,14 +177,18 @@ def merge_batch(
     if in_order and (merged := merged_high_water(spark, table_path)):
         batch = batch.where(F.col("received_at") > F.lit(merged))
     checked = validate(batch, stations, code_map)
-    checked.where("reason is not null").write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-    # The batch is reduced once, together with the rows it meets.
-    good = _utc_year(checked.where("reason is null"))
-    # The set of touched partitions is at most sources x years: tiny and bounded.
-    touched = good.groupBy(*PARTITIONS).agg(F.max(F.unix_micros("received_at")).alias("latest")).collect()
-    if not touched:
+    # The pass that writes the bad rows also finds what the good ones touch: at most sources x years partitions.
+    seen, is_good = Observation(), F.col("reason").isNull()
+    touched = F.collect_set(F.when(is_good, F.struct(*PARTITIONS))).alias("touched")
+    latest = F.max(F.when(is_good, F.unix_micros("received_at"))).alias("latest")
+    bad = _utc_year(checked).observe(seen, touched, latest).where("reason is not null").drop("obs_year")
+    bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+    found = seen.get
+    if not found["touched"]:
         return
-    current = current_partitions(spark, table_path, [(r.source, r.obs_year) for r in touched])
-    rows = good.select(*COLUMNS) if current is None else current.select(*COLUMNS).unionByName(good.select(*COLUMNS))
+    # The batch is reduced once, together with the rows it meets.
+    good = checked.where(is_good).select(*COLUMNS)
+    current = current_partitions(spark, table_path, [(r.source, r.obs_year) for r in found["touched"]])
+    rows = good if current is None else current.select(*COLUMNS).unionByName(good)
     stage = f"{staging_path.rstrip('/')}/{batch_id}"
-    replace_partitions(_utc_year(latest_per_key(rows)), table_path, PARTITIONS, stage, batch_id, max(r.latest for r in touched))
+    replace_partitions(_utc_year(latest_per_key(rows)), table_path, PARTITIONS, stage, batch_id, found["latest"])

@@ -63,6 +63,29 @@ def test_a_merge_reduces_its_batch_once(spark, tmp_path, monkeypatch):
     assert [r[3] for r in _rows(ingest.read_table(spark, str(tmp_path / "t")))] == [5.0, 7.0]
 
 
+def test_readings_are_read_twice(spark, tmp_path):
+    # Once for the good rows and once for the bad ones, whose pass also finds the counts and the partitions.
+    readings, stations, code_map = _inputs(spark)
+    passed = spark.sparkContext.accumulator(0)
+    counted = spark.createDataFrame(readings.rdd.map(lambda r: passed.add(1) or r), SCHEMAS["readings"])
+    table, q = str(tmp_path / "table"), str(tmp_path / "q")
+    assert ingest.ingest_readings(counted, stations, code_map, table, q) == {"read": 8, "kept": 2, "quarantined": 3}
+    assert passed.value == 2 * 8
+    ingest.merge_batch(counted, stations, code_map, table, q, str(tmp_path / "stage"), "b1")
+    assert passed.value == 4 * 8
+    assert [r[3] for r in _rows(ingest.read_table(spark, table))] == [5.0, 7.0]
+
+
+@pytest.mark.parametrize("rows", ["value is null", "isnan(value)"])  # no rows at all, and bad ones alone
+def test_a_batch_without_good_rows_changes_nothing(spark, tmp_path, rows):
+    readings, stations, code_map = _inputs(spark)
+    table, q = str(tmp_path / "table"), str(tmp_path / "q")
+    ingest.ingest_readings(readings, stations, code_map, table, q)
+    before = _rows(ingest.read_table(spark, table))
+    ingest.merge_batch(readings.where(rows), stations, code_map, table, q, str(tmp_path / "stage"), "b1")
+    assert _rows(ingest.read_table(spark, table)) == before and ingest.merged_high_water(spark, table) is None
+
+
 def test_a_reading_is_shuffled_without_a_second_copy(spark):
     readings, _, _ = _inputs(spark)
     plan = ingest.latest_per_key(readings)._jdf.queryExecution().optimizedPlan().toString()
